@@ -1,0 +1,46 @@
+"""Keyed upserts into a snapshot table, one batch at a time.
+
+``KeyedUpsert.apply(batch, n)`` writes snapshot ``n`` = best row per key over
+(newest complete snapshot before ``n``) + ``batch``.  Since "best row per key"
+under a total order is associative, commutative and idempotent, the result
+after the last batch does not depend on how rows were split into batches, in
+what order the batches came, or whether a batch was replayed.  No lateness
+bound is needed: every late row is ranked against the stored row of its key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from lakesmith.operators.changes import merge_latest
+from lakesmith.streaming.store import SnapshotTable
+
+
+class KeyedUpsert:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        orders: Sequence[Column] | Callable[[], Sequence[Column]],
+        partition_by: Sequence[str] = (),
+    ):
+        self.table = SnapshotTable(spark, root, schema, partition_by)
+        self.keys = tuple(keys)
+        self._orders = orders
+
+    def orders(self) -> list[Column]:
+        return list(self._orders() if callable(self._orders) else self._orders)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        previous = self.table.latest(before=batch_id)
+        before = self.table.read(previous) if previous is not None else None
+        incoming = batch.select(*self.table.schema.fieldNames())
+        self.table.write(merge_latest(before, incoming, self.keys, self.orders()), batch_id)
+
+    def current(self) -> DataFrame:
+        return self.table.read_or_empty()
