@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 # Grammars for the accepted text forms.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -60,6 +60,11 @@ def parse_decimal(c: Column | str, target: str = "double", strict: bool = False)
     return _checked(strip_whitespace(c), DECIMAL_TEXT, target, strict, target)
 
 
+def iso_timestamp_sql(column: str) -> str:
+    """:func:`parse_iso_timestamp` as a SQL expression, for derived-column steps."""
+    return f"CASE WHEN {column} RLIKE '{ISO_TIMESTAMP_TEXT}' THEN try_cast({column} AS TIMESTAMP) END"
+
+
 def parse_iso_timestamp(c: Column | str, strict: bool = False) -> Column:
     """ISO ``YYYY-MM-DD[( |T)HH:MM:SS[.fraction]]`` read in the session time zone.
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.functions.hashing import row_hash
-from lakesmith.operators.changes import change_rows, merge_latest
+from lakesmith.operators.changes import change_rows
 from lakesmith.operators.dedup import top_one
 from lakesmith.operators.quality import (
     FAILED_RULES,
@@ -180,8 +180,7 @@ class SilverJob:
         )
         previous = self.curated.latest(before=batch_id)
         before = self.curated.read(previous) if previous is not None else None
-        merged = merge_latest(before, kept, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()))
-        self.curated.write(merged, batch_id)
+        self.curated.merge(kept, batch_id, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()))
 
         written = bytes_under(self.spark, raw_path) + bytes_under(self.spark, checked_path)
         written += bytes_under(self.spark, self.curated.path(batch_id))

@@ -6,11 +6,10 @@ to a folder named after its batch id:
 * append-style outputs (raw copy, staging, metrics, change rows) live in
   ``<dataset>/batch_id=<n>/``; a replayed batch overwrites only its own
   folder, so nothing is written twice;
-* a keyed table (the curated state) is a series of complete snapshots
-  ``<table>/v=<n>/``.  Snapshot ``n`` is built from the newest complete
-  snapshot *older* than ``n`` plus batch ``n``, so a replay rebuilds the same
-  snapshot.  Readers take the newest snapshot with a ``_SUCCESS`` marker,
-  which Spark's committer writes last.
+* a keyed table (the curated state) is a series of published versions.
+  Version ``n`` is built from the newest published version *older* than ``n``
+  plus batch ``n``, so a replay rebuilds the same version, and only the
+  partitions that change are rewritten (see :class:`SnapshotTable`).
 
 Folders are listed through Hadoop's FileSystem API, so this works on any
 Hadoop-compatible store.
@@ -18,18 +17,22 @@ Hadoop-compatible store.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.session import list_children, path_exists
+from lakesmith.operators.changes import BROADCAST_KEY_LIMIT, merge_latest
+from lakesmith.operators.dedup import top_one
+from lakesmith.session import list_children, path_exists, read_text, write_text
 from lakesmith.sources.tables import write_partitioned
 
 BATCH_COLUMN = "batch_id"
 VERSION_PREFIX = "v="
-SUCCESS = "_SUCCESS"
+MANIFESTS = "_versions"
 
 
 def batch_path(dataset: str, batch_id: int) -> str:
@@ -71,7 +74,16 @@ def read_batches(
 
 
 class SnapshotTable:
-    """A keyed table kept as complete versions ``v=<n>`` under ``root``."""
+    """A keyed table kept as versions, with partition-level copy-on-write.
+
+    Version ``n`` writes only the partition folders it changes, under
+    ``v=<n>/``, and then publishes ``_versions/<n>.json``, a manifest that maps
+    every live partition folder to the version folder holding its files.  The
+    manifest is written last (atomically), so it is the commit marker: readers
+    only see published versions, and an unpublished half-written version is
+    simply rewritten when its batch is replayed.  Unchanged partitions are
+    shared between versions instead of being copied.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -79,15 +91,15 @@ class SnapshotTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
 
+    # Versions and manifests ------------------------------------------------------
+    @property
+    def manifest_dir(self) -> str:
+        return f"{self.root}/{MANIFESTS}"
+
     def versions(self) -> list[int]:
-        """Complete versions, oldest first."""
-        out = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith(VERSION_PREFIX):
-                version = int(name[len(VERSION_PREFIX):])
-                if path_exists(self.spark, f"{self.path(version)}/{SUCCESS}"):
-                    out.append(version)
-        return sorted(out)
+        """Published versions, oldest first."""
+        names = list_children(self.spark, self.manifest_dir)
+        return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{int(version)}"
@@ -96,22 +108,111 @@ class SnapshotTable:
         candidates = [v for v in self.versions() if before is None or v < before]
         return candidates[-1] if candidates else None
 
+    def manifest(self, version: int) -> dict[str, int]:
+        text = read_text(self.spark, f"{self.manifest_dir}/{int(version)}.json")
+        return {k: int(v) for k, v in json.loads(text)["partitions"].items()}
+
+    def _publish(self, version: int, partitions: dict[str, int]) -> None:
+        body = json.dumps({"version": int(version), "partitions": partitions}, sort_keys=True)
+        write_text(self.spark, f"{self.manifest_dir}/{int(version)}.json", body)
+
+    def _written_partitions(self, version: int) -> list[str]:
+        """Partition folders (relative paths) present under ``v=<version>``."""
+        if not self.partition_by:
+            return [""]
+        level = [""]
+        for _ in self.partition_by:
+            level = [
+                f"{p}/{c}" if p else c
+                for p in level
+                for c in list_children(self.spark, f"{self.path(version)}/{p}".rstrip("/"))
+                if "=" in c
+            ]
+        return level
+
+    def partition_dir(self, values: Sequence) -> str:
+        """The folder Spark writes for one tuple of partition values."""
+        util = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        parts = []
+        for col, value in zip(self.partition_by, values):
+            text = None if value is None else str(value)
+            parts.append(f"{col}={util.DEFAULT_PARTITION_NAME()}" if not text else util.getPartitionPathString(col, text))
+        return "/".join(parts)
+
+    # Reading -----------------------------------------------------------------------
+    def _read_dirs(self, entries: dict[str, int]) -> DataFrame:
+        if not entries:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/{VERSION_PREFIX}{v}/{p}".rstrip("/") for p, v in sorted(entries.items())]
+        if not self.partition_by:
+            df = self.spark.read.schema(self.schema).parquet(*paths)
+        else:
+            # Partition values come from the folder names, typed by the schema;
+            # the version folder shows up as one more partition column, "v".
+            with_version = T.StructType(list(self.schema.fields) + [T.StructField("v", T.IntegerType())])
+            df = self.spark.read.schema(with_version).option("basePath", self.root).parquet(*paths)
+        return df.select(*self.schema.fieldNames())
+
     def read(self, version: int | None = None) -> DataFrame | None:
-        """A version (default: newest complete one) with the declared column order."""
+        """A published version (default: the newest) with the declared column order."""
         if version is None:
             version = self.latest()
         if version is None:
             return None
-        df = self.spark.read.schema(self.schema).parquet(self.path(version))
-        return df.select(*self.schema.fieldNames())
+        return self._read_dirs(self.manifest(version))
 
     def read_or_empty(self, version: int | None = None) -> DataFrame:
         df = self.read(version)
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
+    # Writing -----------------------------------------------------------------------
     def write(self, df: DataFrame, version: int) -> None:
-        """Write a complete version; replaying the same version overwrites it."""
+        """Write a complete version (every partition); a replay overwrites it."""
         write_partitioned(df.select(*self.schema.fieldNames()), self.path(version), self.partition_by, mode="overwrite")
+        self._publish(version, {p: int(version) for p in self._written_partitions(version)})
+
+    def merge(
+        self,
+        incoming: DataFrame,
+        version: int,
+        keys: Sequence[str],
+        orders: Sequence[Column],
+        broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
+    ) -> None:
+        """Publish ``version`` = best row per key over the previous version and ``incoming``.
+
+        Only partitions that receive an incoming row or hold a stored row of an
+        incoming key are rewritten; a key that moves partition leaves its old
+        partition because that partition is rewritten without it.  When the
+        incoming key set is beyond ``broadcast_key_limit`` (or the table is not
+        partitioned) the whole table is ranked and rewritten in one shuffle.
+        """
+        incoming = incoming.select(*self.schema.fieldNames())
+        previous = self.latest(before=version)
+        if previous is None:
+            self.write(top_one(incoming, keys, orders), version)
+            return
+        current = self.read(previous)
+        batch_keys = incoming.select(*keys).distinct()
+        if not self.partition_by or batch_keys.count() > broadcast_key_limit:
+            self.write(merge_latest(current, incoming, keys, orders, broadcast_key_limit), version)
+            return
+        small = F.broadcast(batch_keys)
+        on = reduce(lambda a, b: a & b, [current[k].eqNullSafe(small[k]) for k in keys])
+        stored = current.join(small, on, "left_semi")
+        part_cols = list(self.partition_by)
+        touched_values = stored.select(*part_cols).union(incoming.select(*part_cols)).distinct().collect()
+        base = self.manifest(previous)
+        touched = {self.partition_dir(tuple(r)) for r in touched_values}
+        carried = {p: v for p, v in base.items() if p in touched}
+        carry = self._read_dirs(carried)
+        on_carry = reduce(lambda a, b: a & b, [carry[k].eqNullSafe(small[k]) for k in keys])
+        carry = carry.join(small, on_carry, "left_anti")
+        winners = top_one(stored.unionByName(incoming), keys, orders)
+        write_partitioned(carry.unionByName(winners), self.path(version), self.partition_by, mode="overwrite")
+        entries = {p: v for p, v in base.items() if p not in touched}
+        entries.update({p: int(version) for p in self._written_partitions(version)})
+        self._publish(version, entries)
 
 
 def with_batch_label(df: DataFrame, name: str, value) -> DataFrame:

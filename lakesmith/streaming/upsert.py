@@ -15,7 +15,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakesmith.operators.changes import merge_latest
 from lakesmith.streaming.store import SnapshotTable
 
 
@@ -37,10 +36,7 @@ class KeyedUpsert:
         return list(self._orders() if callable(self._orders) else self._orders)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.table.latest(before=batch_id)
-        before = self.table.read(previous) if previous is not None else None
-        incoming = batch.select(*self.table.schema.fieldNames())
-        self.table.write(merge_latest(before, incoming, self.keys, self.orders()), batch_id)
+        self.table.merge(batch, batch_id, self.keys, self.orders())
 
     def current(self) -> DataFrame:
         return self.table.read_or_empty()
