@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import row_hash
 from lakesmith.operators import transforms as T
 from lakesmith.operators.changes import detect_changes, history_ranges
@@ -162,3 +163,84 @@ def detect_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     new = job.curated.read(1).withColumn("__h", row_hash(CUSTOMER_HASH_COLUMNS))
     changed = detect_changes(new, old, ["customer_id"], "__h")
     return changed.select("customer_id", "email", "age", "country", "updated_at", "change")
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------
+# Each statement states what the job of the same name returns, over views named
+# like the raw tables.  Jobs whose output carries the run's clock leave out
+# ``_ingested_at``.
+
+_C = "bronze_customers"
+_RAW_HASH = R.hash_of(["cust_id", "email", "age", "country", "updated_at", "loaded_at"],
+                      instants=["updated_at", "loaded_at"])
+_STAGED = f"""
+SELECT cust_id AS customer_id, trim(email, ' ') AS email, {R.integer('age')} AS age,
+       coalesce(upper(country), 'UNKNOWN') AS country, updated_at, loaded_at
+FROM {_C}"""
+_STAGED_KEPT = f"SELECT * FROM ({_STAGED}) s WHERE customer_id IS NOT NULL AND email IS NOT NULL"
+_BUSINESS_HASH = R.hash_of(list(CUSTOMER_HASH_COLUMNS), instants=["updated_at"])
+
+
+def _dedup_raw_sql(order: str) -> str:
+    return f"""
+SELECT cust_id, email, age, country, updated_at, loaded_at, h AS _dedup_row_hash FROM (
+  SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY {order}, h) AS n
+  FROM (SELECT *, {_RAW_HASH} AS h FROM {_C}) t) r WHERE n = 1"""
+
+
+TRANSFORM_RENAME_SQL = f"SELECT cust_id AS customer_id, email, age, country, updated_at, loaded_at FROM {_C}"
+TRANSFORM_CAST_SQL = f"SELECT cust_id, email, {R.integer('age')} AS age, country, updated_at, loaded_at FROM {_C}"
+TRANSFORM_LOWER_SQL = f"SELECT cust_id, lower(email) AS email, age, country, updated_at, loaded_at FROM {_C}"
+TRANSFORM_TRIM_SQL = f"SELECT cust_id, trim(email, ' ') AS email, age, country, updated_at, loaded_at FROM {_C}"
+TRANSFORM_REPLACE_NULL_SQL = (
+    f"SELECT cust_id, email, age, coalesce(country, 'UNKNOWN') AS country, updated_at, loaded_at FROM {_C}"
+)
+DEDUP_LATEST_SQL = _dedup_raw_sql("updated_at DESC NULLS LAST")
+DEDUP_EARLIEST_SQL = _dedup_raw_sql("updated_at ASC NULLS LAST")
+DEDUP_NULL_ORDER_SQL = _dedup_raw_sql("updated_at DESC NULLS FIRST")
+SORTED_VERSIONS_SQL = f"""
+SELECT cust_id, email, age, country, updated_at,
+       rank() OVER (ORDER BY cust_id ASC NULLS FIRST, updated_at ASC NULLS FIRST) AS position
+FROM {_C}"""
+CUSTOMERS_STAGED_SQL = _STAGED_KEPT
+CUSTOMERS_QUARANTINE_SQL = f"""
+SELECT customer_id, email, age, country, updated_at, loaded_at,
+       list_filter([CASE WHEN customer_id IS NULL THEN 'valid_customer_id' END,
+                    CASE WHEN email IS NULL THEN 'valid_email' END,
+                    CASE WHEN NOT coalesce(age > 0 AND age < 150, false) THEN 'valid_age' END],
+                   lambda x: x IS NOT NULL) AS failed_rules
+FROM ({_STAGED}) s WHERE customer_id IS NULL OR email IS NULL"""
+CUSTOMERS_RULE_METRICS_SQL = f"""
+SELECT rule, action, CAST(count(*) - sum(f) AS BIGINT) AS passed, CAST(sum(f) AS BIGINT) AS failed FROM (
+  SELECT 'valid_customer_id' AS rule, 'drop' AS action, CAST(customer_id IS NULL AS INT) AS f FROM ({_STAGED}) a
+  UNION ALL SELECT 'valid_email', 'drop', CAST(email IS NULL AS INT) FROM ({_STAGED}) b
+  UNION ALL SELECT 'valid_age', 'warn', CAST(NOT coalesce(age > 0 AND age < 150, false) AS INT) FROM ({_STAGED}) c
+) m GROUP BY rule, action"""
+
+
+def customers_silver_sql(where: str = "TRUE") -> str:
+    """Curated customers (without the run clock) over rows matching ``where``."""
+    return f"""
+SELECT customer_id, email, age, country, updated_at, loaded_at, 'bronze' AS _source_layer FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY updated_at DESC NULLS LAST, {_BUSINESS_HASH}, loaded_at) AS n
+  FROM ({_STAGED_KEPT} AND {where}) k) r WHERE n = 1"""
+
+
+CUSTOMERS_TO_SILVER_SQL = customers_silver_sql()
+CDC_HISTORY_SCD2_SQL = f"""
+SELECT customer_id, email, age, country, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL AS is_current
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY {_BUSINESS_HASH}) AS n
+  FROM ({_STAGED_KEPT}) k WHERE updated_at IS NOT NULL) r WHERE n = 1"""
+DETECT_ROW_CHANGES_SQL = f"""
+WITH a AS ({customers_silver_sql("loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'")}),
+     b AS ({CUSTOMERS_TO_SILVER_SQL})
+SELECT b.customer_id, b.email, b.age, b.country, b.updated_at,
+       CASE WHEN a.customer_id IS NULL THEN 'new' ELSE 'changed' END AS change
+FROM b LEFT JOIN a ON a.customer_id = b.customer_id
+WHERE a.customer_id IS NULL
+   OR {R.hash_of(['a.customer_id', 'a.email', 'a.age', 'a.country', 'a.updated_at'], instants=['a.updated_at'])}
+   <> {R.hash_of(['b.customer_id', 'b.email', 'b.age', 'b.country', 'b.updated_at'], instants=['b.updated_at'])}"""

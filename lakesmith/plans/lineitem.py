@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesmith.functions import reference_sql as R
 from lakesmith.operators.dedup import DedupConfig, SequenceCol, deduplicate
 from lakesmith.plans.common import raw
 
@@ -17,3 +18,13 @@ LINEITEM_DEDUP = DedupConfig(("l_orderkey", "l_linenumber"), (SequenceCol("l_shi
 def lineitem_composite_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest shipped version per order line, ties broken by the row hash."""
     return deduplicate(raw(spark, base_dir, "lineitem"), LINEITEM_DEDUP)
+
+
+# Reference SQL (DuckDB dialect).  Doubles here stay within [0.001, 1e7), where
+# DuckDB's and Spark's shortest text forms agree.
+_COLUMNS = ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity", "l_extendedprice",
+            "l_discount", "l_tax", "l_returnflag", "l_linestatus", "l_shipdate"]
+LINEITEM_COMPOSITE_DEDUP_SQL = f"""
+SELECT {', '.join(_COLUMNS)}, h AS _dedup_row_hash FROM (
+  SELECT *, row_number() OVER (PARTITION BY l_orderkey, l_linenumber ORDER BY l_shipdate DESC NULLS LAST, h) AS n
+  FROM (SELECT *, {R.hash_of(_COLUMNS, locals_=['l_shipdate'])} AS h FROM lineitem) t) r WHERE n = 1"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import row_hash
 from lakesmith.operators.dedup import DedupConfig, NullPosition, SequenceCol, deduplicate
 from lakesmith.plans.common import FIRST_RUN_CUTOFF, loaded_before, raw
@@ -86,3 +87,29 @@ def cdc_upsert_scd1(spark: SparkSession, base_dir: str) -> DataFrame:
     upsert.apply(lines.filter(first), 0)
     upsert.apply(lines.filter(~first), 1)
     return upsert.current()
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------
+
+_L = "order_line_versions"
+_ALL_HASH = R.hash_of(["order_id", "line_item_id", "updated_at", "version_number", "payload", "loaded_at"],
+                      instants=["updated_at", "loaded_at"])
+_LINE_HASH = R.hash_of(list(LINE_HASH_COLUMNS), instants=["updated_at"])
+
+
+def _dedup_lines_sql(order: str) -> str:
+    return f"""
+SELECT order_id, line_item_id, updated_at, version_number, payload, loaded_at, h AS _dedup_row_hash FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, line_item_id ORDER BY {order}, h) AS n
+  FROM (SELECT *, {_ALL_HASH} AS h FROM {_L}) t) r WHERE n = 1"""
+
+
+DEDUP_COMPOSITE_SQL = _dedup_lines_sql("updated_at DESC NULLS LAST, version_number DESC NULLS LAST")
+DEDUP_CONFIGURED_SQL = _dedup_lines_sql("version_number DESC NULLS FIRST, updated_at ASC NULLS LAST")
+EXPECT_RULE_SET_SQL = f"SELECT * FROM {_L} WHERE order_id IS NOT NULL AND line_item_id IS NOT NULL"
+CDC_UPSERT_SCD1_SQL = f"""
+SELECT order_id, line_item_id, updated_at, version_number, payload, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, line_item_id
+                               ORDER BY updated_at DESC NULLS LAST, version_number DESC NULLS LAST,
+                                        {_LINE_HASH}, loaded_at) AS n
+  FROM {_L}) r WHERE n = 1"""

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import row_hash
 from lakesmith.functions.parse import iso_timestamp_sql, parse_iso_timestamp
 from lakesmith.operators import transforms as T
@@ -209,3 +210,99 @@ def cdc_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
     for batch_id, m in enumerate(months):
         upsert.apply(stage(source.filter(month == F.lit(m)), spec, clock), batch_id)
     return upsert.current()
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------
+# Each statement states what the job of the same name returns, over views named
+# like the raw tables.  Jobs whose output carries the run's clock leave out
+# ``_ingested_at``.
+
+_O = "bronze_orders"
+_ORDER_TS = R.iso_utc("order_timestamp")
+_TRANSFORMED = f"""
+SELECT order_id, customer_id, {R.decimal('amount')} AS amount, upper(status) AS status,
+       {_ORDER_TS} AS order_timestamp, loaded_at, {R.utc_date(_ORDER_TS)} AS order_date,
+       'bronze' AS _source_layer
+FROM {_O}"""
+_STAGED_KEPT = f"SELECT * FROM ({_TRANSFORMED}) s WHERE order_id IS NOT NULL AND coalesce(amount > 0, false)"
+_BUSINESS_HASH = R.hash_of(list(ORDER_HASH_COLUMNS), instants=["order_timestamp"])
+
+TABLE_SCAN_SQL = f"SELECT order_id, customer_id, amount, status, order_timestamp FROM {_O}"
+APPEND_ROWS_SQL = f"SELECT * FROM {_O} UNION ALL SELECT * FROM {_O}"
+TRANSFORM_UPPER_SQL = (
+    f"SELECT order_id, customer_id, amount, upper(status) AS status, order_timestamp, loaded_at FROM {_O}"
+)
+TRANSFORM_DERIVED_SQL = f"SELECT *, {R.utc_date(_ORDER_TS)} AS order_date FROM {_O}"
+TRANSFORM_AUDIT_COLUMNS_SQL = f"SELECT *, 'bronze' AS _source_layer FROM {_O}"
+ROW_HASH_SQL = f"""
+SELECT *, {R.hash_of(['order_id', 'customer_id', 'amount', 'status', 'order_timestamp', 'loaded_at'],
+                     instants=['loaded_at'])} AS _dedup_row_hash
+FROM {_O}"""
+ORDERS_STAGED_SQL = _STAGED_KEPT
+EXPECT_WARN_SQL = _TRANSFORMED
+EXPECT_DROP_SQL = f"SELECT * FROM ({_TRANSFORMED}) s WHERE coalesce(amount > 0, false)"
+EXPECT_FAIL_SQL = _STAGED_KEPT
+ORDERS_QUARANTINE_SQL = f"""
+SELECT order_id, customer_id, amount, status, order_timestamp, loaded_at, order_date,
+       list_filter([CASE WHEN order_id IS NULL THEN 'valid_order_id' END,
+                    CASE WHEN NOT coalesce(amount > 0, false) THEN 'positive_amount' END,
+                    CASE WHEN status IS NULL THEN 'valid_status' END],
+                   lambda x: x IS NOT NULL) AS failed_rules
+FROM ({_TRANSFORMED}) s WHERE order_id IS NULL OR NOT coalesce(amount > 0, false)"""
+ORDERS_RULE_METRICS_SQL = f"""
+SELECT rule, action, CAST(count(*) - sum(f) AS BIGINT) AS passed, CAST(sum(f) AS BIGINT) AS failed FROM (
+  SELECT 'valid_order_id' AS rule, 'drop' AS action, CAST(order_id IS NULL AS INT) AS f FROM ({_TRANSFORMED}) a
+  UNION ALL SELECT 'positive_amount', 'drop', CAST(NOT coalesce(amount > 0, false) AS INT) FROM ({_TRANSFORMED}) b
+  UNION ALL SELECT 'valid_status', 'warn', CAST(status IS NULL AS INT) FROM ({_TRANSFORMED}) c
+) m GROUP BY rule, action"""
+
+
+def orders_silver_sql(where: str = "TRUE") -> str:
+    """Curated orders (without the run clock) over rows matching ``where``."""
+    return f"""
+SELECT order_id, customer_id, amount, status, order_timestamp, loaded_at, order_date, _source_layer FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY order_timestamp DESC NULLS LAST, {_BUSINESS_HASH}, loaded_at) AS n
+  FROM ({_STAGED_KEPT} AND {where}) k) r WHERE n = 1"""
+
+
+ORDERS_TO_SILVER_SQL = orders_silver_sql()
+CDC_OUT_OF_ORDER_SQL = ORDERS_TO_SILVER_SQL
+LATE_ARRIVALS_SQL = f"""
+WITH c AS (SELECT order_id, {_ORDER_TS} AS order_timestamp, loaded_at FROM {_O}
+           WHERE order_id IS NOT NULL AND {_ORDER_TS} IS NOT NULL),
+     s AS (SELECT c.*, (SELECT max(e.order_timestamp) FROM c e
+                        WHERE e.order_id = c.order_id AND e.loaded_at < c.loaded_at) AS newer_seen FROM c)
+SELECT * FROM s WHERE newer_seen > order_timestamp"""
+EXACT_REPEATED_ROWS_SQL = f"""
+SELECT order_id, customer_id, amount, status, order_timestamp, loaded_at, count(*) AS copies
+FROM {_O} GROUP BY ALL HAVING count(*) >= 2"""
+ORDERS_PARTITION_MOVES_SQL = f"""
+SELECT * FROM (
+  SELECT order_id, arg_min(order_date, order_timestamp) AS first_date,
+         arg_max(order_date, order_timestamp) AS latest_date, count(*) AS versions
+  FROM ({_STAGED_KEPT}) k WHERE order_timestamp IS NOT NULL GROUP BY order_id) g
+WHERE first_date <> latest_date"""
+ORDERS_HISTORY_SCD2_SQL = f"""
+SELECT order_id, customer_id, amount, status, order_date, order_timestamp AS valid_from,
+       lead(order_timestamp) OVER (PARTITION BY order_id ORDER BY order_timestamp) AS valid_to,
+       lead(order_timestamp) OVER (PARTITION BY order_id ORDER BY order_timestamp) IS NULL AS is_current
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, order_timestamp ORDER BY {_BUSINESS_HASH}) AS n
+  FROM ({_STAGED_KEPT}) k WHERE order_timestamp IS NOT NULL) r WHERE n = 1"""
+_CHANGE_COLUMNS = ("customer_id", "amount", "status", "order_timestamp", "order_date")
+_DIFFERS = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _CHANGE_COLUMNS)
+CDC_CHANGE_FEED_SQL = f"""
+WITH a AS ({orders_silver_sql("loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'")}),
+     b AS ({ORDERS_TO_SILVER_SQL})
+SELECT b.order_id, {', '.join('b.' + c for c in _CHANGE_COLUMNS)}, 'insert' AS _change_type
+FROM b LEFT JOIN a ON a.order_id = b.order_id WHERE a.order_id IS NULL
+UNION ALL
+SELECT a.order_id, {', '.join('a.' + c for c in _CHANGE_COLUMNS)}, 'update_preimage'
+FROM a JOIN b ON a.order_id = b.order_id WHERE {_DIFFERS}
+UNION ALL
+SELECT b.order_id, {', '.join('b.' + c for c in _CHANGE_COLUMNS)}, 'update_postimage'
+FROM a JOIN b ON a.order_id = b.order_id WHERE {_DIFFERS}
+UNION ALL
+SELECT a.order_id, {', '.join('a.' + c for c in _CHANGE_COLUMNS)}, 'delete'
+FROM a LEFT JOIN b ON a.order_id = b.order_id WHERE b.order_id IS NULL"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import row_hash
 from lakesmith.operators.changes import apply_deletes, history_ranges
 from lakesmith.operators.dedup import (
@@ -120,3 +121,64 @@ def change_feed_history(feed: DataFrame) -> DataFrame:
 
 def change_feed_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_feed_history(_feed(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------
+
+_U, _F = UPDATES, FEED
+_UPDATE_HASH = R.hash_of(["customer_id", "updated_at", "is_deleted", "payload", "loaded_at"],
+                         instants=["updated_at", "loaded_at"])
+_FEED_HASH = R.hash_of(["customer_id", "updated_at", "_change_type", "payload", "_commit_timestamp"],
+                       instants=["updated_at", "_commit_timestamp"])
+_PROFILE_HASH = R.hash_of(list(PROFILE_HASH_COLUMNS), instants=["updated_at"])
+
+
+def _best(source: str, hash_sql: str, columns: str, where: str = "TRUE") -> str:
+    return f"""
+SELECT {columns}, h AS _dedup_row_hash FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, h) AS n
+  FROM (SELECT *, {hash_sql} AS h FROM {source} WHERE {where}) t) r WHERE n = 1"""
+
+
+_UPDATE_COLS = "customer_id, updated_at, is_deleted, payload, loaded_at"
+_FEED_COLS = "customer_id, updated_at, _change_type, payload, _commit_timestamp"
+DEDUP_HASH_TIEBREAK_SQL = _best(_U, _UPDATE_HASH, _UPDATE_COLS)
+DEDUP_SOFT_DELETE_SQL = (
+    _best(_U, _UPDATE_HASH, _UPDATE_COLS, "is_deleted IS NOT TRUE")
+    + f"\nUNION ALL SELECT {_UPDATE_COLS}, NULL FROM {_U} WHERE is_deleted IS TRUE"
+)
+DEDUP_SOFT_DELETE_LOSE_NULL_FLAGS_SQL = (
+    _best(_U, _UPDATE_HASH, _UPDATE_COLS, "is_deleted IS FALSE")
+    + f"\nUNION ALL SELECT {_UPDATE_COLS}, NULL FROM {_U} WHERE is_deleted IS TRUE"
+)
+DEDUP_HARD_DELETE_SQL = (
+    _best(_F, _FEED_HASH, _FEED_COLS, "_change_type IS DISTINCT FROM 'delete'")
+    + f"\nUNION ALL SELECT {_FEED_COLS}, NULL FROM {_F} WHERE _change_type = 'delete'"
+)
+SPLIT_DELETES_SQL = f"SELECT *, coalesce(_change_type = 'delete', false) AS is_delete FROM {_F}"
+UNION_BY_NAME_SQL = f"SELECT * FROM {_U} UNION ALL BY NAME SELECT * FROM {_F}"
+
+
+def _current_sql(source: str, is_delete: str, where: str) -> str:
+    return f"""
+SELECT customer_id, updated_at, payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY updated_at DESC NULLS LAST, d DESC, {_PROFILE_HASH}) AS n
+  FROM (SELECT *, {is_delete} AS d FROM {source} WHERE customer_id IS NOT NULL AND {where}) t) r
+WHERE n = 1 AND NOT d"""
+
+
+CDC_APPLY_DELETES_SQL = _current_sql(_F, "coalesce(_change_type = 'delete', false)",
+                                     "_change_type IS DISTINCT FROM 'update_preimage'")
+SOFT_DELETE_CURRENT_PROFILES_SQL = _current_sql(_U, "coalesce(is_deleted, false)", "TRUE")
+CHANGE_FEED_HISTORY_SCD2_SQL = f"""
+SELECT customer_id, payload, valid_from, valid_to, valid_to IS NULL AS is_current FROM (
+  SELECT customer_id, payload, d, updated_at AS valid_from,
+         lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY d DESC, {_PROFILE_HASH}) AS n
+    FROM (SELECT *, coalesce(_change_type = 'delete', false) AS d FROM {_F}
+          WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL
+            AND _change_type IS DISTINCT FROM 'update_preimage') t) r
+  WHERE n = 1) c
+WHERE NOT d"""

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.functions import reference_sql as R
 from lakesmith.functions.parse import parse_decimal
 from lakesmith.operators.profile import approx_distinct_keys, count_where, distinct_keys, row_count
 from lakesmith.plans.common import raw
@@ -69,3 +70,29 @@ def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
         count_where(bad_amount()).alias("bad_amounts"),
     )
     return customers.unionByName(orders)
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------
+
+_BAD_AMOUNT = f"amount IS NULL OR {R.decimal('amount')} <= 0"
+PROFILE_ROW_COUNT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS total_rows FROM {t}" for t in RAW_TABLE_KEYS
+)
+PROFILE_DISTINCT_KEYS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS distinct_keys FROM "
+    f"(SELECT DISTINCT {', '.join(k)} FROM {t} WHERE {' AND '.join(c + ' IS NOT NULL' for c in k)}) d"
+    for t, k in RAW_TABLE_KEYS.items()
+)
+PROFILE_CONDITIONAL_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE order_id IS NULL) AS null_keys,
+       count(*) FILTER (WHERE {_BAD_AMOUNT}) AS bad_amounts
+FROM bronze_orders"""
+PROFILE_TABLE_SQL = f"""
+SELECT 'customers' AS table_name, count(*) AS total_rows, count(DISTINCT cust_id) AS distinct_ids,
+       count(*) FILTER (WHERE cust_id IS NULL) AS null_keys,
+       count(*) FILTER (WHERE email IS NULL) AS null_emails, CAST(NULL AS BIGINT) AS bad_amounts
+FROM bronze_customers
+UNION ALL
+SELECT 'orders', count(*), count(DISTINCT order_id), count(*) FILTER (WHERE order_id IS NULL),
+       CAST(NULL AS BIGINT), count(*) FILTER (WHERE {_BAD_AMOUNT})
+FROM bronze_orders"""
