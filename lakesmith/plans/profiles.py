@@ -74,7 +74,7 @@ def union_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     return union_relations(_updates(spark, base_dir), _feed(spark, base_dir))
 
 
-def _feed_changes(feed: DataFrame) -> DataFrame:
+def feed_changes(feed: DataFrame) -> DataFrame:
     """Change-feed rows that carry a key's state: keyed, and not pre-images."""
     return feed.filter(F.col("customer_id").isNotNull() & ~F.col(CHANGE_TYPE).eqNullSafe(F.lit(PREIMAGE)))
 
@@ -89,7 +89,7 @@ def flag_is_delete() -> Column:
 
 def current_from_feed(feed: DataFrame, keep_state: bool = False) -> DataFrame:
     """Current profile per customer from change rows; deletes win ties and remove the key."""
-    out = apply_deletes(_feed_changes(feed), ["customer_id"], "updated_at", feed_is_delete(),
+    out = apply_deletes(feed_changes(feed), ["customer_id"], "updated_at", feed_is_delete(),
                         [row_hash(PROFILE_HASH_COLUMNS).asc()], keep_state=keep_state)
     return out if keep_state else out.select("customer_id", "updated_at", "payload")
 
@@ -112,7 +112,7 @@ def soft_delete_current_profiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def change_feed_history(feed: DataFrame) -> DataFrame:
     """Type 2 history from change rows; a delete closes the key's last range."""
-    changes = _feed_changes(feed).withColumn("__del", feed_is_delete())
+    changes = feed_changes(feed).withColumn("__del", feed_is_delete())
     ranges = history_ranges(changes, ["customer_id"], "updated_at",
                             [F.col("__del").desc(), row_hash(PROFILE_HASH_COLUMNS).asc()])
     ranges = ranges.filter(~F.col("__del"))

@@ -110,8 +110,10 @@ class SilverJob:
         raw_schema: T.StructType,
         clock: _dt.datetime | None = None,
         record_changes: bool = False,
+        curate: bool = True,
     ):
         self.spark = spark
+        self.curate = curate
         self.spec = spec
         self.root = root.rstrip("/")
         self.raw_schema = raw_schema
@@ -178,13 +180,14 @@ class SilverJob:
             .filter(F.col(OUTCOME) == KEPT)
             .select(*self.staged_schema.fieldNames())
         )
-        previous = self.curated.latest(before=batch_id)
-        before = self.curated.read(previous) if previous is not None else None
-        self.curated.merge(kept, batch_id, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()))
-
         written = bytes_under(self.spark, raw_path) + bytes_under(self.spark, checked_path)
-        written += bytes_under(self.spark, self.curated.path(batch_id))
-        if self.record_changes:
+        before = None
+        if self.curate:
+            previous = self.curated.latest(before=batch_id)
+            before = self.curated.read(previous) if previous is not None else None
+            self.curated.merge(kept, batch_id, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()))
+            written += bytes_under(self.spark, self.curated.path(batch_id))
+        if self.curate and self.record_changes:
             old = before if before is not None else self.spark.createDataFrame([], self.staged_schema)
             changes = change_rows(old, self.curated.read(batch_id), spec.primary_keys, self.compare_columns)
             changes_path = write_batch(changes, self.changes_dir, batch_id)
@@ -197,8 +200,8 @@ class SilverJob:
         return report
 
     # Readers -----------------------------------------------------------------
-    def raw_copy(self) -> DataFrame:
-        return read_batches(self.spark, self.raw_dir, self.raw_schema)
+    def raw_copy(self, with_batch_id: bool = False) -> DataFrame:
+        return read_batches(self.spark, self.raw_dir, self.raw_schema, with_batch_id)
 
     def _checked(self, with_batch_id: bool = False) -> DataFrame:
         return read_batches(self.spark, self.checked_dir, self.checked_schema, with_batch_id)
