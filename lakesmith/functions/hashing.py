@@ -30,6 +30,20 @@ def hash_text(columns: Sequence[str | Column]) -> Column:
     return F.concat_ws(SEPARATOR, *parts)
 
 
+def value_order(columns: Sequence[str]) -> list[Column]:
+    """The columns' own values ascending, NULL last: the final tie-break.
+
+    Rows whose hashes collide (a NULL and the text ``'NULL'``) still get a
+    fixed order, so the winner never depends on input order.
+    """
+    return [F.col(c).asc_nulls_last() for c in columns]
+
+
+def hash_order(columns: Sequence[str]) -> list[Column]:
+    """Smallest row hash first, then :func:`value_order`."""
+    return [row_hash(columns).asc(), *value_order(columns)]
+
+
 def row_hash(columns: Sequence[str | Column]) -> Column:
     """Hex MD5 of :func:`hash_text` over ``columns`` in the given order."""
     if not columns:

@@ -71,6 +71,16 @@ def row_hash(values: Sequence[str]) -> str:
     return f"md5(concat_ws('||', {', '.join(parts)}))"
 
 
+def value_order(columns: Sequence[str]) -> str:
+    """Final tie-break on the values themselves, ascending with NULL last."""
+    return ", ".join(f"{c} ASC NULLS LAST" for c in columns)
+
+
+def hash_order(columns: Sequence[str], instants: Sequence[str] = (), locals_: Sequence[str] = ()) -> str:
+    """Smallest row hash, then :func:`value_order`."""
+    return f"{hash_of(columns, instants, locals_)}, {value_order(columns)}"
+
+
 def hash_of(columns: Sequence[str], instants: Sequence[str] = (), locals_: Sequence[str] = ()) -> str:
     """:func:`row_hash` of columns, rendering the named timestamp columns."""
     rendered = []

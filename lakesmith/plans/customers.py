@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
-from lakesmith.functions.hashing import row_hash
+from lakesmith.functions.hashing import hash_order, row_hash
 from lakesmith.operators import transforms as T
 from lakesmith.operators.changes import detect_changes, history_ranges
 from lakesmith.operators.dedup import DedupConfig, NullPosition, SequenceCol, deduplicate
@@ -143,7 +143,7 @@ def _staged_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdc_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every staged customer version with its validity range (type 2 history)."""
     staged = _staged_customers(spark, base_dir)
-    history = history_ranges(staged, ["customer_id"], "updated_at", [row_hash(CUSTOMER_HASH_COLUMNS).asc()])
+    history = history_ranges(staged, ["customer_id"], "updated_at", hash_order(CUSTOMER_HASH_COLUMNS))
     return history.select("customer_id", "email", "age", "country", "valid_from", "valid_to", "is_current")
 
 
@@ -179,12 +179,14 @@ SELECT cust_id AS customer_id, trim(email, ' ') AS email, {R.integer('age')} AS
 FROM {_C}"""
 _STAGED_KEPT = f"SELECT * FROM ({_STAGED}) s WHERE customer_id IS NOT NULL AND email IS NOT NULL"
 _BUSINESS_HASH = R.hash_of(list(CUSTOMER_HASH_COLUMNS), instants=["updated_at"])
+_VALUES = R.value_order(CUSTOMER_HASH_COLUMNS)
+_RAW_VALUES = R.value_order(["cust_id", "email", "age", "country", "updated_at", "loaded_at"])
 
 
 def _dedup_raw_sql(order: str) -> str:
     return f"""
 SELECT cust_id, email, age, country, updated_at, loaded_at, h AS _dedup_row_hash FROM (
-  SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY {order}, h) AS n
+  SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY {order}, h, {_RAW_VALUES}) AS n
   FROM (SELECT *, {_RAW_HASH} AS h FROM {_C}) t) r WHERE n = 1"""
 
 
@@ -223,7 +225,8 @@ def customers_silver_sql(where: str = "TRUE") -> str:
     return f"""
 SELECT customer_id, email, age, country, updated_at, loaded_at, 'bronze' AS _source_layer FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id
-                               ORDER BY updated_at DESC NULLS LAST, {_BUSINESS_HASH}, loaded_at) AS n
+                               ORDER BY updated_at DESC NULLS LAST, {_BUSINESS_HASH}, loaded_at,
+                                        {_VALUES}) AS n
   FROM ({_STAGED_KEPT} AND {where}) k) r WHERE n = 1"""
 
 
@@ -233,7 +236,7 @@ SELECT customer_id, email, age, country, updated_at AS valid_from,
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL AS is_current
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY {_BUSINESS_HASH}) AS n
+  SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY {_BUSINESS_HASH}, {_VALUES}) AS n
   FROM ({_STAGED_KEPT}) k WHERE updated_at IS NOT NULL) r WHERE n = 1"""
 DETECT_ROW_CHANGES_SQL = f"""
 WITH a AS ({customers_silver_sql("loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'")}),

@@ -26,5 +26,6 @@ _COLUMNS = ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity"
             "l_discount", "l_tax", "l_returnflag", "l_linestatus", "l_shipdate"]
 LINEITEM_COMPOSITE_DEDUP_SQL = f"""
 SELECT {', '.join(_COLUMNS)}, h AS _dedup_row_hash FROM (
-  SELECT *, row_number() OVER (PARTITION BY l_orderkey, l_linenumber ORDER BY l_shipdate DESC NULLS LAST, h) AS n
+  SELECT *, row_number() OVER (PARTITION BY l_orderkey, l_linenumber ORDER BY l_shipdate DESC NULLS LAST, h,
+                               {R.value_order(_COLUMNS)}) AS n
   FROM (SELECT *, {R.hash_of(_COLUMNS, locals_=['l_shipdate'])} AS h FROM lineitem) t) r WHERE n = 1"""

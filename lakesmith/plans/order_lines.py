@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
-from lakesmith.functions.hashing import row_hash
+from lakesmith.functions.hashing import row_hash, value_order
 from lakesmith.operators.dedup import DedupConfig, NullPosition, SequenceCol, deduplicate
 from lakesmith.plans.common import FIRST_RUN_CUTOFF, loaded_before, raw
 from lakesmith.plans.silver import run_batch
@@ -75,6 +75,7 @@ def line_upsert_order():
         F.col("version_number").desc_nulls_last(),
         row_hash(LINE_HASH_COLUMNS).asc(),
         F.col("loaded_at").asc(),
+        *value_order(LINE_HASH_COLUMNS),
     ]
 
 
@@ -94,13 +95,14 @@ def cdc_upsert_scd1(spark: SparkSession, base_dir: str) -> DataFrame:
 _L = "order_line_versions"
 _ALL_HASH = R.hash_of(["order_id", "line_item_id", "updated_at", "version_number", "payload", "loaded_at"],
                       instants=["updated_at", "loaded_at"])
+_ALL_VALUES = R.value_order(["order_id", "line_item_id", "updated_at", "version_number", "payload", "loaded_at"])
 _LINE_HASH = R.hash_of(list(LINE_HASH_COLUMNS), instants=["updated_at"])
 
 
 def _dedup_lines_sql(order: str) -> str:
     return f"""
 SELECT order_id, line_item_id, updated_at, version_number, payload, loaded_at, h AS _dedup_row_hash FROM (
-  SELECT *, row_number() OVER (PARTITION BY order_id, line_item_id ORDER BY {order}, h) AS n
+  SELECT *, row_number() OVER (PARTITION BY order_id, line_item_id ORDER BY {order}, h, {_ALL_VALUES}) AS n
   FROM (SELECT *, {_ALL_HASH} AS h FROM {_L}) t) r WHERE n = 1"""
 
 
@@ -111,5 +113,5 @@ CDC_UPSERT_SCD1_SQL = f"""
 SELECT order_id, line_item_id, updated_at, version_number, payload, loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id, line_item_id
                                ORDER BY updated_at DESC NULLS LAST, version_number DESC NULLS LAST,
-                                        {_LINE_HASH}, loaded_at) AS n
+                                        {_LINE_HASH}, loaded_at, {R.value_order(LINE_HASH_COLUMNS)}) AS n
   FROM {_L}) r WHERE n = 1"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
-from lakesmith.functions.hashing import row_hash
+from lakesmith.functions.hashing import hash_order
 from lakesmith.functions.parse import iso_timestamp_sql, parse_iso_timestamp
 from lakesmith.operators import transforms as T
 from lakesmith.operators.changes import history_ranges
@@ -167,7 +167,7 @@ def orders_partition_moves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orders_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = _staged_orders(spark, base_dir)
-    history = history_ranges(staged, ["order_id"], "order_timestamp", [row_hash(ORDER_HASH_COLUMNS).asc()])
+    history = history_ranges(staged, ["order_id"], "order_timestamp", hash_order(ORDER_HASH_COLUMNS))
     return history.select(
         "order_id", "customer_id", "amount", "status", "order_date", "valid_from", "valid_to", "is_current"
     )
@@ -226,6 +226,7 @@ SELECT order_id, customer_id, {R.decimal('amount')} AS amount, upper(status) AS
 FROM {_O}"""
 _STAGED_KEPT = f"SELECT * FROM ({_TRANSFORMED}) s WHERE order_id IS NOT NULL AND coalesce(amount > 0, false)"
 _BUSINESS_HASH = R.hash_of(list(ORDER_HASH_COLUMNS), instants=["order_timestamp"])
+_VALUES = R.value_order(ORDER_HASH_COLUMNS)
 
 TABLE_SCAN_SQL = f"SELECT order_id, customer_id, amount, status, order_timestamp FROM {_O}"
 APPEND_ROWS_SQL = f"SELECT * FROM {_O} UNION ALL SELECT * FROM {_O}"
@@ -262,7 +263,8 @@ def orders_silver_sql(where: str = "TRUE") -> str:
     return f"""
 SELECT order_id, customer_id, amount, status, order_timestamp, loaded_at, order_date, _source_layer FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id
-                               ORDER BY order_timestamp DESC NULLS LAST, {_BUSINESS_HASH}, loaded_at) AS n
+                               ORDER BY order_timestamp DESC NULLS LAST, {_BUSINESS_HASH}, loaded_at,
+                                        {_VALUES}) AS n
   FROM ({_STAGED_KEPT} AND {where}) k) r WHERE n = 1"""
 
 
@@ -288,7 +290,7 @@ SELECT order_id, customer_id, amount, status, order_date, order_timestamp AS val
        lead(order_timestamp) OVER (PARTITION BY order_id ORDER BY order_timestamp) AS valid_to,
        lead(order_timestamp) OVER (PARTITION BY order_id ORDER BY order_timestamp) IS NULL AS is_current
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY order_id, order_timestamp ORDER BY {_BUSINESS_HASH}) AS n
+  SELECT *, row_number() OVER (PARTITION BY order_id, order_timestamp ORDER BY {_BUSINESS_HASH}, {_VALUES}) AS n
   FROM ({_STAGED_KEPT}) k WHERE order_timestamp IS NOT NULL) r WHERE n = 1"""
 _CHANGE_COLUMNS = ("customer_id", "amount", "status", "order_timestamp", "order_date")
 _DIFFERS = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _CHANGE_COLUMNS)

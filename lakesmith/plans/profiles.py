@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
-from lakesmith.functions.hashing import row_hash
+from lakesmith.functions.hashing import hash_order
 from lakesmith.operators.changes import apply_deletes, history_ranges
 from lakesmith.operators.dedup import (
     CHANGE_TYPE,
@@ -90,7 +90,7 @@ def flag_is_delete() -> Column:
 def current_from_feed(feed: DataFrame, keep_state: bool = False) -> DataFrame:
     """Current profile per customer from change rows; deletes win ties and remove the key."""
     out = apply_deletes(feed_changes(feed), ["customer_id"], "updated_at", feed_is_delete(),
-                        [row_hash(PROFILE_HASH_COLUMNS).asc()], keep_state=keep_state)
+                        hash_order(PROFILE_HASH_COLUMNS), keep_state=keep_state)
     return out if keep_state else out.select("customer_id", "updated_at", "payload")
 
 
@@ -98,7 +98,7 @@ def current_from_updates(updates: DataFrame, keep_state: bool = False) -> DataFr
     """Current live profile per customer from soft-delete updates."""
     keyed = updates.filter(F.col("customer_id").isNotNull())
     out = apply_deletes(keyed, ["customer_id"], "updated_at", flag_is_delete(),
-                        [row_hash(PROFILE_HASH_COLUMNS).asc()], keep_state=keep_state)
+                        hash_order(PROFILE_HASH_COLUMNS), keep_state=keep_state)
     return out if keep_state else out.select("customer_id", "updated_at", "payload")
 
 
@@ -114,7 +114,7 @@ def change_feed_history(feed: DataFrame) -> DataFrame:
     """Type 2 history from change rows; a delete closes the key's last range."""
     changes = feed_changes(feed).withColumn("__del", feed_is_delete())
     ranges = history_ranges(changes, ["customer_id"], "updated_at",
-                            [F.col("__del").desc(), row_hash(PROFILE_HASH_COLUMNS).asc()])
+                            [F.col("__del").desc(), *hash_order(PROFILE_HASH_COLUMNS)])
     ranges = ranges.filter(~F.col("__del"))
     return ranges.select("customer_id", "payload", "valid_from", "valid_to", "is_current")
 
@@ -130,13 +130,14 @@ _UPDATE_HASH = R.hash_of(["customer_id", "updated_at", "is_deleted", "payload",
                          instants=["updated_at", "loaded_at"])
 _FEED_HASH = R.hash_of(["customer_id", "updated_at", "_change_type", "payload", "_commit_timestamp"],
                        instants=["updated_at", "_commit_timestamp"])
-_PROFILE_HASH = R.hash_of(list(PROFILE_HASH_COLUMNS), instants=["updated_at"])
+_PROFILE_ORDER = R.hash_order(list(PROFILE_HASH_COLUMNS), instants=["updated_at"])
 
 
 def _best(source: str, hash_sql: str, columns: str, where: str = "TRUE") -> str:
     return f"""
 SELECT {columns}, h AS _dedup_row_hash FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, h) AS n
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, h,
+                               {R.value_order(columns.split(", "))}) AS n
   FROM (SELECT *, {hash_sql} AS h FROM {source} WHERE {where}) t) r WHERE n = 1"""
 
 
@@ -163,7 +164,7 @@ def _current_sql(source: str, is_delete: str, where: str) -> str:
     return f"""
 SELECT customer_id, updated_at, payload FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id
-                               ORDER BY updated_at DESC NULLS LAST, d DESC, {_PROFILE_HASH}) AS n
+                               ORDER BY updated_at DESC NULLS LAST, d DESC, {_PROFILE_ORDER}) AS n
   FROM (SELECT *, {is_delete} AS d FROM {source} WHERE customer_id IS NOT NULL AND {where}) t) r
 WHERE n = 1 AND NOT d"""
 
@@ -176,7 +177,7 @@ SELECT customer_id, payload, valid_from, valid_to, valid_to IS NULL AS is_curren
   SELECT customer_id, payload, d, updated_at AS valid_from,
          lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY d DESC, {_PROFILE_HASH}) AS n
+    SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY d DESC, {_PROFILE_ORDER}) AS n
     FROM (SELECT *, coalesce(_change_type = 'delete', false) AS d FROM {_F}
           WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL
             AND _change_type IS DISTINCT FROM 'update_preimage') t) r

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.functions.hashing import row_hash
+from lakesmith.functions.hashing import row_hash, value_order
 from lakesmith.operators.changes import change_rows
 from lakesmith.operators.dedup import top_one
 from lakesmith.operators.quality import (
@@ -74,11 +74,12 @@ def hash_columns(spec: TableSpec, staged_columns: Sequence[str]) -> list[str]:
 
 
 def curated_order(spec: TableSpec, staged_columns: Sequence[str]) -> list[Column]:
-    """Highest sequence (NULL lowest), then smallest business-row hash, then earliest arrival."""
-    orders = [F.col(spec.sequence_by).desc_nulls_last(), row_hash(hash_columns(spec, staged_columns)).asc()]
+    """Highest sequence (NULL lowest), smallest business-row hash, earliest arrival, then values."""
+    hashed = hash_columns(spec, staged_columns)
+    orders = [F.col(spec.sequence_by).desc_nulls_last(), row_hash(hashed).asc()]
     if spec.arrival_column:
         orders.append(F.col(spec.arrival_column).asc_nulls_last())
-    return orders
+    return orders + value_order(hashed)
 
 
 def stage(raw: DataFrame, spec: TableSpec, clock: _dt.datetime | None = None) -> DataFrame:
@@ -185,7 +186,8 @@ class SilverJob:
         if self.curate:
             previous = self.curated.latest(before=batch_id)
             before = self.curated.read(previous) if previous is not None else None
-            self.curated.merge(kept, batch_id, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()))
+            self.curated.merge(kept, batch_id, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()),
+                               current=before)
             written += bytes_under(self.spark, self.curated.path(batch_id))
         if self.curate and self.record_changes:
             old = before if before is not None else self.spark.createDataFrame([], self.staged_schema)

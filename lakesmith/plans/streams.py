@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.functions.hashing import row_hash
+from lakesmith.functions.hashing import hash_order
 from lakesmith.plans import profiles
 from lakesmith.plans.customers import CUSTOMER_HASH_COLUMNS
 from lakesmith.plans.silver import SilverJob, stage
@@ -58,7 +58,7 @@ def _state_order():
     return [
         F.col("updated_at").desc_nulls_last(),
         F.col(IS_DELETE).desc(),
-        row_hash(profiles.PROFILE_HASH_COLUMNS).asc(),
+        *hash_order(profiles.PROFILE_HASH_COLUMNS),
     ]
 
 
@@ -110,7 +110,7 @@ def customer_history_stream(
     version_cols = ["customer_id", "email", "age", "country", "updated_at"]
     version_schema = T.StructType([empty.schema[c] for c in version_cols])
     history = HistoryTable(
-        spark, root, version_schema, ["customer_id"], "updated_at", lambda: [row_hash(CUSTOMER_HASH_COLUMNS).asc()]
+        spark, root, version_schema, ["customer_id"], "updated_at", lambda: hash_order(CUSTOMER_HASH_COLUMNS)
     )
 
     def prepare(batch: DataFrame) -> DataFrame:

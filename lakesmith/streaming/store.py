@@ -178,6 +178,7 @@ class SnapshotTable:
         keys: Sequence[str],
         orders: Sequence[Column],
         broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
+        current: DataFrame | None = None,
     ) -> None:
         """Publish ``version`` = best row per key over the previous version and ``incoming``.
 
@@ -186,13 +187,17 @@ class SnapshotTable:
         partition because that partition is rewritten without it.  When the
         incoming key set is beyond ``broadcast_key_limit`` (or the table is not
         partitioned) the whole table is ranked and rewritten in one shuffle.
+
+        ``current`` may pass in the previous version already opened by the
+        caller, so its files are listed once per batch.
         """
         incoming = incoming.select(*self.schema.fieldNames())
         previous = self.latest(before=version)
         if previous is None:
             self.write(top_one(incoming, keys, orders), version)
             return
-        current = self.read(previous)
+        if current is None:
+            current = self.read(previous)
         batch_keys = incoming.select(*keys).distinct()
         if not self.partition_by or batch_keys.count() > broadcast_key_limit:
             self.write(merge_latest(current, incoming, keys, orders, broadcast_key_limit), version)
@@ -201,19 +206,37 @@ class SnapshotTable:
         on = reduce(lambda a, b: a & b, [current[k].eqNullSafe(small[k]) for k in keys])
         stored = current.join(small, on, "left_semi")
         part_cols = list(self.partition_by)
-        touched_values = stored.select(*part_cols).union(incoming.select(*part_cols)).distinct().collect()
-        base = self.manifest(previous)
-        touched = {self.partition_dir(tuple(r)) for r in touched_values}
-        carried = {p: v for p, v in base.items() if p in touched}
-        carry = self._read_dirs(carried)
-        on_carry = reduce(lambda a, b: a & b, [carry[k].eqNullSafe(small[k]) for k in keys])
-        carry = carry.join(small, on_carry, "left_anti")
+        touched_values = [tuple(r) for r in
+                          stored.select(*part_cols).union(incoming.select(*part_cols)).distinct().collect()]
+        touched = {self.partition_dir(v) for v in touched_values}
+        # Rows of the touched partitions, found by partition pruning on the
+        # already-listed previous version; incoming keys are removed.
+        carry = current.filter(_partition_in(part_cols, touched_values))
+        carry = carry.join(small, reduce(lambda a, b: a & b, [carry[k].eqNullSafe(small[k]) for k in keys]),
+                           "left_anti")
         winners = top_one(stored.unionByName(incoming), keys, orders)
         write_partitioned(carry.unionByName(winners), self.path(version), self.partition_by, mode="overwrite")
+        base = self.manifest(previous)
         entries = {p: v for p, v in base.items() if p not in touched}
         entries.update({p: int(version) for p in self._written_partitions(version)})
         self._publish(version, entries)
 
 
+def _partition_in(columns: Sequence[str], values: Sequence[tuple]) -> Column:
+    """Rows whose partition values are one of ``values`` (NULL matches NULL)."""
+    if len(columns) == 1:
+        present = [v[0] for v in values if v[0] is not None]
+        cond = F.col(columns[0]).isin(present) if present else F.lit(False)
+        if any(v[0] is None for v in values):
+            cond = cond | F.col(columns[0]).isNull()
+        return cond
+    return reduce(
+        lambda a, b: a | b,
+        [reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(columns, tup)])
+         for tup in values],
+        F.lit(False),
+    )
+
+
 def with_batch_label(df: DataFrame, name: str, value) -> DataFrame:
     return df.withColumn(name, F.lit(value))
