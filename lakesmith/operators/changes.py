@@ -108,26 +108,29 @@ def history_ranges(
     Skew: a key's versions are not gathered in one task.  Rows are clustered by
     (key, sequence truncated to ``chunk_unit``) and ranges are computed inside
     each chunk; the range that crosses into the next chunk is closed with that
-    chunk's first sequence, found on the small table of chunk starts (one row
-    per key and chunk).  A hot key is therefore spread over as many tasks as it
-    has active chunks.
+    chunk's first sequence, taken from a small table of chunk starts (one row
+    per key and chunk, built from a column-pruned partial aggregate).  That
+    table is joined to the rows before the window, so the rows are shuffled
+    once and a hot key is spread over as many tasks as it has active chunks.
     """
     chunk = "__chunk"
     seq = F.col(sequence_by)
     rows = df.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], seq.isNotNull()))
     rows = rows.withColumn(chunk, F.date_trunc(chunk_unit, seq))
+    # Small table: each (key, chunk) with the first sequence of the key's next chunk.
+    starts = rows.groupBy(*keys, chunk).agg(F.min(seq).alias("__start"))
+    per_key = Window.partitionBy(*keys).orderBy(F.col(chunk).asc())
+    starts = starts.withColumn("__next_chunk", F.lead("__start").over(per_key)).drop("__start")
+    # Joined before the window, so the rows are shuffled once, by (key, chunk).
+    rows = rows.join(starts, [*keys, chunk], "inner")
     in_chunk = Window.partitionBy(*keys, chunk).orderBy(seq.asc(), *tie_orders)
     firsts = rows.withColumn("__prev", F.lag(seq).over(in_chunk)).filter(
         F.col("__prev").isNull() | (F.col("__prev") != seq)
     )
-    firsts = firsts.withColumn("__next", F.lead(seq).over(in_chunk)).drop("__prev")
-    starts = firsts.groupBy(*keys, chunk).agg(F.min(seq).alias("__start"))
-    per_key = Window.partitionBy(*keys).orderBy(F.col(chunk).asc())
-    starts = starts.withColumn("__next_chunk", F.lead("__start").over(per_key)).drop("__start")
-    out = firsts.join(starts, [*keys, chunk], "inner")
+    out = firsts.withColumn("__next", F.lead(seq).over(in_chunk))
     out = out.withColumn(valid_from, seq).withColumn(valid_to, F.coalesce("__next", "__next_chunk"))
     out = out.withColumn(is_current, F.col(valid_to).isNull())
-    return out.drop(chunk, "__next", "__next_chunk")
+    return out.drop(chunk, "__prev", "__next", "__next_chunk")
 
 
 def change_rows(

@@ -76,3 +76,36 @@ def sorted_with_position(df: DataFrame, sort_cols: Sequence[Column], tie_cols: S
         "position", (F.col("__offset") + first_in_tie + F.lit(1)).cast("bigint")
     )
     return out.drop("__id", "__part", "__local", "__offset")
+
+
+def max_over_earlier(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out: str,
+    chunk_unit: str = "day",
+) -> DataFrame:
+    """Add ``out`` = max of ``value_col`` over the key's rows with a strictly smaller ``order_col``.
+
+    Skew-safe: rows are windowed per (key, ``order_col`` truncated to
+    ``chunk_unit``); earlier chunks contribute through a small table of
+    per-chunk maxima (one row per key and chunk, from a column-pruned partial
+    aggregate) with a running max over it, joined to the rows before the
+    window so the rows are shuffled once.  A hot key is spread over its active
+    chunks instead of one task.
+    """
+    chunk = "__chunk"
+    rows = df.withColumn(chunk, F.date_trunc(chunk_unit, order_col))
+    chunks = rows.groupBy(*keys, chunk).agg(F.max(value_col).alias("__chunk_max"))
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("__before", F.max("__chunk_max").over(before)).drop("__chunk_max")
+    # Joined before the window, so the rows are shuffled once, by (key, chunk).
+    rows = rows.join(chunks, [*keys, chunk], "inner")
+    within = (
+        Window.partitionBy(*keys, chunk)
+        .orderBy(F.unix_micros(F.col(order_col)))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    rows = rows.withColumn("__in_chunk", F.max(value_col).over(within))
+    return rows.withColumn(out, F.greatest("__in_chunk", "__before")).drop(chunk, "__in_chunk", "__before")

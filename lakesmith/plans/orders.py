@@ -10,7 +10,7 @@ from __future__ import annotations
 import dataclasses
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
@@ -19,6 +19,7 @@ from lakesmith.functions.parse import iso_timestamp_sql, parse_iso_timestamp
 from lakesmith.operators import transforms as T
 from lakesmith.operators.changes import history_ranges
 from lakesmith.operators.dedup import add_row_hash
+from lakesmith.operators.profile import max_over_earlier
 from lakesmith.plans.common import EARLIER_STATE_CUTOFF, loaded_before, raw, table_spec
 from lakesmith.plans.silver import SilverJob, curated_order, run_batch, stage
 from lakesmith.session import new_run_dir, run_clock
@@ -127,20 +128,17 @@ def expect_fail(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions that landed after a newer version of the same order had landed.
 
-    A running maximum over the order's earlier arrivals (a range frame on the
-    arrival time in microseconds, excluding equal arrivals).
+    A running maximum over the order's earlier arrivals (equal arrival times
+    excluded), computed per arrival day plus a running max of earlier days.
     """
     rows = _orders(spark, base_dir).select(
         "order_id", parse_iso_timestamp("order_timestamp").alias("order_timestamp"), "loaded_at"
     )
     rows = rows.filter(F.col("order_id").isNotNull() & F.col("order_timestamp").isNotNull())
-    earlier = (
-        Window.partitionBy("order_id")
-        .orderBy(F.unix_micros("loaded_at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    rows = max_over_earlier(rows, ["order_id"], "loaded_at", "order_timestamp", "newer_seen")
+    return rows.filter(F.col("newer_seen") > F.col("order_timestamp")).select(
+        "order_id", "order_timestamp", "loaded_at", "newer_seen"
     )
-    rows = rows.withColumn("newer_seen", F.max("order_timestamp").over(earlier))
-    return rows.filter(F.col("newer_seen") > F.col("order_timestamp"))
 
 
 def exact_repeated_rows(spark: SparkSession, base_dir: str) -> DataFrame:
