@@ -28,9 +28,13 @@ def strip_spaces(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
+# ASCII white space removed around numbers: space, tab, LF, CR, VT, FF.
+ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing ASCII white space (space, tab, CR, LF, VT, FF)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing ASCII white space (space, tab, LF, CR, VT, FF)."""
+    return F.btrim(_col(c), F.lit(ASCII_WHITESPACE))
 
 
 def _checked(text: Column, grammar: str, target: str, strict: bool, what: str) -> Column:

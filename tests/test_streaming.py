@@ -87,3 +87,67 @@ def test_copy_stream_appends_each_row_once(spark, scratch):
     seed.filter(~(F.col("cust_id") < "C005") | F.col("cust_id").isNull()).write.mode("append").parquet(landing)
     copy_stream(read_folder(spark, landing, seed.schema), out, ckpt)
     assert read_copy(spark, out, seed.schema).count() == 14
+
+
+ORDER_SCHEMA = ("order_id string, customer_id string, amount string, status string, order_timestamp string, "
+                "loaded_at timestamp")
+# Made-up seed orders: a repeated order, a negative amount, a NULL status and a NULL key.
+SEED_ORDERS = [
+    ("O001", "C001", "150.00", "completed", "2024-01-10 10:30:00"),
+    ("O001", "C001", "175.00", "completed", "2024-01-15 10:30:00"),
+    ("O002", "C002", "89.99", "Pending", "2024-02-14 14:00:00"),
+    ("O003", "C003", "320.50", "SHIPPED", "2024-03-05 09:15:00"),
+    ("O004", "C004", "45.00", "completed", "2024-03-20 16:45:00"),
+    ("O005", "C005", "60.00", "pending", "2024-04-01 12:00:00"),
+    ("O005", "C005", "60.00", "shipped", "2024-04-03 12:00:00"),
+    ("O005", "C005", "60.00", "completed", "2024-04-05 12:00:00"),
+    ("O006", "C006", "210.75", "Completed", "2024-04-18 11:00:00"),
+    ("O007", "C007", "99.00", "pending", "2024-05-01 13:30:00"),
+    ("O008", "C001", "500.00", "completed", "2024-05-12 08:00:00"),
+    ("O009", "C002", "30.00", "CANCELLED", "2024-05-25 17:00:00"),
+    ("O010", "C008", "75.50", "shipped", "2024-06-01 10:00:00"),
+    ("O011", "C004", "-50.00", "refunded", "2024-04-25 09:00:00"),
+    ("O012", "C005", "120.00", None, "2024-05-30 14:00:00"),
+    (None, "C003", "200.00", "completed", "2024-03-10 08:00:00"),
+]
+
+
+def _orders(spark, rows=SEED_ORDERS):
+    base = _t("2024-07-01 00:00")
+    return spark.createDataFrame([(*r, base + dt.timedelta(minutes=i)) for i, r in enumerate(rows)], ORDER_SCHEMA)
+
+
+def test_seed_orders_batch(spark, scratch):
+    job = run_batch(spark, load_job().table("orders"), _orders(spark), scratch)
+    cur = job.current()
+    assert job.staging().count() == 14
+    assert cur.count() == 11
+    assert cur.select("order_date").distinct().count() == 11
+    assert round(sum(r.amount for r in cur.collect()), 2) == 1725.74
+    o1 = cur.filter(F.col("order_id") == "O001").first()
+    assert (o1.amount, str(o1.order_date)) == (175.0, "2024-01-15")
+    assert {r.rule: r.failed for r in job.metrics().collect()} == {
+        "valid_order_id": 1, "positive_amount": 1, "valid_status": 1}
+
+
+def test_dropped_newest_version_keeps_previous_valid_one(spark, scratch):
+    rows = [("O1", "C1", "10.00", "pending", "2024-01-01 00:00:00"), ("O1", "C1", "-1", "pending", "2024-02-01")]
+    cur = run_batch(spark, load_job().table("orders"), _orders(spark, rows), scratch).current()
+    assert [(r.amount, str(r.order_date)) for r in cur.collect()] == [(10.0, "2024-01-01")]
+
+
+def test_empty_input_keeps_schema_and_zero_counts(spark, scratch):
+    job = run_batch(spark, load_job().table("orders"), _orders(spark, []), scratch)
+    assert job.current().count() == 0
+    assert job.current().columns == ["order_id", "customer_id", "amount", "status", "order_timestamp", "loaded_at",
+                                     "order_date", "_ingested_at", "_source_layer"]
+    assert {(r.passed, r.failed) for r in job.metrics().collect()} == {(0, 0)}
+
+
+def test_duplicate_table_names_rejected():
+    import pytest
+    from lakesmith.spec import JobSpec
+
+    spec = load_job().table("orders")
+    with pytest.raises(ValueError, match="duplicate"):
+        JobSpec((spec, spec))
