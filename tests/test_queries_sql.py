@@ -87,8 +87,9 @@ def test_dedup_without_hash_keeps_a_top_ranked_row(spark, sf001, con):
 
     got = dedup_without_hash(spark, sf001)
     assert got.columns == ["order_id", "line_item_id", "updated_at", "version_number", "payload", "loaded_at"]
-    ok, message = compare(got.select("order_id", "line_item_id", "updated_at", "version_number"), con,
-                          OL.DEDUP_COMPOSITE_SQL)
+    ranking = "order_id, line_item_id, updated_at, version_number"
+    ok, message = compare(got.select(*ranking.split(", ")), con,
+                          f"SELECT {ranking} FROM ({OL.DEDUP_COMPOSITE_SQL}) r")
     assert ok, message
     whole_rows = got.join(
         got.sparkSession.read.parquet(f"{sf001}/order_line_versions.parquet"),
