@@ -91,9 +91,12 @@ def test_dedup_without_hash_keeps_a_top_ranked_row(spark, sf001, con):
     ok, message = compare(got.select(*ranking.split(", ")), con,
                           f"SELECT {ranking} FROM ({OL.DEDUP_COMPOSITE_SQL}) r")
     assert ok, message
-    whole_rows = got.join(
-        got.sparkSession.read.parquet(f"{sf001}/order_line_versions.parquet"),
-        got.columns, "left_semi").count()
+    source = got.sparkSession.read.parquet(f"{sf001}/order_line_versions.parquet")
+    same_row = None
+    for c in got.columns:
+        cond = got[c].eqNullSafe(source[c])
+        same_row = cond if same_row is None else same_row & cond
+    whole_rows = got.join(source, same_row, "left_semi").count()
     assert whole_rows == got.count()
 
 
