@@ -17,6 +17,7 @@ Hadoop-compatible store.
 
 from __future__ import annotations
 
+import contextlib
 import json
 from collections.abc import Sequence
 from functools import reduce
@@ -73,6 +74,31 @@ def read_batches(
     return df.select(*cols, BATCH_COLUMN) if with_batch_id else df.select(*cols)
 
 
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
+@contextlib.contextmanager
+def _listing_on_driver_when_local(spark: SparkSession):
+    """List folders on the driver while opening a table, if the master is local.
+
+    Spark lists more than a few dozen folders with a distributed job, which
+    pays off only when executors run elsewhere.  The session's own setting is
+    restored afterwards; on a cluster nothing changes.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        yield
+        return
+    previous = spark.conf.get(_LISTING_THRESHOLD, None)
+    spark.conf.set(_LISTING_THRESHOLD, "1000000")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_LISTING_THRESHOLD)
+        else:
+            spark.conf.set(_LISTING_THRESHOLD, previous)
+
+
 class SnapshotTable:
     """A keyed table kept as versions, with partition-level copy-on-write.
 
@@ -144,13 +170,14 @@ class SnapshotTable:
         if not entries:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.root}/{VERSION_PREFIX}{v}/{p}".rstrip("/") for p, v in sorted(entries.items())]
-        if not self.partition_by:
-            df = self.spark.read.schema(self.schema).parquet(*paths)
-        else:
-            # Partition values come from the folder names, typed by the schema;
-            # the version folder shows up as one more partition column, "v".
-            with_version = T.StructType(list(self.schema.fields) + [T.StructField("v", T.IntegerType())])
-            df = self.spark.read.schema(with_version).option("basePath", self.root).parquet(*paths)
+        with _listing_on_driver_when_local(self.spark):
+            if not self.partition_by:
+                df = self.spark.read.schema(self.schema).parquet(*paths)
+            else:
+                # Partition values come from the folder names, typed by the schema;
+                # the version folder shows up as one more partition column, "v".
+                with_version = T.StructType(list(self.schema.fields) + [T.StructField("v", T.IntegerType())])
+                df = self.spark.read.schema(with_version).option("basePath", self.root).parquet(*paths)
         return df.select(*self.schema.fieldNames())
 
     def read(self, version: int | None = None) -> DataFrame | None:
