@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesmith.session import checkpoint_root
+
 
 def _all_not_null(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
@@ -58,6 +60,7 @@ def sorted_with_position(df: DataFrame, sort_cols: Sequence[Column], tie_cols: S
     The sorted data is checkpointed (to the shared checkpoint folder) so the
     counts and the numbering see the same partitioning.
     """
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
     ranged = ranged.withColumn("__id", F.monotonically_increasing_id()).checkpoint(eager=True)
     ranged = ranged.withColumn("__part", F.shiftright("__id", 33)).withColumn(
