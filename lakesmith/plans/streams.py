@@ -10,6 +10,7 @@ checkpoint and handles only new rows.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from lakesmith.functions.hashing import hash_order
 from lakesmith.plans import profiles
 from lakesmith.plans.customers import CUSTOMER_HASH_COLUMNS
+from lakesmith.plans.orders import ORDER_HASH_COLUMNS
 from lakesmith.plans.silver import SilverJob, stage
 from lakesmith.spec import TableSpec
 from lakesmith.streaming.jobs import HistoryTable, history_stream, silver_stream, upsert_stream
@@ -97,20 +99,26 @@ def profile_updates_stream(spark: SparkSession, source: DataFrame, root: str, ch
 
 # History ------------------------------------------------------------------------------
 
-def customer_history_stream(
+def version_history_stream(
     spark: SparkSession,
     spec: TableSpec,
     source: DataFrame,
     root: str,
     checkpoint: str,
+    value_columns: Sequence[str],
+    hash_columns: Sequence[str],
     clock: _dt.datetime | None = None,
 ) -> HistoryTable:
-    """Type 2 customer history from a stream of raw customer rows."""
+    """Type 2 history of the staged rows of ``spec`` from a stream of raw rows.
+
+    A version is the key, ``value_columns`` and the sequence; rows sharing a
+    key and sequence are resolved by the hash of ``hash_columns``.
+    """
     empty = stage(spark.createDataFrame([], source.schema), spec, clock)
-    version_cols = ["customer_id", "email", "age", "country", "updated_at"]
+    version_cols = list(dict.fromkeys([*spec.primary_keys, *value_columns, spec.sequence_by]))
     version_schema = T.StructType([empty.schema[c] for c in version_cols])
     history = HistoryTable(
-        spark, root, version_schema, ["customer_id"], "updated_at", lambda: hash_order(CUSTOMER_HASH_COLUMNS)
+        spark, root, version_schema, spec.primary_keys, spec.sequence_by, lambda: hash_order(hash_columns)
     )
 
     def prepare(batch: DataFrame) -> DataFrame:
@@ -118,3 +126,29 @@ def customer_history_stream(
 
     history_stream(source, history, checkpoint, prepare)
     return history
+
+
+def customer_history_stream(
+    spark: SparkSession,
+    spec: TableSpec,
+    source: DataFrame,
+    root: str,
+    checkpoint: str,
+    clock: _dt.datetime | None = None,
+) -> HistoryTable:
+    """Type 2 customer history from a stream of raw customer rows."""
+    return version_history_stream(spark, spec, source, root, checkpoint, ["email", "age", "country"],
+                                  CUSTOMER_HASH_COLUMNS, clock)
+
+
+def order_history_stream(
+    spark: SparkSession,
+    spec: TableSpec,
+    source: DataFrame,
+    root: str,
+    checkpoint: str,
+    clock: _dt.datetime | None = None,
+) -> HistoryTable:
+    """Type 2 order history (moves between order dates kept) from a stream of raw order rows."""
+    return version_history_stream(spark, spec, source, root, checkpoint,
+                                  ["customer_id", "amount", "status", "order_date"], ORDER_HASH_COLUMNS, clock)
