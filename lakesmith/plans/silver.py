@@ -46,7 +46,7 @@ from lakesmith.operators.quality import (
 from lakesmith.operators.transforms import INGESTED_AT, SOURCE_LAYER, apply_steps
 from lakesmith.session import bytes_under, run_clock
 from lakesmith.spec import JobSpec, TableSpec
-from lakesmith.streaming.store import BATCH_COLUMN, SnapshotTable, batch_path, read_batches, write_batch
+from lakesmith.streaming.store import BATCH_COLUMN, SnapshotTable, read_batches, write_batch
 
 OUTCOME = "_outcome"
 KEPT = "kept"

@@ -264,6 +264,3 @@ def _partition_in(columns: Sequence[str], values: Sequence[tuple]) -> Column:
         F.lit(False),
     )
 
-
-def with_batch_label(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))

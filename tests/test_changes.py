@@ -1,7 +1,6 @@
 """Upserts, deletes, history, change rows and the versioned snapshot store."""
 
 import datetime as dt
-import itertools
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

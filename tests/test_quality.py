@@ -3,7 +3,6 @@
 import dataclasses
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakesmith.operators.quality import RuleViolation, check_fail_rules, expect, quarantine, rule_metrics
 from lakesmith.plans.silver import SilverJob
