@@ -44,6 +44,7 @@ def merge_latest(
     keys: Sequence[str],
     orders: Sequence[Column],
     broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
+    incoming_rows: int | None = None,
 ) -> DataFrame:
     """``top1(current UNION incoming)`` per key; keys compare NULL-safe.
 
@@ -51,13 +52,15 @@ def merge_latest(
     checked against ``broadcast_key_limit``), those keys are broadcast: the
     stored rows of untouched keys are carried over by a broadcast anti join
     without any shuffle, and only touched keys are ranked.  Beyond the limit
-    both sides are ranked together in one shuffle.
+    both sides are ranked together in one shuffle.  ``incoming_rows``, when
+    known, bounds the key count and saves counting.
     """
     if current is None:
         return top_one(incoming, keys, orders)
     incoming = incoming.select(*current.columns)
     batch_keys = incoming.select(*keys).distinct()
-    if batch_keys.count() <= broadcast_key_limit:
+    small_batch = incoming_rows is not None and incoming_rows <= broadcast_key_limit
+    if small_batch or batch_keys.count() <= broadcast_key_limit:
         small = F.broadcast(batch_keys)
         on = _null_safe_on(current, small, keys)
         touched = current.join(small, on, "left_semi")

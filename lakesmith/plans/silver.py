@@ -187,7 +187,7 @@ class SilverJob:
             previous = self.curated.latest(before=batch_id)
             before = self.curated.read(previous) if previous is not None else None
             self.curated.merge(kept, batch_id, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()),
-                               current=before)
+                               current=before, incoming_rows=int(obs.get.get("__kept") or 0))
             written += bytes_under(self.spark, self.curated.path(batch_id))
         if self.curate and self.record_changes:
             old = before if before is not None else self.spark.createDataFrame([], self.staged_schema)

@@ -206,6 +206,7 @@ class SnapshotTable:
         orders: Sequence[Column],
         broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
         current: DataFrame | None = None,
+        incoming_rows: int | None = None,
     ) -> None:
         """Publish ``version`` = best row per key over the previous version and ``incoming``.
 
@@ -216,7 +217,8 @@ class SnapshotTable:
         partitioned) the whole table is ranked and rewritten in one shuffle.
 
         ``current`` may pass in the previous version already opened by the
-        caller, so its files are listed once per batch.
+        caller, so its files are listed once per batch.  ``incoming_rows``, when
+        known, bounds the number of incoming keys and saves counting them.
         """
         incoming = incoming.select(*self.schema.fieldNames())
         previous = self.latest(before=version)
@@ -226,8 +228,9 @@ class SnapshotTable:
         if current is None:
             current = self.read(previous)
         batch_keys = incoming.select(*keys).distinct()
-        if not self.partition_by or batch_keys.count() > broadcast_key_limit:
-            self.write(merge_latest(current, incoming, keys, orders, broadcast_key_limit), version)
+        small_batch = incoming_rows is not None and incoming_rows <= broadcast_key_limit
+        if not self.partition_by or not (small_batch or batch_keys.count() <= broadcast_key_limit):
+            self.write(merge_latest(current, incoming, keys, orders, broadcast_key_limit, incoming_rows), version)
             return
         small = F.broadcast(batch_keys)
         on = reduce(lambda a, b: a & b, [current[k].eqNullSafe(small[k]) for k in keys])
