@@ -1,15 +1,19 @@
 """Run the cleanup job for every table of a configuration.
 
 Each configured table brings its own keys, sequence, partitions, column steps
-and rules; the result is a per-table summary of what the run wrote.
+and rules.  The results here span all tables: a per-table summary of what the
+run wrote, the rule metrics of all tables, and one quarantine of all tables.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakesmith.plans import customers, orders
 from lakesmith.plans.common import raw
 from lakesmith.plans.silver import run_configured
 from lakesmith.session import new_run_dir, run_clock
@@ -50,3 +54,36 @@ def run_configuration(spark: SparkSession, base_dir: str, job_spec: JobSpec | No
 
 def configured_tables_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     return summarize(spark, run_configuration(spark, base_dir))
+
+
+def expect_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passed and failed counts of every rule of every configured table, in one table."""
+    frames = [job.metrics().select(F.lit(name).alias("table_name"), "rule", "action", "passed", "failed")
+              for name, job in run_configuration(spark, base_dir).items()]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def expect_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows a drop rule rejected, across all configured tables.
+
+    One row per rejected input row: the table, the row's key and the whole
+    transformed row as JSON text, and the names of every rule it broke.
+    """
+    frames = []
+    for name, job in run_configuration(spark, base_dir).items():
+        q = job.quarantine()
+        values = [c for c in q.columns if c != "failed_rules"]
+        frames.append(q.select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*job.spec.primary_keys)).alias("record_key"),
+            F.to_json(F.struct(*values)).alias("record"),
+            "failed_rules",
+        ))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# Reference SQL (DuckDB dialect).
+EXPECT_METRICS_SQL = (
+    f"SELECT 'customers' AS table_name, * FROM ({customers.CUSTOMERS_RULE_METRICS_SQL}) c "
+    f"UNION ALL SELECT 'orders', * FROM ({orders.ORDERS_RULE_METRICS_SQL}) o"
+)

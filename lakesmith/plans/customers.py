@@ -190,6 +190,7 @@ SELECT cust_id, email, age, country, updated_at, loaded_at, h AS _dedup_row_hash
   FROM (SELECT *, {_RAW_HASH} AS h FROM {_C}) t) r WHERE n = 1"""
 
 
+RAW_CUSTOMERS_SQL = f"SELECT * FROM {_C}"
 TRANSFORM_RENAME_SQL = f"SELECT cust_id AS customer_id, email, age, country, updated_at, loaded_at FROM {_C}"
 TRANSFORM_CAST_SQL = f"SELECT cust_id, email, {R.integer('age')} AS age, country, updated_at, loaded_at FROM {_C}"
 TRANSFORM_LOWER_SQL = f"SELECT cust_id, lower(email) AS email, age, country, updated_at, loaded_at FROM {_C}"

@@ -3,6 +3,8 @@
 import pytest
 
 from compare import compare, duck
+from lakesmith.plans import catalog as CT
+from lakesmith.plans import configured as CF
 from lakesmith.plans import customers as C
 from lakesmith.plans import events as E
 from lakesmith.plans import lineitem as L
@@ -13,6 +15,8 @@ from lakesmith.plans import profiling as PR
 
 CASES = {
     "latest_valid_event_per_kind": (E.latest_valid_event_per_kind, E.LATEST_VALID_EVENT_PER_KIND_SQL),
+    "create_table": (CT.create_raw_customer_table, C.RAW_CUSTOMERS_SQL),
+    "expect_metrics": (CF.expect_metrics, CF.EXPECT_METRICS_SQL),
     "transform_rename": (C.transform_rename, C.TRANSFORM_RENAME_SQL),
     "transform_cast": (C.transform_cast, C.TRANSFORM_CAST_SQL),
     "transform_lower": (C.transform_lower, C.TRANSFORM_LOWER_SQL),
@@ -114,3 +118,20 @@ def test_configured_tables_summary(spark, sf001, con):
     assert rows["customers"].curated_rows == con.sql(f"SELECT count(*) FROM ({C.CUSTOMERS_TO_SILVER_SQL})").fetchall()[0][0]
     assert rows["orders"].curated_rows == con.sql(f"SELECT count(*) FROM ({O.ORDERS_TO_SILVER_SQL})").fetchall()[0][0]
     assert rows["orders"].raw_rows == rows["orders"].staged_rows + rows["orders"].quarantined_rows
+
+
+def test_expect_quarantine_spans_tables(spark, sf001, con):
+    got = {(r.table_name, r.n) for r in CF.expect_quarantine(spark, sf001).groupBy("table_name").count()
+           .withColumnRenamed("count", "n").collect()}
+    want = {("customers", con.sql(f"SELECT count(*) FROM ({C.CUSTOMERS_QUARANTINE_SQL})").fetchall()[0][0]),
+            ("orders", con.sql(f"SELECT count(*) FROM ({O.ORDERS_QUARANTINE_SQL})").fetchall()[0][0])}
+    assert got == want
+
+
+def test_created_table_is_commented_and_typed(spark, sf001):
+    df = CT.create_raw_customer_table(spark, sf001)
+    name = [t for t in spark.catalog.listTables("bronze") if t.name.startswith("customers_")][-1].name
+    columns = {c.name: c for c in spark.catalog.listColumns(f"bronze.{name}")}
+    assert columns["updated_at"].dataType == "timestamp"
+    assert columns["cust_id"].description
+    assert df.count() == spark.read.parquet(f"{sf001}/bronze_customers.parquet").count()
