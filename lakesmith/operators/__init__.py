@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: transforms, quality rules, deduplication, change capture, profiles."""

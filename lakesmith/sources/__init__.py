@@ -1,0 +1 @@
+"""Reading raw tables, catalog DDL, appends and partitioned writes on Parquet."""
