@@ -119,7 +119,7 @@ def fit_forest(vectors: DataFrame, seed: int = 7) -> Forest:
     count = vectors.count()
     share = min(1.0, SAMPLE_ROWS / max(1, count))
     chosen = vectors.filter(F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < int(share * (1 << 30))).select("vector").toPandas()["vector"]
-    scale, random = count / max(1, len(chosen)), np.random.default_rng(seed)
+    scale, random = max(1.0, count / max(1, len(chosen))), np.random.default_rng(seed)
     points = np.array([np.frombuffer(x) for x in sorted(map(bytes, chosen))])
     forest = Forest([Tree() for _ in range(TREES)])
     for tree in forest.trees:

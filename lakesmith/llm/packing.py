@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +35,40 @@ class WordEncoder(dict):
 
     Serves tokenizers that drop white space and never join across it: the text is cut at
     spaces and the ids of short parts are remembered, which gives the ids of the whole text.
+    It must also read capitals as small letters and part letters from punctuation, so that
+    ``Word,`` and ``word`` share an entry.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 500_000):
+    def __init__(self, tokenizer_json: str, limit: int = 800_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), limit
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def learn(self, parts: set[str]) -> None:
+        """Encode the new plain words among ``parts`` together, which is much faster than one by one.
+
+        A plain word's last token, and no other, carries the end-of-word mark.
+        """
+        words = {part.rstrip(".,;:!?").lower() for part in parts if part not in self}
+        words = [x for x in words if x not in self and len(x) <= 64 and x.isalpha() and "\u03c2" not in x]
+        if len(self) + len(words) > self.limit:
+            self.clear()
+        for start in range(0, len(words), 2000):
+            some = words[start : start + 2000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                raw, at = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.update(zip(some, (raw[a:b] for a, b in zip(at, at[1:]))))
 
     def __missing__(self, part: str) -> bytes:
+        word = part.rstrip(".,;:!?")
+        # a capital sigma has two small forms, so it is left to the tokenizer
+        if word.isalpha() and "\u03a3" not in word and (plain := word.lower()) != part and plain.isalpha():
+            return self[plain] + (self[part[len(word) :]] if len(word) < len(part) else b"")
         ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         if len(part) <= 64:
             if len(self) >= self.limit:
@@ -49,8 +76,18 @@ class WordEncoder(dict):
             self[part] = ids
         return ids
 
-    def ids(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" "))) if text else b""
+    def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; NULL and empty ones have none."""
+        for some in batched(texts, 256):
+            parts = [text.replace("\n", " ").split(" ") if text else [] for text in some]
+            self.learn(set().union(*parts))
+            yield from (b"".join(map(self.__getitem__, x)) for x in parts)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps what it remembers from task to task."""
+    return WordEncoder(tokenizer_json)
 
 
 def read_tokenizer(folder: str | None = None) -> str:
@@ -65,11 +102,11 @@ def token_pieces(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = shared_encoder(shared.value)
         for batch in batches:
             rows, columns = [], ([], [], [], [])
-            for row, text in enumerate(batch.column("text")):
-                ids = encoder.ids(text.as_py()) + end
+            for row, ids in enumerate(encoder.ids(text.as_py() for text in batch.column("text"))):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, LENGTH)):
                     own = ids[4 * start : 4 * (start + LENGTH)]
                     rows.append(row)
