@@ -31,12 +31,13 @@ def hash_text(columns: Sequence[str | Column]) -> Column:
 
 
 def value_order(columns: Sequence[str]) -> list[Column]:
-    """The columns' own values ascending, NULL last: the final tie-break.
+    """The lengths of the columns' texts, NULL after all: the final tie-break.
 
-    Rows whose hashes collide (a NULL and the text ``'NULL'``) still get a
-    fixed order, so the winner never depends on input order.
+    Rows whose hashes are equal have the same joined text; the lengths tell how it is made
+    up, and so a NULL from the text ``'NULL'``. That fixes the winner for columns of any
+    type, maps too, whatever the input order.
     """
-    return [F.col(c).asc_nulls_last() for c in columns]
+    return [F.concat_ws(",", *[F.coalesce(F.length(F.col(c).cast("string")).cast("string"), F.lit("n")) for c in columns]).asc()]
 
 
 def hash_order(columns: Sequence[str]) -> list[Column]:

@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Grammars for the accepted text forms.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -66,7 +66,7 @@ def parse_decimal(c: Column | str, target: str = "double", strict: bool = False)
 
 def iso_timestamp_sql(column: str) -> str:
     """:func:`parse_iso_timestamp` as a SQL expression, for derived-column steps."""
-    return f"CASE WHEN {column} RLIKE '{ISO_TIMESTAMP_TEXT}' THEN try_cast({column} AS TIMESTAMP) END"
+    return f"CASE WHEN {column} RLIKE r'{ISO_TIMESTAMP_TEXT}' THEN try_cast({column} AS TIMESTAMP) END"
 
 
 def parse_iso_timestamp(c: Column | str, strict: bool = False) -> Column:

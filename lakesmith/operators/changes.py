@@ -29,44 +29,14 @@ PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 DELETE = "delete"
 
-# Incoming key sets up to this many keys are broadcast so the stored table is
-# split into touched and untouched keys without shuffling it.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def merge_latest(
-    current: DataFrame | None,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    orders: Sequence[Column],
-    broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
-    incoming_rows: int | None = None,
-) -> DataFrame:
-    """``top1(current UNION incoming)`` per key; keys compare NULL-safe.
-
-    When the incoming batch touches a bounded number of keys (counted, then
-    checked against ``broadcast_key_limit``), those keys are broadcast: the
-    stored rows of untouched keys are carried over by a broadcast anti join
-    without any shuffle, and only touched keys are ranked.  Beyond the limit
-    both sides are ranked together in one shuffle.  ``incoming_rows``, when
-    known, bounds the key count and saves counting.
-    """
-    if current is None:
-        return top_one(incoming, keys, orders)
-    incoming = incoming.select(*current.columns)
-    batch_keys = incoming.select(*keys).distinct()
-    small_batch = incoming_rows is not None and incoming_rows <= broadcast_key_limit
-    if small_batch or batch_keys.count() <= broadcast_key_limit:
-        small = F.broadcast(batch_keys)
-        on = _null_safe_on(current, small, keys)
-        touched = current.join(small, on, "left_semi")
-        untouched = current.join(small, on, "left_anti")
-        return untouched.unionByName(top_one(touched.unionByName(incoming), keys, orders))
-    return top_one(current.unionByName(incoming), keys, orders)
+def merge_latest(current: DataFrame | None, incoming: DataFrame, keys: Sequence[str], orders: Sequence[Column]) -> DataFrame:
+    """``top1(current UNION incoming)`` per key; keys compare NULL-safe."""
+    rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
+    return top_one(rows, keys, orders)
 
 
 def apply_deletes(

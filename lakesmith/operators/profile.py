@@ -54,8 +54,8 @@ def sorted_with_position(df: DataFrame, sort_cols: Sequence[Column], tie_cols: S
     ``monotonically_increasing_id`` then numbers rows in order within each
     partition; the partition's offset is the number of rows in earlier
     partitions, from a tiny per-partition count table.  Ties take the position
-    of their first row through a window whose clustering the range
-    partitioning already satisfies, so it adds no shuffle.
+    of their first row through a window, after which the rows are brought into
+    order again by their position.
 
     The sorted data is checkpointed (to the shared checkpoint folder) so the
     counts and the numbering see the same partitioning.
@@ -78,7 +78,7 @@ def sorted_with_position(df: DataFrame, sort_cols: Sequence[Column], tie_cols: S
     out = ranged.join(F.broadcast(offsets), "__part").withColumn(
         "position", (F.col("__offset") + first_in_tie + F.lit(1)).cast("bigint")
     )
-    return out.drop("__id", "__part", "__local", "__offset")
+    return out.orderBy("position", "__id").drop("__id", "__part", "__local", "__offset")
 
 
 def max_over_earlier(

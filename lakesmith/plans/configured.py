@@ -46,20 +46,20 @@ def summarize(spark: SparkSession, jobs) -> DataFrame:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def run_configuration(spark: SparkSession, base_dir: str, job_spec: JobSpec | None = None):
+def run_configuration(spark: SparkSession, base_dir: str, job_spec: JobSpec | None = None, curate: bool = True):
     job_spec = job_spec or load_job()
     sources = {t.source_table: raw(spark, base_dir, t.source_table) for t in job_spec.tables}
-    return run_configured(spark, job_spec, sources, new_run_dir(spark, "configured"), run_clock())
+    return run_configured(spark, job_spec, sources, new_run_dir(spark, "configured"), run_clock(), curate)
 
 
-def configured_tables_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+def configured_tables_to_silver(spark: SparkSession, base_dir: str, curate: bool = True) -> DataFrame:
     return summarize(spark, run_configuration(spark, base_dir))
 
 
 def expect_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passed and failed counts of every rule of every configured table, in one table."""
     frames = [job.metrics().select(F.lit(name).alias("table_name"), "rule", "action", "passed", "failed")
-              for name, job in run_configuration(spark, base_dir).items()]
+              for name, job in run_configuration(spark, base_dir, curate=False).items()]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -70,13 +70,13 @@ def expect_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     transformed row as JSON text, and the names of every rule it broke.
     """
     frames = []
-    for name, job in run_configuration(spark, base_dir).items():
+    for name, job in run_configuration(spark, base_dir, curate=False).items():
         q = job.quarantine()
         values = [c for c in q.columns if c != "failed_rules"]
         frames.append(q.select(
             F.lit(name).alias("table_name"),
-            F.to_json(F.struct(*job.spec.primary_keys)).alias("record_key"),
-            F.to_json(F.struct(*values)).alias("record"),
+            F.to_json(F.struct(*job.spec.primary_keys), {"ignoreNullFields": "false"}).alias("record_key"),
+            F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("record"),
             "failed_rules",
         ))
     return reduce(lambda a, b: a.unionByName(b), frames)

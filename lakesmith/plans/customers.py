@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import hash_order, row_hash
 from lakesmith.operators import transforms as T
 from lakesmith.operators.changes import detect_changes, history_ranges
-from lakesmith.operators.dedup import DedupConfig, NullPosition, SequenceCol, deduplicate
+from lakesmith.operators.dedup import best_rows
 from lakesmith.operators.profile import sorted_with_position
 from lakesmith.plans.common import EARLIER_STATE_CUTOFF, loaded_before, raw, table_spec
 from lakesmith.plans.silver import SilverJob, run_batch, stage
 from lakesmith.session import new_run_dir, run_clock
-from lakesmith.sources.tables import create_schema, create_table
+from lakesmith.sources.tables import create_schema, publish_table
 
 SOURCE = "bronze_customers"
 CUSTOMER_HASH_COLUMNS = ("customer_id", "email", "age", "country", "updated_at")
@@ -62,23 +62,23 @@ def transform_chain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Deduplication of raw versions ----------------------------------------------------
 
-def _dedup_raw(spark: SparkSession, base_dir: str, seq: SequenceCol) -> DataFrame:
-    return deduplicate(_customers(spark, base_dir), DedupConfig(("cust_id",), (seq,)))
+def _dedup_raw(spark: SparkSession, base_dir: str, order: Column) -> DataFrame:
+    return best_rows(_customers(spark, base_dir), ["cust_id"], [order])
 
 
 def dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest raw version per cust_id; an undated version loses."""
-    return _dedup_raw(spark, base_dir, SequenceCol("updated_at", descending=True))
+    return _dedup_raw(spark, base_dir, F.col("updated_at").desc_nulls_last())
 
 
 def dedup_earliest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Oldest dated raw version per cust_id; an undated version still loses."""
-    return _dedup_raw(spark, base_dir, SequenceCol("updated_at", descending=False))
+    return _dedup_raw(spark, base_dir, F.col("updated_at").asc_nulls_last())
 
 
 def dedup_null_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest version per cust_id where an undated version counts as the newest."""
-    return _dedup_raw(spark, base_dir, SequenceCol("updated_at", True, NullPosition.FIRST))
+    return _dedup_raw(spark, base_dir, F.col("updated_at").desc_nulls_first())
 
 
 def sorted_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,9 +90,9 @@ def sorted_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Cleanup job ----------------------------------------------------------------------
 
-def run_customer_job(spark: SparkSession, base_dir: str) -> SilverJob:
+def run_customer_job(spark: SparkSession, base_dir: str, curate: bool = True) -> SilverJob:
     """Run the whole customer cleanup job once over the raw table."""
-    return run_batch(spark, table_spec("customers"), _customers(spark, base_dir), new_run_dir(spark, "customers"))
+    return run_batch(spark, table_spec("customers"), _customers(spark, base_dir), new_run_dir(spark, "customers"), curate=curate)
 
 
 def customers_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,39 +100,23 @@ def customers_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customers_staged(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_customer_job(spark, base_dir).staging()
+    return run_customer_job(spark, base_dir, curate=False).staging()
 
 
 def customers_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_customer_job(spark, base_dir).quarantine()
+    return run_customer_job(spark, base_dir, curate=False).quarantine()
 
 
 def customers_rule_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_customer_job(spark, base_dir).metrics()
+    return run_customer_job(spark, base_dir, curate=False).metrics()
 
 
 def partitioned_target(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The curated customers registered as a catalog table partitioned by country.
-
-    The table is declared with its schema, comment and properties over the
-    curated snapshot's folder, its partitions are registered, and the rows are
-    read back through the catalog.
-    """
+    """The curated customers published as a catalog table partitioned by country, read back by name."""
     job = run_customer_job(spark, base_dir)
-    spec = job.spec
-    version = job.curated.latest()
     create_schema(spark, "silver", "Curated tables")
     name = f"silver.customers_{uuid.uuid4().hex[:8]}"
-    create_table(
-        spark,
-        name,
-        job.staged_schema,
-        job.curated.path(version),
-        partition_by=spec.partition_by,
-        comment=spec.comment,
-        properties=spec.properties,
-    )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    publish_table(job.current(), name, f"{job.root}/published", job.spec.partition_by, job.spec.comment, job.spec.properties)
     return spark.table(name).select(*job.staged_schema.fieldNames())
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmith.operators.dedup import SequenceCol, dedup_composite
+from lakesmith.operators.dedup import best_rows
 from lakesmith.operators.quality import expect
 from lakesmith.operators.transforms import derived
 from lakesmith.plans.common import raw
@@ -36,8 +36,8 @@ def latest_valid_events(events: DataFrame) -> DataFrame:
     """One row per (user_id, event_kind): latest ts, then highest event_id and value."""
     kinds = events.withColumn("event_kind", F.upper("event_type"))
     kept = expect(kinds, VALID_EVENT_RULES)
-    ordering = [SequenceCol("ts"), SequenceCol("event_id"), SequenceCol("value")]
-    best = dedup_composite(kept, ["user_id", "event_kind"], ordering, add_hash=False)
+    ordering = [F.col(c).desc_nulls_last() for c in ("ts", "event_id", "value")]
+    best = best_rows(kept, ["user_id", "event_kind"], ordering, hashed=False)
     best = derived(best, "event_date", "CAST(ts AS DATE)")
     return best.select("user_id", "event_kind", "event_id", "ts", "value", "event_date")
 

@@ -7,17 +7,16 @@ composite key with versions ordered by ship date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
-from lakesmith.operators.dedup import DedupConfig, SequenceCol, deduplicate
+from lakesmith.operators.dedup import best_rows
 from lakesmith.plans.common import raw
 
-LINEITEM_DEDUP = DedupConfig(("l_orderkey", "l_linenumber"), (SequenceCol("l_shipdate"),))
-
 
 def lineitem_composite_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest shipped version per order line, ties broken by the row hash."""
-    return deduplicate(raw(spark, base_dir, "lineitem"), LINEITEM_DEDUP)
+    return best_rows(raw(spark, base_dir, "lineitem"), ["l_orderkey", "l_linenumber"], [F.col("l_shipdate").desc_nulls_last()])
 
 
 # Reference SQL (DuckDB dialect).  Doubles here stay within [0.001, 1e7), where

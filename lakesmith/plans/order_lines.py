@@ -6,12 +6,12 @@ each part; versions are ordered by time and then by the writer's counter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import row_hash, value_order
-from lakesmith.operators.dedup import DedupConfig, NullPosition, SequenceCol, deduplicate
+from lakesmith.operators.dedup import best_rows
 from lakesmith.plans.common import FIRST_RUN_CUTOFF, loaded_before, raw
 from lakesmith.plans.silver import run_batch
 from lakesmith.session import new_run_dir
@@ -21,16 +21,11 @@ from lakesmith.streaming.upsert import KeyedUpsert
 SOURCE = "order_line_versions"
 LINE_KEY = ("order_id", "line_item_id")
 LINE_HASH_COLUMNS = ("order_id", "line_item_id", "updated_at", "version_number", "payload")
-NEWEST_FIRST = (SequenceCol("updated_at"), SequenceCol("version_number"))
-
-# An explicit configuration mixing directions and NULL placements.
-CONFIGURED_DEDUP = DedupConfig(
-    primary_keys=LINE_KEY,
-    sequence_cols=(
-        SequenceCol("version_number", descending=True, null_pos=NullPosition.FIRST),
-        SequenceCol("updated_at", descending=False, null_pos=NullPosition.LAST),
-    ),
-)
+
+
+def newest_first() -> list[Column]:
+    return [F.col("updated_at").desc_nulls_last(), F.col("version_number").desc_nulls_last()]
+
 
 LINE_RULES = (
     Rule("has_key", "order_id IS NOT NULL AND line_item_id IS NOT NULL", Action.parse("DROP")),
@@ -45,16 +40,18 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_composite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current version per line: latest time, then highest version, then hash."""
-    return deduplicate(_lines(spark, base_dir), DedupConfig(LINE_KEY, NEWEST_FIRST))
+    return best_rows(_lines(spark, base_dir), LINE_KEY, newest_first())
 
 
 def dedup_configured(spark: SparkSession, base_dir: str) -> DataFrame:
-    return deduplicate(_lines(spark, base_dir), CONFIGURED_DEDUP)
+    """Highest version per line, a missing one above all, then the earliest time, then the hash."""
+    order = [F.col("version_number").desc_nulls_first(), F.col("updated_at").asc_nulls_last()]
+    return best_rows(_lines(spark, base_dir), LINE_KEY, order)
 
 
 def dedup_without_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """As dedup_composite but without a hash column; ties at the top resolve either way."""
-    return deduplicate(_lines(spark, base_dir), DedupConfig(LINE_KEY, NEWEST_FIRST, add_row_hash=False))
+    return best_rows(_lines(spark, base_dir), LINE_KEY, newest_first(), hashed=False)
 
 
 def expect_rule_set(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +62,7 @@ def expect_rule_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines = _lines(spark, base_dir)
     spec = TableSpec("order_lines", SOURCE, LINE_KEY, "updated_at", rules=LINE_RULES, arrival_column="loaded_at")
-    job = run_batch(spark, spec, lines, new_run_dir(spark, "order-lines-rules"))
+    job = run_batch(spark, spec, lines, new_run_dir(spark, "order-lines-rules"), curate=False)
     return job.staging().select(*lines.columns)
 
 

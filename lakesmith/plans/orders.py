@@ -18,7 +18,7 @@ from lakesmith.functions.hashing import hash_order
 from lakesmith.functions.parse import iso_timestamp_sql, parse_iso_timestamp
 from lakesmith.operators import transforms as T
 from lakesmith.operators.changes import history_ranges
-from lakesmith.operators.dedup import add_row_hash
+from lakesmith.operators.dedup import with_row_hash
 from lakesmith.operators.profile import max_over_earlier
 from lakesmith.plans.common import EARLIER_STATE_CUTOFF, loaded_before, raw, table_spec
 from lakesmith.plans.silver import SilverJob, curated_order, run_batch, stage
@@ -74,18 +74,18 @@ def transform_audit_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_hash_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw order row with the hash of all its columns."""
-    return add_row_hash(_orders(spark, base_dir))
+    return with_row_hash(_orders(spark, base_dir))
 
 
 # Cleanup job and rule variants ---------------------------------------------------------
 
-def _run(spark: SparkSession, base_dir: str, spec=None, job: str = "orders") -> SilverJob:
+def _run(spark: SparkSession, base_dir: str, spec=None, job: str = "orders", curate: bool = False) -> SilverJob:
     spec = spec or table_spec("orders")
-    return run_batch(spark, spec, _orders(spark, base_dir), new_run_dir(spark, job))
+    return run_batch(spark, spec, _orders(spark, base_dir), new_run_dir(spark, job), curate=curate)
 
 
 def orders_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).current()
+    return _run(spark, base_dir, curate=True).current()
 
 
 def orders_staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,7 +206,9 @@ def cdc_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
         spec.partition_by,
     )
     for batch_id, m in enumerate(months):
-        upsert.apply(stage(source.filter(month == F.lit(m)), spec, clock), batch_id)
+        # a range of load times, which the scan can skip files by
+        loaded = (F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(m) + F.expr("INTERVAL 1 MONTH"))
+        upsert.apply(stage(source.filter(loaded), spec, clock), batch_id)
     return upsert.current()
 
 

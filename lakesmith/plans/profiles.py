@@ -12,15 +12,8 @@ from pyspark.sql import functions as F
 from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import hash_order
 from lakesmith.operators.changes import apply_deletes, history_ranges
-from lakesmith.operators.dedup import (
-    CHANGE_TYPE,
-    DedupConfig,
-    DeleteStrategy,
-    SequenceCol,
-    deduplicate,
-    flag_change_deletes,
-    union_by_name as union_relations,
-)
+from lakesmith.operators.dedup import CHANGE_TYPE, IS_DELETE, best_rows, feed_delete
+from lakesmith.operators.dedup import union_by_name as union_relations
 from lakesmith.plans.common import raw
 
 UPDATES = "profile_updates"
@@ -37,36 +30,33 @@ def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw(spark, base_dir, FEED)
 
 
-def _latest(strategy: DeleteStrategy = DeleteStrategy.NONE, **kw) -> DedupConfig:
-    return DedupConfig(("customer_id",), (SequenceCol("updated_at"),), strategy, **kw)
+def _newest(df: DataFrame, passing: Column | None = None) -> DataFrame:
+    return best_rows(df, ["customer_id"], [F.col("updated_at").desc_nulls_last()], passing)
 
 
 def dedup_hash_tiebreak(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest update per customer; equal times go to the smallest row hash."""
-    return deduplicate(_updates(spark, base_dir), _latest())
+    return _newest(_updates(spark, base_dir))
 
 
 def dedup_soft_delete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best live update per customer plus every delete row, unranked."""
-    cfg = _latest(DeleteStrategy.SOFT_DELETE, soft_delete_col="is_deleted", soft_delete_value=True)
-    return deduplicate(_updates(spark, base_dir), cfg)
+    return _newest(_updates(spark, base_dir), F.col("is_deleted"))
 
 
 def dedup_soft_delete_lose_null_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """As dedup_soft_delete, but rows with a NULL flag are dropped (legacy option)."""
-    cfg = _latest(DeleteStrategy.SOFT_DELETE, soft_delete_col="is_deleted", soft_delete_value=True,
-                  lose_null_flags=True)
-    return deduplicate(_updates(spark, base_dir), cfg)
+    return _newest(_updates(spark, base_dir).filter("is_deleted is not null"), F.col("is_deleted"))
 
 
 def dedup_hard_delete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best upsert per customer plus every change-feed delete row, unranked."""
-    return deduplicate(_feed(spark, base_dir), _latest(DeleteStrategy.HARD_DELETE))
+    return _newest(_feed(spark, base_dir), feed_delete())
 
 
 def split_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every change-feed row with ``is_delete`` marking the delete branch."""
-    return flag_change_deletes(_feed(spark, base_dir))
+    return _feed(spark, base_dir).withColumn(IS_DELETE, feed_delete())
 
 
 def union_by_name(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ from lakesmith.operators.quality import (
     observed_metrics,
 )
 from lakesmith.operators.transforms import INGESTED_AT, SOURCE_LAYER, apply_steps
-from lakesmith.session import bytes_under, run_clock
+from lakesmith.session import bytes_under, run_clock, write_text
 from lakesmith.spec import JobSpec, TableSpec
-from lakesmith.streaming.store import BATCH_COLUMN, SnapshotTable, read_batches, write_batch
+from lakesmith.streaming.store import BATCH_COLUMN, SnapshotTable, next_batch_id, read_batches, write_batch
 
 OUTCOME = "_outcome"
 KEPT = "kept"
@@ -182,16 +182,12 @@ class SilverJob:
             .select(*self.staged_schema.fieldNames())
         )
         written = bytes_under(self.spark, raw_path) + bytes_under(self.spark, checked_path)
-        before = None
         if self.curate:
             previous = self.curated.latest(before=batch_id)
-            before = self.curated.read(previous) if previous is not None else None
-            self.curated.merge(kept, batch_id, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()),
-                               current=before, incoming_rows=int(obs.get.get("__kept") or 0))
+            self.curated.merge(kept, batch_id, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()))
             written += bytes_under(self.spark, self.curated.path(batch_id))
         if self.curate and self.record_changes:
-            old = before if before is not None else self.spark.createDataFrame([], self.staged_schema)
-            changes = change_rows(old, self.curated.read(batch_id), spec.primary_keys, self.compare_columns)
+            changes = change_rows(*self.curated.changed(previous, batch_id), spec.primary_keys, self.compare_columns)
             changes_path = write_batch(changes, self.changes_dir, batch_id)
             written += bytes_under(self.spark, changes_path)
 
@@ -246,10 +242,16 @@ def run_batch(
     raw: DataFrame,
     root: str,
     clock: _dt.datetime | None = None,
+    curate: bool = True,
 ) -> SilverJob:
-    """Run the whole job over ``raw`` as one batch and return its outputs."""
-    job = SilverJob(spark, spec, f"{root.rstrip('/')}/{spec.table_name}", raw.schema, clock)
-    job.process_batch(raw, 0)
+    """Run the job over ``raw`` as the next batch under ``root`` and return its outputs.
+
+    ``curate=False`` stops after staging, quarantine and metrics.
+    """
+    job = SilverJob(spark, spec, f"{root.rstrip('/')}/{spec.table_name}", raw.schema, clock, curate=curate)
+    number = next_batch_id(spark, job.root)
+    write_text(spark, f"{job.root}/_batches/{number}", "")
+    job.process_batch(raw, number)
     return job
 
 
@@ -259,10 +261,11 @@ def run_configured(
     sources: Mapping[str, DataFrame],
     root: str,
     clock: _dt.datetime | None = None,
+    curate: bool = True,
 ) -> dict[str, SilverJob]:
     """Run every configured table; ``sources`` maps source table names to raw rows."""
     clock = clock or run_clock()
     missing = [t.source_table for t in job_spec.tables if t.source_table not in sources]
     if missing:
         raise ValueError(f"no raw rows given for {missing}")
-    return {t.table_name: run_batch(spark, t, sources[t.source_table], root, clock) for t in job_spec.tables}
+    return {t.table_name: run_batch(spark, t, sources[t.source_table], root, clock, curate) for t in job_spec.tables}

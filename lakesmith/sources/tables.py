@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -101,3 +102,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer_df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+
+
+def publish_table(df: DataFrame, name: str, location: str, partition_by: Sequence[str], comment: str | None = None, properties: dict[str, str] | None = None) -> None:
+    """Write all rows of ``df`` as the catalog table ``name``, one partition for each distinct value.
+
+    A partition column would read an empty text back as NULL, so the table keeps the columns
+    themselves and is partitioned by a copy of them (``<column>_partition``) in which texts
+    start with ``=``.
+    """
+    copies = {f"{c}_partition": F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("null")) for c in partition_by}
+    rows = df.withColumns(copies)
+    create_table(df.sparkSession, name, rows.schema, location, partition_by=list(copies), comment=comment, properties=properties)
+    rows.hint("rebalance", *copies).write.insertInto(name, overwrite=True)

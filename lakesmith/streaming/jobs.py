@@ -15,6 +15,7 @@ the stored state of their key instead of being dropped.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -24,7 +25,8 @@ from pyspark.sql import types as T
 
 from lakesmith.operators.changes import history_ranges
 from lakesmith.plans.silver import SilverJob
-from lakesmith.streaming.store import SnapshotTable
+from lakesmith.session import path_exists, read_text, write_text
+from lakesmith.streaming.store import SnapshotTable, next_batch_id
 from lakesmith.streaming.upsert import KeyedUpsert
 
 
@@ -66,9 +68,29 @@ def read_copy(spark: SparkSession, target: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(target)
 
 
-def _foreach(source: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+def _foreach(source: DataFrame, checkpoint: str, target: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Run ``handle`` on each micro-batch, numbered after all that ``target`` has seen.
+
+    A new checkpoint counts its batches from 0 again. The target therefore remembers from
+    where each checkpoint's batches count, by the query id in the checkpoint's metadata, so
+    a new stream adds to what earlier ones left, and a replayed batch keeps its number.
+    """
+    spark = source.sparkSession
+    first: list[int] = []
+
+    def numbered(batch: DataFrame, batch_id: int) -> None:
+        if not first:
+            query = json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+            own = f"{target}/_streams/{query}.json"
+            if not path_exists(spark, own):
+                write_text(spark, own, json.dumps({"first": next_batch_id(spark, target)}))
+            first.append(json.loads(read_text(spark, own))["first"])
+        number = first[0] + batch_id
+        write_text(spark, f"{target}/_batches/{number}", "")
+        handle(batch, number)
+
     query = (
-        source.writeStream.foreachBatch(handle)
+        source.writeStream.foreachBatch(numbered)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -78,7 +100,7 @@ def _foreach(source: DataFrame, checkpoint: str, handle: Callable[[DataFrame, in
 
 def silver_stream(source: DataFrame, job: SilverJob, checkpoint: str) -> None:
     """Run the cleanup job on each micro-batch: raw copy, staging, rules, upsert."""
-    _foreach(source, checkpoint, lambda batch, batch_id: job.process_batch(batch, batch_id))
+    _foreach(source, checkpoint, job.root, lambda batch, batch_id: job.process_batch(batch, batch_id))
 
 
 def upsert_stream(
@@ -100,7 +122,7 @@ def upsert_stream(
         finally:
             rows.unpersist()
 
-    _foreach(source, checkpoint, handle)
+    _foreach(source, checkpoint, upsert.table.root, handle)
 
 
 class HistoryTable:
@@ -108,10 +130,8 @@ class HistoryTable:
 
     A version is one row per (key, sequence); each batch's versions are ranked
     with the stored versions of the same keys (``tie_orders`` pick one row per
-    key and sequence), ranges are rebuilt for those keys only, and the
-    untouched keys' rows are carried over by a broadcast anti join when the
-    batch's key set is small.  A late version therefore splits the range it
-    falls in.
+    key and sequence), and ranges are rebuilt in the key buckets that the batch touches. A
+    late version therefore splits the range it falls in.
     """
 
     def __init__(
@@ -122,13 +142,11 @@ class HistoryTable:
         keys: Sequence[str],
         sequence_by: str,
         tie_orders: Callable[[], Sequence[Column]],
-        broadcast_key_limit: int = 2_000_000,
     ):
         self.keys = tuple(keys)
         self.sequence_by = sequence_by
         self.tie_orders = tie_orders
         self.version_schema = version_schema
-        self.broadcast_key_limit = broadcast_key_limit
         value_fields = [f for f in version_schema.fields if f.name != sequence_by]
         schema = T.StructType(
             value_fields
@@ -138,25 +156,14 @@ class HistoryTable:
                 T.StructField("is_current", T.BooleanType()),
             ]
         )
-        self.table = SnapshotTable(spark, root, schema)
+        self.table = SnapshotTable(spark, root, schema, keys=self.keys)
 
     def _versions(self, history: DataFrame) -> DataFrame:
         return history.withColumnRenamed("valid_from", self.sequence_by).select(*self.version_schema.fieldNames())
 
     def apply(self, batch_versions: DataFrame, batch_id: int) -> None:
         incoming = batch_versions.select(*self.version_schema.fieldNames())
-        previous = self.table.latest(before=batch_id)
-        if previous is None:
-            self.table.write(self._ranges(incoming), batch_id)
-            return
-        stored = self.table.read(previous)
-        keys = incoming.select(*self.keys).distinct()
-        if keys.count() <= self.broadcast_key_limit:
-            keys = F.broadcast(keys)
-        touched = stored.join(keys, list(self.keys), "left_semi")
-        untouched = stored.join(keys, list(self.keys), "left_anti")
-        rebuilt = self._ranges(self._versions(touched).unionByName(incoming))
-        self.table.write(untouched.unionByName(rebuilt.select(*untouched.columns)), batch_id)
+        self.table.update(incoming, batch_id, self.keys, self._ranges, self._versions)
 
     def _ranges(self, versions: DataFrame) -> DataFrame:
         out = history_ranges(versions, self.keys, self.sequence_by, self.tie_orders())
@@ -181,4 +188,4 @@ def history_stream(
         finally:
             rows.unpersist()
 
-    _foreach(source, checkpoint, handle)
+    _foreach(source, checkpoint, history.table.root, handle)

@@ -17,16 +17,15 @@ Hadoop-compatible store.
 
 from __future__ import annotations
 
-import contextlib
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.operators.changes import BROADCAST_KEY_LIMIT, merge_latest
 from lakesmith.operators.dedup import top_one
 from lakesmith.session import list_children, path_exists, read_text, write_text
 from lakesmith.sources.tables import write_partitioned
@@ -40,6 +39,11 @@ def batch_path(dataset: str, batch_id: int) -> str:
     return f"{dataset}/{BATCH_COLUMN}={int(batch_id)}"
 
 
+def next_batch_id(spark: SparkSession, root: str) -> int:
+    """The first number above those of all batches begun under ``root``."""
+    return max((int(x) for x in list_children(spark, f"{root}/_batches") if x.isdigit()), default=-1) + 1
+
+
 def write_batch(
     df: DataFrame, dataset: str, batch_id: int, partition_by: Sequence[str] = (), cluster: bool = True
 ) -> str:
@@ -74,48 +78,28 @@ def read_batches(
     return df.select(*cols, BATCH_COLUMN) if with_batch_id else df.select(*cols)
 
 
-_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-
-
-@contextlib.contextmanager
-def _listing_on_driver_when_local(spark: SparkSession):
-    """List folders on the driver while opening a table, if the master is local.
-
-    Spark lists more than a few dozen folders with a distributed job, which
-    pays off only when executors run elsewhere.  The session's own setting is
-    restored afterwards; on a cluster nothing changes.
-    """
-    if not spark.sparkContext.master.startswith("local"):
-        yield
-        return
-    previous = spark.conf.get(_LISTING_THRESHOLD, None)
-    spark.conf.set(_LISTING_THRESHOLD, "1000000")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_LISTING_THRESHOLD)
-        else:
-            spark.conf.set(_LISTING_THRESHOLD, previous)
+PART = "lake_partition"
+#: Folders of a table that is not partitioned by columns: keys are dealt over them by hash.
+KEY_BUCKETS = 64
 
 
 class SnapshotTable:
-    """A keyed table kept as versions, with partition-level copy-on-write.
-
-    Version ``n`` writes only the partition folders it changes, under
-    ``v=<n>/``, and then publishes ``_versions/<n>.json``, a manifest that maps
-    every live partition folder to the version folder holding its files.  The
-    manifest is written last (atomically), so it is the commit marker: readers
-    only see published versions, and an unpublished half-written version is
-    simply rewritten when its batch is replayed.  Unchanged partitions are
-    shared between versions instead of being copied.
+    """A keyed table kept as versions that share their unchanged partitions.
+
+    Rows lie in folders named by their partition values (``partition_by``) or, without
+    those, by a hash of their key (``keys``). The columns themselves stay in the files, so
+    an empty text, a NULL and any date come back as they were. A version writes only the
+    folders it changes, under a new path for each attempt, and then publishes
+    ``_versions/<n>.json``, which maps every live folder to the path that holds its files.
+    Readers see published versions only, also while a batch is replayed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = (), keys: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.keys = tuple(keys)
 
     # Versions and manifests ------------------------------------------------------
     @property
@@ -127,58 +111,34 @@ class SnapshotTable:
         names = list_children(self.spark, self.manifest_dir)
         return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{int(version)}"
-
     def latest(self, before: int | None = None) -> int | None:
         candidates = [v for v in self.versions() if before is None or v < before]
         return candidates[-1] if candidates else None
 
-    def manifest(self, version: int) -> dict[str, int]:
-        text = read_text(self.spark, f"{self.manifest_dir}/{int(version)}.json")
-        return {k: int(v) for k, v in json.loads(text)["partitions"].items()}
+    def _manifest(self, version: int) -> dict:
+        return json.loads(read_text(self.spark, f"{self.manifest_dir}/{int(version)}.json"))
 
-    def _publish(self, version: int, partitions: dict[str, int]) -> None:
-        body = json.dumps({"version": int(version), "partitions": partitions}, sort_keys=True)
-        write_text(self.spark, f"{self.manifest_dir}/{int(version)}.json", body)
+    def manifest(self, version: int) -> dict[str, str]:
+        """Live folders of a version and the path below the root that each lies in."""
+        return self._manifest(version)["partitions"]
 
-    def _written_partitions(self, version: int) -> list[str]:
-        """Partition folders (relative paths) present under ``v=<version>``."""
+    def path(self, version: int) -> str:
+        """Where the folders written by ``version`` itself lie."""
+        return f"{self.root}/{self._manifest(version)['path']}"
+
+    def label(self) -> Column:
+        """The folder of a row: a readable part of its values and a digest of them."""
         if not self.partition_by:
-            return [""]
-        level = [""]
-        for _ in self.partition_by:
-            level = [
-                f"{p}/{c}" if p else c
-                for p in level
-                for c in list_children(self.spark, f"{self.path(version)}/{p}".rstrip("/"))
-                if "=" in c
-            ]
-        return level
-
-    def partition_dir(self, values: Sequence) -> str:
-        """The folder Spark writes for one tuple of partition values."""
-        util = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        parts = []
-        for col, value in zip(self.partition_by, values):
-            text = None if value is None else str(value)
-            parts.append(f"{col}={util.DEFAULT_PARTITION_NAME()}" if not text else util.getPartitionPathString(col, text))
-        return "/".join(parts)
+            return F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS)).cast("string") if self.keys else F.lit("all")
+        values = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in self.partition_by]))
+        shown = F.concat_ws("_", *[F.regexp_replace(F.substring(F.col(c).cast("string"), 1, 40), "[^A-Za-z0-9-]", "_") for c in self.partition_by])
+        return F.concat(shown, F.lit("."), F.substring(F.md5(values), 1, 12))
 
     # Reading -----------------------------------------------------------------------
-    def _read_dirs(self, entries: dict[str, int]) -> DataFrame:
+    def _read_folders(self, entries: dict[str, str]) -> DataFrame:
         if not entries:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/{VERSION_PREFIX}{v}/{p}".rstrip("/") for p, v in sorted(entries.items())]
-        with _listing_on_driver_when_local(self.spark):
-            if not self.partition_by:
-                df = self.spark.read.schema(self.schema).parquet(*paths)
-            else:
-                # Partition values come from the folder names, typed by the schema;
-                # the version folder shows up as one more partition column, "v".
-                with_version = T.StructType(list(self.schema.fields) + [T.StructField("v", T.IntegerType())])
-                df = self.spark.read.schema(with_version).option("basePath", self.root).parquet(*paths)
-        return df.select(*self.schema.fieldNames())
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{path}/{folder}" for folder, path in sorted(entries.items())])
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """A published version (default: the newest) with the declared column order."""
@@ -186,84 +146,55 @@ class SnapshotTable:
             version = self.latest()
         if version is None:
             return None
-        return self._read_dirs(self.manifest(version))
+        return self._read_folders(self.manifest(version))
 
     def read_or_empty(self, version: int | None = None) -> DataFrame:
         df = self.read(version)
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
+    def changed(self, before: int | None, after: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of two versions in the folders that differ between them."""
+        old, new = self.manifest(before) if before is not None else {}, self.manifest(after)
+        differ = {x for x in old.keys() | new.keys() if old.get(x) != new.get(x)}
+        pick = lambda entries: self._read_folders({x: y for x, y in entries.items() if x in differ})
+        return pick(old), pick(new)
+
     # Writing -----------------------------------------------------------------------
+    def _write(self, df: DataFrame, version: int, kept: dict[str, str]) -> None:
+        path = f"{VERSION_PREFIX}{int(version)}-{uuid.uuid4().hex[:12]}"
+        write_partitioned(df.select(*self.schema.fieldNames(), self.label().alias(PART)), f"{self.root}/{path}", [PART], mode="overwrite")
+        written = {x: path for x in list_children(self.spark, f"{self.root}/{path}") if x.startswith(f"{PART}=")}
+        body = json.dumps({"version": int(version), "path": path, "partitions": kept | written}, sort_keys=True)
+        write_text(self.spark, f"{self.manifest_dir}/{int(version)}.json", body)
+
     def write(self, df: DataFrame, version: int) -> None:
-        """Write a complete version (every partition); a replay overwrites it."""
-        write_partitioned(df.select(*self.schema.fieldNames()), self.path(version), self.partition_by, mode="overwrite")
-        self._publish(version, {p: int(version) for p in self._written_partitions(version)})
-
-    def merge(
-        self,
-        incoming: DataFrame,
-        version: int,
-        keys: Sequence[str],
-        orders: Sequence[Column],
-        broadcast_key_limit: int = BROADCAST_KEY_LIMIT,
-        current: DataFrame | None = None,
-        incoming_rows: int | None = None,
-    ) -> None:
-        """Publish ``version`` = best row per key over the previous version and ``incoming``.
-
-        Only partitions that receive an incoming row or hold a stored row of an
-        incoming key are rewritten; a key that moves partition leaves its old
-        partition because that partition is rewritten without it.  When the
-        incoming key set is beyond ``broadcast_key_limit`` (or the table is not
-        partitioned) the whole table is ranked and rewritten in one shuffle.
-
-        ``current`` may pass in the previous version already opened by the
-        caller, so its files are listed once per batch.  ``incoming_rows``, when
-        known, bounds the number of incoming keys and saves counting them.
+        """Publish a complete version."""
+        self._write(df, version, {})
+
+    def update(self, incoming: DataFrame, version: int, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], shape: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+        """Publish ``version`` = the one before with ``incoming`` combined into the folders it touches.
+
+        Touched are the folders of the incoming rows and those that hold a stored row of an
+        incoming key; a join of keys finds them, and only their names reach the driver, as the
+        manifest's do. ``combine`` gets all their rows, stored (brought into the form of
+        ``incoming`` by ``shape``) and incoming, and returns their new content.
         """
-        incoming = incoming.select(*self.schema.fieldNames())
         previous = self.latest(before=version)
         if previous is None:
-            self.write(top_one(incoming, keys, orders), version)
+            self.write(combine(incoming), version)
             return
-        if current is None:
-            current = self.read(previous)
-        batch_keys = incoming.select(*keys).distinct()
-        small_batch = incoming_rows is not None and incoming_rows <= broadcast_key_limit
-        if not self.partition_by or not (small_batch or batch_keys.count() <= broadcast_key_limit):
-            self.write(merge_latest(current, incoming, keys, orders, broadcast_key_limit, incoming_rows), version)
-            return
-        small = F.broadcast(batch_keys)
-        on = reduce(lambda a, b: a & b, [current[k].eqNullSafe(small[k]) for k in keys])
-        stored = current.join(small, on, "left_semi")
-        part_cols = list(self.partition_by)
-        touched_values = [tuple(r) for r in
-                          stored.select(*part_cols).union(incoming.select(*part_cols)).distinct().collect()]
-        touched = {self.partition_dir(v) for v in touched_values}
-        # Rows of the touched partitions, found by partition pruning on the
-        # already-listed previous version; incoming keys are removed.
-        carry = current.filter(_partition_in(part_cols, touched_values))
-        carry = carry.join(small, reduce(lambda a, b: a & b, [carry[k].eqNullSafe(small[k]) for k in keys]),
-                           "left_anti")
-        winners = top_one(stored.unionByName(incoming), keys, orders)
-        write_partitioned(carry.unionByName(winners), self.path(version), self.partition_by, mode="overwrite")
         base = self.manifest(previous)
-        entries = {p: v for p, v in base.items() if p not in touched}
-        entries.update({p: int(version) for p in self._written_partitions(version)})
-        self._publish(version, entries)
-
-
-def _partition_in(columns: Sequence[str], values: Sequence[tuple]) -> Column:
-    """Rows whose partition values are one of ``values`` (NULL matches NULL)."""
-    if len(columns) == 1:
-        present = [v[0] for v in values if v[0] is not None]
-        cond = F.col(columns[0]).isin(present) if present else F.lit(False)
-        if any(v[0] is None for v in values):
-            cond = cond | F.col(columns[0]).isNull()
-        return cond
-    return reduce(
-        lambda a, b: a | b,
-        [reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(columns, tup)])
-         for tup in values],
-        F.lit(False),
-    )
-
+        on = lambda a, b: reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+        stored, fresh = self._read_folders(base).select(*keys, self.label().alias(PART)), incoming.select(*keys).distinct()
+        labels = stored.join(fresh, on(stored, fresh), "left_semi").select(PART)
+        if self.partition_by:
+            labels = labels.union(incoming.select(self.label().alias(PART)))
+        elif self.keys:
+            labels = fresh.select(self.label().alias(PART))  # stored rows of a key lie in its own bucket
+        touched = {f"{PART}={x[PART]}" for x in labels.distinct().collect()}
+        rows = shape(self._read_folders({x: y for x, y in base.items() if x in touched}))
+        self._write(combine(rows.unionByName(incoming.select(*rows.columns))), version, {x: y for x, y in base.items() if x not in touched})
+
+    def merge(self, incoming: DataFrame, version: int, keys: Sequence[str], orders: Sequence[Column]) -> None:
+        """Publish ``version`` = the best row of each key over the version before and ``incoming``."""
+        self.update(incoming.select(*self.schema.fieldNames()), version, keys, lambda rows: top_one(rows, keys, orders))

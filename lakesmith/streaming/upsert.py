@@ -28,7 +28,7 @@ class KeyedUpsert:
         orders: Sequence[Column] | Callable[[], Sequence[Column]],
         partition_by: Sequence[str] = (),
     ):
-        self.table = SnapshotTable(spark, root, schema, partition_by)
+        self.table = SnapshotTable(spark, root, schema, partition_by, keys)
         self.keys = tuple(keys)
         self._orders = orders
 

@@ -106,3 +106,23 @@ def test_any_split_order_and_replay_give_the_batch_answer(spark, scratch):
         # Replaying the last batch changes nothing.
         t.merge(spark.createDataFrame(parts[order[-1]], SCHEMA), 2, ["k"], orders())
         assert sorted(tuple(r) for r in t.read().collect()) == expected
+
+
+def test_empty_and_null_partitions_and_untouched_folders(spark, scratch):
+    t = _table(spark, scratch)
+    t.merge(spark.createDataFrame([("a", 1, ""), ("b", 1, None), ("c", 1, "C")], SCHEMA), 0, ["k"], orders())
+    reader = t.read()
+    t.merge(spark.createDataFrame([("z", 1, "")], SCHEMA), 1, ["k"], orders())
+    t.merge(spark.createDataFrame([("z", 1, "")], SCHEMA), 1, ["k"], orders())
+    assert {tuple(r) for r in t.read().collect()} == {("a", 1, ""), ("b", 1, None), ("c", 1, "C"), ("z", 1, "")}
+    assert reader.count() == 3
+    before, after = t.manifest(0), t.manifest(1)
+    assert sum(before[x] != after[x] for x in before) == 1
+
+
+def test_one_key_rewrites_one_bucket(spark, scratch):
+    t = SnapshotTable(spark, scratch, SCHEMA, keys=["k"])
+    t.merge(spark.createDataFrame([(str(i), 1, "x") for i in range(300)], SCHEMA), 0, ["k"], orders())
+    t.merge(spark.createDataFrame([("7", 2, "y")], SCHEMA), 1, ["k"], orders())
+    before, after = t.manifest(0), t.manifest(1)
+    assert t.read().count() == 300 and sum(before[x] != after[x] for x in before) == 1

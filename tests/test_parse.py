@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lakesmith.functions.parse import parse_decimal, parse_integer, parse_iso_timestamp
+from lakesmith.functions.parse import iso_timestamp_sql, parse_decimal, parse_integer, parse_iso_timestamp
 
 
 def _one(spark, values, fn):
@@ -30,7 +30,8 @@ def test_decimal_forms(spark):
 
 def test_iso_timestamp_forms(spark):
     values = ["2024-01-15 10:30:00", "2024-01-15T10:30:00", "2024-01-15", "2024-01-15 10:30:00.123456",
-              "2023-02-30", "31/12/2024 10:00", "yesterday", "", None, "2024-01-15 10:30", " 2024-01-15"]
+              "2023-02-30", "31/12/2024 10:00", "yesterday", "", None, "2024-01-15 10:30", " 2024-01-15",
+              "2024-01-15\n", "2024-01-15 10:30:00\r\n"]
     got = _one(spark, values, parse_iso_timestamp)
     utc = dt.timezone.utc
 
@@ -39,7 +40,7 @@ def test_iso_timestamp_forms(spark):
 
     assert got[:4] == [at(2024, 1, 15, 10, 30), at(2024, 1, 15, 10, 30), at(2024, 1, 15),
                        at(2024, 1, 15, 10, 30, 0, 123456)]
-    assert got[4:] == [None] * 7
+    assert got[4:] == [None] * 9
 
 
 def test_strict_integer_raises_on_malformed(spark):
@@ -51,3 +52,8 @@ def test_strict_integer_raises_on_malformed(spark):
 def test_strict_keeps_nulls(spark):
     df = spark.createDataFrame([("12",), (None,)], "t string")
     assert [r[0] for r in df.select(parse_integer(F.col("t"), strict=True)).collect()] == [12, None]
+
+
+def test_iso_timestamp_as_sql_reads_the_same(spark):
+    texts = ["2024-01-15 10:30:00", "2024-01-15\n", "2024-01-15\r\n", "2024-1-15", None]
+    assert [x is not None for x in _one(spark, texts, lambda c: F.expr(iso_timestamp_sql("t")))] == [True, False, False, False, False]

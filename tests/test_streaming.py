@@ -1,4 +1,4 @@
-"""Streaming jobs over the seed customer rows: restarts, replays, batch equality."""
+"""Jobs over small made-up rows: restarts, replays, batch equality."""
 
 import datetime as dt
 
@@ -17,27 +17,23 @@ def _t(s):
     return dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc)
 
 
-# Made-up seed customers: duplicates, a NULL key, a NULL email, a bad age and untidy text.
+# Made up for these tests: repeated, untidy and undated versions, missing keys and emails, ages out of range.
 SEED = [
-    ("C001", "alice@example.com", "30", "Canada", "2024-04-01 08:00"),
-    ("C001", "alice_v2@example.com", "31", "canada", "2024-05-01 08:00"),
-    ("C001", "alice_v3@example.com", "32", "CANADA", "2024-06-01 08:00"),
-    ("C002", "  bob@example.com  ", "25", "usa", "2024-03-15 12:00"),
-    ("C003", "carol_old@example.com", "29", "india", "2024-04-15 07:00"),
-    ("C003", "carol@example.com", "29", "India", "2024-05-20 07:00"),
-    ("C004", "diana@example.com", "40", "uk", "2024-02-10 09:00"),
-    ("C005", "evan@example.com", "22", "australia", "2024-01-20 14:00"),
-    ("C006", "fiona@example.com", "35", "CANADA", "2024-03-01 11:00"),
-    ("C007", "george@example.com", "28", "Germany", "2024-04-10 16:00"),
-    ("C008", "hannah@example.com", "31", "France", "2024-05-05 10:00"),
-    ("C009", None, "27", "Mexico", "2024-04-22 15:00"),
-    ("C010", "zara@example.com", "999", "Brazil", "2024-05-10 08:30"),
-    (None, "nokey@example.com", "20", "Spain", "2024-03-01 06:00"),
+    ("K-17", "mira@post.test", "51", "norway", "2023-09-02 06:10"),
+    ("K-17", "mira.s@post.test", "52", "NORWAY", "2023-11-20 06:10"),
+    ("K-20", " otto@post.test ", "19", "chile", "2023-10-05 21:00"),
+    ("K-20", "otto@old.test", "18", "chile", None),
+    ("K-31", "pia@post.test", "-4", "Ghana", "2023-12-24 00:00"),
+    ("K-32", None, "44", "Ghana", "2023-12-25 00:00"),
+    ("K-33", "rui@post.test", "44", None, "2023-12-26 00:00"),
+    ("K-34", "sol@post.test", "38", "", "2023-12-27 00:00"),
+    ("K-35", "tam@post.test", "63", "", "2023-12-28 00:00"),
+    (None, "lost@post.test", "30", "Peru", "2023-08-01 12:00"),
 ]
 
 
 def _seed(spark, reverse=False):
-    rows = [(c, e, a, k, _t(u), _t("2024-07-01 00:00") + dt.timedelta(minutes=i)) for i, (c, e, a, k, u) in
+    rows = [(c, e, a, k, _t(u) if u else None, _t("2024-07-01 00:00") + dt.timedelta(minutes=i)) for i, (c, e, a, k, u) in
             enumerate(SEED)]
     return spark.createDataFrame(rows[::-1] if reverse else rows, SCHEMA)
 
@@ -49,15 +45,32 @@ def _rows(df, cols):
 CURATED = ["customer_id", "email", "age", "country", "updated_at", "loaded_at"]
 
 
-def test_seed_customers_batch(spark, scratch):
+def test_customers_batch(spark, scratch):
     job = run_batch(spark, load_job().table("customers"), _seed(spark), scratch)
-    cur = job.current()
-    assert cur.count() == 9
-    assert cur.select("country").distinct().count() == 8
-    assert job.staging().count() == 12
-    assert {r.rule: r.failed for r in job.metrics().collect()} == {
-        "valid_customer_id": 1, "valid_email": 1, "valid_age": 1}
-    assert {r.customer_id: r.email for r in cur.collect()}["C002"] == "bob@example.com"
+    current = {r.customer_id: (r.email, r.country) for r in job.current().collect()}
+    assert current == {
+        "K-17": ("mira.s@post.test", "NORWAY"), "K-20": ("otto@post.test", "CHILE"), "K-31": ("pia@post.test", "GHANA"),
+        "K-33": ("rui@post.test", "UNKNOWN"), "K-34": ("sol@post.test", ""), "K-35": ("tam@post.test", ""),
+    }
+    assert job.staging().count() == 8
+    assert {r.rule: r.failed for r in job.metrics().collect()} == {"valid_customer_id": 1, "valid_email": 1, "valid_age": 1}
+
+
+def test_second_batch_adds_to_the_first(spark, scratch):
+    spec, seed = load_job().table("customers"), _seed(spark)
+    run_batch(spark, spec, seed.filter("cust_id != 'K-35'"), scratch)
+    job = run_batch(spark, spec, seed.filter("cust_id = 'K-35'"), scratch)  # shares the partition of K-34, an empty text
+    assert {r.customer_id for r in job.current().collect()} == {"K-17", "K-20", "K-31", "K-33", "K-34", "K-35"}
+    assert job.raw_copy().count() == 9
+
+
+def test_new_checkpoint_adds_to_an_old_target(spark, scratch):
+    spec, seed, out = load_job().table("customers"), _seed(spark), f"{scratch}/out"
+    for name, rows in (("first", seed.filter("cust_id < 'K-30'")), ("second", seed.filter("cust_id > 'K-30'"))):
+        rows.write.parquet(f"{scratch}/{name}")
+        job = cleanup_stream(spark, spec, read_folder(spark, f"{scratch}/{name}", seed.schema), out, f"{scratch}/{name}-checkpoint")
+    assert job.current().count() == 6
+    assert job.raw_copy().count() == 9
 
 
 def test_stream_in_reverse_batches_with_replay_equals_batch(spark, scratch):
@@ -73,42 +86,33 @@ def test_stream_in_reverse_batches_with_replay_equals_batch(spark, scratch):
     delete_path(spark, f"{ckpt}/commits/{last}")
     job = cleanup_stream(spark, spec, read_folder(spark, landing, source.schema), out, ckpt)
     assert _rows(job.current(), CURATED) == expected
-    assert job.staging().count() == 12
-    assert job.raw_copy().count() == 14
+    assert job.staging().count() == 8
+    assert job.raw_copy().count() == 10
 
 
 def test_copy_stream_appends_each_row_once(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     seed = _seed(spark)
-    seed.filter(F.col("cust_id") < "C005").write.parquet(landing)
+    seed.filter(F.col("cust_id") < "K-32").write.parquet(landing)
     copy_stream(read_folder(spark, landing, seed.schema), out, ckpt)
     copy_stream(read_folder(spark, landing, seed.schema), out, ckpt)
-    assert read_copy(spark, out, seed.schema).count() == 7
-    seed.filter(~(F.col("cust_id") < "C005") | F.col("cust_id").isNull()).write.mode("append").parquet(landing)
+    assert read_copy(spark, out, seed.schema).count() == 5
+    seed.filter(~(F.col("cust_id") < "K-32") | F.col("cust_id").isNull()).write.mode("append").parquet(landing)
     copy_stream(read_folder(spark, landing, seed.schema), out, ckpt)
-    assert read_copy(spark, out, seed.schema).count() == 14
+    assert read_copy(spark, out, seed.schema).count() == 10
 
 
 ORDER_SCHEMA = ("order_id string, customer_id string, amount string, status string, order_timestamp string, "
                 "loaded_at timestamp")
-# Made-up seed orders: a repeated order, a negative amount, a NULL status and a NULL key.
+# Made up for these tests: an order that moves between dates, bad amounts, a missing status and key, and the year 0.
 SEED_ORDERS = [
-    ("O001", "C001", "150.00", "completed", "2024-01-10 10:30:00"),
-    ("O001", "C001", "175.00", "completed", "2024-01-15 10:30:00"),
-    ("O002", "C002", "89.99", "Pending", "2024-02-14 14:00:00"),
-    ("O003", "C003", "320.50", "SHIPPED", "2024-03-05 09:15:00"),
-    ("O004", "C004", "45.00", "completed", "2024-03-20 16:45:00"),
-    ("O005", "C005", "60.00", "pending", "2024-04-01 12:00:00"),
-    ("O005", "C005", "60.00", "shipped", "2024-04-03 12:00:00"),
-    ("O005", "C005", "60.00", "completed", "2024-04-05 12:00:00"),
-    ("O006", "C006", "210.75", "Completed", "2024-04-18 11:00:00"),
-    ("O007", "C007", "99.00", "pending", "2024-05-01 13:30:00"),
-    ("O008", "C001", "500.00", "completed", "2024-05-12 08:00:00"),
-    ("O009", "C002", "30.00", "CANCELLED", "2024-05-25 17:00:00"),
-    ("O010", "C008", "75.50", "shipped", "2024-06-01 10:00:00"),
-    ("O011", "C004", "-50.00", "refunded", "2024-04-25 09:00:00"),
-    ("O012", "C005", "120.00", None, "2024-05-30 14:00:00"),
-    (None, "C003", "200.00", "completed", "2024-03-10 08:00:00"),
+    ("R-8", "K-17", "12.40", "pending", "2023-10-30 23:59:59"),
+    ("R-8", "K-17", "13.40", "Shipped", "2023-11-02 00:00:01"),
+    ("R-9", "K-20", "7", "on_hold", "2023-11-02"),
+    ("R-10", "K-20", "0", "shipped", "2023-11-03"),
+    ("R-11", "K-31", "99.95", None, "2023-11-04"),
+    ("R-12", "K-31", "5.25", "pending", "0000-01-01"),
+    (None, "K-33", "8.00", "pending", "2023-11-05"),
 ]
 
 
@@ -117,17 +121,15 @@ def _orders(spark, rows=SEED_ORDERS):
     return spark.createDataFrame([(*r, base + dt.timedelta(minutes=i)) for i, r in enumerate(rows)], ORDER_SCHEMA)
 
 
-def test_seed_orders_batch(spark, scratch):
-    job = run_batch(spark, load_job().table("orders"), _orders(spark), scratch)
-    cur = job.current()
-    assert job.staging().count() == 14
-    assert cur.count() == 11
-    assert cur.select("order_date").distinct().count() == 11
-    assert round(sum(r.amount for r in cur.collect()), 2) == 1725.74
-    o1 = cur.filter(F.col("order_id") == "O001").first()
-    assert (o1.amount, str(o1.order_date)) == (175.0, "2024-01-15")
-    assert {r.rule: r.failed for r in job.metrics().collect()} == {
-        "valid_order_id": 1, "positive_amount": 1, "valid_status": 1}
+def test_orders_batches(spark, scratch):
+    spec = load_job().table("orders")
+    run_batch(spark, spec, _orders(spark, SEED_ORDERS[:1] + SEED_ORDERS[5:]), scratch)
+    job = run_batch(spark, spec, _orders(spark, SEED_ORDERS[1:5] + SEED_ORDERS[5:6]), scratch)
+    current = job.current().select("order_id", "amount", F.col("order_date").cast("string")).collect()
+    assert sorted(tuple(r) for r in current) == [
+        ("R-11", 99.95, "2023-11-04"), ("R-12", 5.25, "0000-01-01"), ("R-8", 13.4, "2023-11-02"), ("R-9", 7.0, "2023-11-02"),
+    ]
+    assert {r.rule: r.failed for r in job.metrics().collect()} == {"valid_order_id": 1, "positive_amount": 1, "valid_status": 1}
 
 
 def test_dropped_newest_version_keeps_previous_valid_one(spark, scratch):
