@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -45,8 +44,9 @@ class TermHashes(dict):
 
     def distinct(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct terms as sorted hashes, with the place of their text."""
-        terms = [set(_TERM.findall(x.lower())) if x else () for x in texts]
-        flat = np.fromiter(map(self.__getitem__, chain.from_iterable(terms)), np.uint64)
+        # hashed text by text, so that the terms of a whole batch are never held as strings
+        terms = [np.fromiter(map(self.__getitem__, set(_TERM.findall(x.lower())) if x else ()), np.uint64) for x in texts]
+        flat = np.concatenate([np.zeros(0, np.uint64), *terms])
         text = np.repeat(np.arange(len(terms)), [len(x) for x in terms])
         order = np.lexsort((flat, text))
         return flat[order], text[order]
