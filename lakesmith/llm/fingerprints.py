@@ -58,34 +58,32 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Lexicon:
-    """Which slots lie in the band, as packed bits."""
+    """Which slots lie in the band, as bits of 64-bit numbers."""
 
     bits: np.ndarray
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         at = _slots(hashes)
-        return (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0
+        return (self.bits[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) > 0
 
 
 def fit_lexicon(docs: DataFrame) -> Lexicon:
     """The lexicon of all texts of ``docs``: terms by the number of texts that hold them."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, total, texts = TermHashes(), np.zeros(1 << SLOT_BITS, np.int32), 0
+        hashes, total = TermHashes(), np.zeros(1 << SLOT_BITS, np.int32)
         for batch in batches:
-            terms, text = hashes.distinct(batch["text"])
-            total += np.bincount(_slots(terms), minlength=len(total)).astype(np.int32)
-            texts += len(batch)
+            total += np.bincount(_slots(hashes.distinct(batch["text"])[0]), minlength=len(total)).astype(np.int32)
         used = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": np.append(used, -1), "texts": np.append(total[used], texts)})
+        yield pd.DataFrame({"slot": used, "texts": total[used]})
 
+    most = max(LEAST_TEXTS, MOST_SHARE * docs.count())
     counts = docs.select("text").mapInPandas(counted, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts"))
-    found = counts.select(F.col("slot").cast("int"), F.col("texts")).filter(f"texts >= {LEAST_TEXTS} or slot < 0").toPandas()  # at most 2^22 rows
-    texts = found.loc[found["slot"] < 0, "texts"].sum()
-    inside = found[(found["slot"] >= 0) & (found["texts"] <= max(LEAST_TEXTS, MOST_SHARE * texts))]
-    band = np.zeros(1 << SLOT_BITS, bool)
-    band[inside["slot"]] = True
-    return Lexicon(np.packbits(band))
+    inside = counts.filter(F.col("texts").between(LEAST_TEXTS, most))
+    packed = inside.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()  # at most 2^16 rows
+    bits = np.zeros(1 << SLOT_BITS - 6, np.int64)
+    bits[packed["at"]] = packed["bits"]
+    return Lexicon(bits.view(np.uint64))
 
 
 def text_fingerprints(texts, lexicon: Lexicon, hashes: TermHashes) -> np.ndarray:
