@@ -13,7 +13,6 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -46,9 +45,9 @@ class Slots(dict):
 
 def text_slots(texts, slots: Slots) -> tuple[np.ndarray, np.ndarray]:
     """The slots of all words of ``texts``, and each text's bounds in them."""
-    words = [_WORD.findall(x.lower()) if x else [] for x in texts]
-    bounds = np.concatenate(([0], np.cumsum([len(x) for x in words]))).astype(np.int64)
-    return np.fromiter(map(slots.__getitem__, chain.from_iterable(words)), np.int64, int(bounds[-1])), bounds
+    found = [np.fromiter(map(slots.__getitem__, _WORD.findall(x.lower()) if x else ()), np.int64) for x in texts]
+    bounds = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int64)
+    return np.concatenate([np.zeros(0, np.int64), *found]), bounds
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:

@@ -7,7 +7,6 @@ what ``bytes.split()`` returns for UTF-8 text.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 import xxhash
@@ -31,11 +30,11 @@ class WordCodes(dict):
 
     def of_texts(self, texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all words of ``texts`` one after another, and each text's bounds in them."""
-        words = [text.split() if text else [] for text in texts]
-        bounds = np.zeros(len(words) + 1, np.int64)
-        np.cumsum([len(x) for x in words], out=bounds[1:])
-        codes = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.uint64, int(bounds[-1]))
-        return codes, bounds
+        # text by text, so that the words of a whole batch are never held as objects
+        codes = [np.fromiter(map(self.__getitem__, text.split() if text else ()), np.uint64) for text in texts]
+        bounds = np.zeros(len(codes) + 1, np.int64)
+        np.cumsum([len(x) for x in codes], out=bounds[1:])
+        return np.concatenate([np.zeros(0, np.uint64), *codes]), bounds
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
