@@ -32,6 +32,8 @@ LEAF_SHARE, LEAF_ROWS = 1 / 512, 500
 RECALL, TRIALS = 0.97, 200
 #: Vectors of a leaf compared in one unit of work; a larger leaf is dealt out over several.
 BLOCK = 20_000
+#: Queries compared with a block in one unit of work; more of them are dealt out as well.
+QUERY_BLOCK = 5_000
 NEIGHBOURS = 10
 
 
@@ -194,11 +196,15 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, id_column: str = "ve
         return pd.DataFrame({"vector": np.repeat([x[0] for x in found], [len(x[1]) for x in found]).astype(object), "vec_id": np.concatenate([x[1] for x in found]), "score": np.concatenate([x[2] for x in found])})
 
     leaves = written(filed.mapInPandas(file_rows, "vector binary, ids array<long>, tree long, leaf long"), "leaves")
-    blocks = leaves.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    unit = ["tree", "leaf", "block"]
-    dealt = leaves.join(blocks, ["tree", "leaf"]).select("vector", "ids", "tree", "leaf", F.pmod(F.xxhash64("vector"), "blocks").alias("block"))
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    sent = asked.select("vector").distinct().mapInPandas(find_leaves, "vector binary, tree long, leaf long").join(blocks.select("tree", "leaf", F.explode(every).alias("block")), ["tree", "leaf"])
+    sent = written(asked.select("vector").distinct().mapInPandas(find_leaves, "vector binary, tree long, leaf long"), "searches")
+    counted = lambda table, size, name: table.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / size).alias(name))
+    # leaves that no query reaches have no units
+    units = counted(leaves, BLOCK, "blocks").join(counted(sent, QUERY_BLOCK, "parts"), ["tree", "leaf"])
+    unit = ["tree", "leaf", "block", "part"]
+    own = lambda count: F.pmod(F.xxhash64("vector"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    dealt = leaves.join(units, ["tree", "leaf"]).select("vector", "ids", "tree", "leaf", own("blocks").alias("block"), every("parts").alias("part"))
+    sent = sent.join(units, ["tree", "leaf"]).select("vector", "tree", "leaf", every("blocks").alias("block"), own("parts").alias("part"))
     found = dealt.alias("dealt").groupBy(*unit).cogroup(sent.groupBy(*unit)).applyInPandas(compare, "vector binary, vec_id long, score double").distinct()
     nearest = F.row_number().over(Window.partitionBy("vector").orderBy("score", "vec_id"))
     closest = found.withColumn("_at", nearest).filter(F.col("_at") <= NEIGHBOURS + 1).groupBy("vector").agg(F.sort_array(F.collect_list(F.struct("score", "vec_id"))).alias("found"))
