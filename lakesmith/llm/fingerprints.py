@@ -31,25 +31,24 @@ SLOT_BITS = 22
 DEALS, PARTS = (32, 128, 512, 2048), 32
 #: Texts with fewer terms in the band are hashed over all their terms.
 LEAST_TERMS = 4
+#: Texts whose terms are held at a time.
+SLICE = 500
 
 _TERM = re.compile(r"\w+")
 
 
-class TermHashes(dict):
-    def __missing__(self, term: str) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[term] = xxhash.xxh3_64_intdigest(term)
-        return value
+def distinct_terms(texts) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct terms as sorted hashes, with the place of their text."""
+    terms = [np.fromiter(map(xxhash.xxh3_64_intdigest, set(_TERM.findall(x.lower())) if x else ()), np.uint64) for x in texts]
+    flat = np.concatenate([np.zeros(0, np.uint64), *terms])
+    text = np.repeat(np.arange(len(terms)), [len(x) for x in terms])
+    order = np.lexsort((flat, text))
+    return flat[order], text[order]
 
-    def distinct(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct terms as sorted hashes, with the place of their text."""
-        # hashed text by text, so that the terms of a whole batch are never held as strings
-        terms = [np.fromiter(map(self.__getitem__, set(_TERM.findall(x.lower())) if x else ()), np.uint64) for x in texts]
-        flat = np.concatenate([np.zeros(0, np.uint64), *terms])
-        text = np.repeat(np.arange(len(terms)), [len(x) for x in terms])
-        order = np.lexsort((flat, text))
-        return flat[order], text[order]
+
+def _slices(texts: pd.Series) -> Iterator[pd.Series]:
+    """A batch in small parts, which keeps the arrays over their terms small."""
+    return (texts[i : i + SLICE] for i in range(0, len(texts), SLICE))
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -71,9 +70,10 @@ def fit_lexicon(docs: DataFrame) -> Lexicon:
     """The lexicon of all texts of ``docs``: terms by the number of texts that hold them."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, total = TermHashes(), np.zeros(1 << SLOT_BITS, np.int32)
+        total = np.zeros(1 << SLOT_BITS, np.int32)
         for batch in batches:
-            total += np.bincount(_slots(hashes.distinct(batch["text"])[0]), minlength=len(total)).astype(np.int32)
+            for texts in _slices(batch["text"]):
+                np.add.at(total, _slots(distinct_terms(texts)[0]), 1)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"slot": used, "texts": total[used]})
 
@@ -86,9 +86,9 @@ def fit_lexicon(docs: DataFrame) -> Lexicon:
     return Lexicon(bits.view(np.uint64))
 
 
-def text_fingerprints(texts, lexicon: Lexicon, hashes: TermHashes) -> np.ndarray:
+def text_fingerprints(texts, lexicon: Lexicon) -> np.ndarray:
     """One 16-bit hash for each text, deal and part; 0 where a part holds no term of the text."""
-    terms, text = hashes.distinct(texts)
+    terms, text = distinct_terms(texts)
     telling = lexicon.holds(terms)
     few = np.bincount(text[telling], minlength=len(texts)) < LEAST_TERMS
     kept = telling | few[text]
@@ -110,10 +110,8 @@ def fingerprint(text: Column, lexicon: Lexicon) -> Column:
     """
 
     @F.pandas_udf(T.StringType())
-    def printed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = TermHashes()
-        for texts in batches:
-            yield pd.Series([row.astype(">u2").tobytes().hex() for row in text_fingerprints(texts, lexicon, hashes)], dtype=object)
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series([row.astype(">u2").tobytes().hex() for some in _slices(texts) for row in text_fingerprints(some, lexicon)], dtype=object)
 
     return printed(text)
 
