@@ -43,6 +43,11 @@ def read_folder(
     return reader.parquet(path)
 
 
+def read_stream_table(spark: SparkSession, name: str) -> DataFrame:
+    """Rows arriving in the catalog table ``name`` as a stream."""
+    return spark.readStream.table(name)
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -63,6 +68,12 @@ def copy_stream(source: DataFrame, target: str, checkpoint: str) -> None:
     _finish(query)
 
 
+def copy_stream_to_table(source: DataFrame, table: str, checkpoint: str) -> None:
+    """Append every new source row to the catalog table ``table`` exactly once."""
+    writer = source.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    _finish(writer.trigger(availableNow=True).toTable(table))
+
+
 def read_copy(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The rows a :func:`copy_stream` has committed (its sink log decides which files count)."""
     return spark.read.schema(schema).parquet(target)

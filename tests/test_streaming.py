@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from lakesmith.plans.silver import run_batch
 from lakesmith.plans.streams import cleanup_stream
 from lakesmith.session import delete_path, list_children
+from lakesmith.sources.tables import append_rows, create_table
 from lakesmith.spec import load_job
-from lakesmith.streaming.jobs import copy_stream, read_copy, read_folder
+from lakesmith.streaming.jobs import copy_stream, copy_stream_to_table, read_copy, read_folder, read_stream_table
 
 SCHEMA = "cust_id string, email string, age string, country string, updated_at timestamp, loaded_at timestamp"
 
@@ -102,6 +103,17 @@ def test_copy_stream_appends_each_row_once(spark, scratch):
     assert read_copy(spark, out, seed.schema).count() == 10
 
 
+def test_named_tables_are_streamed_once(spark, scratch):
+    seed = _seed(spark)
+    name = f"landed_{scratch[-8:]}"
+    create_table(spark, name, seed.schema, f"{scratch}/source")
+    create_table(spark, f"{name}_copy", seed.schema, f"{scratch}/copy")
+    for part in (seed.limit(4), seed.subtract(seed.limit(4)), seed.limit(0)):
+        append_rows(part, name)
+        copy_stream_to_table(read_stream_table(spark, name), f"{name}_copy", f"{scratch}/checkpoint")
+    assert _rows(spark.table(f"{name}_copy").na.fill(""), ["cust_id", "email"]) == _rows(seed.na.fill(""), ["cust_id", "email"])
+
+
 ORDER_SCHEMA = ("order_id string, customer_id string, amount string, status string, order_timestamp string, "
                 "loaded_at timestamp")
 # Made up for these tests: an order that moves between dates, bad amounts, a missing status and key, and the year 0.
