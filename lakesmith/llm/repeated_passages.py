@@ -128,12 +128,14 @@ def _repeated_runs(shared, power: int) -> Callable:
             first = np.flatnonzero(new)
             edges = np.append(first, len(text))
             windows = hashes.view(np.int64)
+            place = np.arange(len(text), dtype=np.uint64) - np.repeat(first, np.diff(edges)).astype(np.uint64)
+            whole = np.add.reduceat(mixed(hashes + place * _SECOND), first).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array(text[first])), pa.array(start[first]), pa.array(np.diff(edges)), pa.array(windows[first]), pa.array(windows[edges[1:] - 1]),
+                    batch.column("doc_id").take(pa.array(text[first])), pa.array(start[first]), pa.array(np.diff(edges)), pa.array(windows[first]), pa.array(whole),
                     pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(windows)),
                 ],
-                ["doc_id", "start", "n", "head", "tail", "windows"],
+                ["doc_id", "start", "n", "head", "whole", "windows"],
             )
 
     return runs
@@ -144,15 +146,16 @@ def repeats(docs: DataFrame) -> DataFrame:
 
     Runs of windows that are equal word for word are first brought together: all documents
     but the smallest lose the whole run. Only that smallest one is then compared window by
-    window with other runs. A run is known by its length and its first and last window,
-    which together cover it.
+    window with other runs. A run is known by its length, its first window and a hash over all
+    its windows in order: a phrase that keeps returning makes runs of any length, which may
+    differ only in the middle.
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter("doc_id is not null")
     letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     power = int(np.clip(np.ceil(np.log2(max(1, 4 * letters / 100))), LEAST_CELLS, MOST_CELLS))
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, power))  # at most 256 MB
-    runs = written(docs.mapInArrow(_repeated_runs(shared, power), "doc_id long, start long, n long, head long, tail long, windows array<long>"), "runs")
-    key = ["n", "head", "tail"]
+    runs = written(docs.mapInArrow(_repeated_runs(shared, power), "doc_id long, start long, n long, head long, whole long, windows array<long>"), "runs")
+    key = ["n", "head", "whole"]
     owned = written(runs.groupBy(*key).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most"), F.first("windows").alias("windows")), "owned-runs")
     windows = owned.select(*key, "owner", F.posexplode("windows").alias("at", "window"))
     several = windows.groupBy("window").agg(F.min("owner").alias("least"), F.max("owner").alias("last")).filter("least < last").select("window", "least")

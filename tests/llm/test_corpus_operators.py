@@ -72,7 +72,7 @@ def test_null_and_repeated_ids_keep_their_rows(spark):
     assert sorted((row.doc_id or 0, row.component_id or 0, row.kept) for row in near_duplicate_components(odd).collect()) == [(0, 0, True), (2, 2, True), (2, 2, True), (3, 2, False)]
 
 
-def test_repeated_passages_match_brute_force(docs, rows, empty):
+def without_repeats(rows):
     seen, expected = {}, {}
     for doc_id, text, *_ in sorted(rows):
         words = (text or "").encode().split()
@@ -81,12 +81,31 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
             if seen.setdefault(tuple(words[i : i + 50]), doc_id) != doc_id:
                 gone[i : i + 50] = [True] * 50
         expected[doc_id] = (len(words), sum(gone), b" ".join(x for x, y in zip(words, gone) if not y).decode())
+    return expected
+
+
+def test_repeated_passages_match_brute_force(docs, rows, empty):
     found = {row.doc_id: (row.n_words, row.n_removed, row.kept) for row in repeated_passages.remove_repeats(docs).collect()}
-    assert found == expected
+    assert found == without_repeats(rows)
     assert any(x[1] for x in found.values())
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_lists_that_differ_only_in_the_middle_keep_it(spark):
+    pick = random.Random(4)
+    word = lambda: "".join(pick.choices("abcdefgh", k=6))
+    # the phrase with the least hash is the anchor of every window, so each list is one run
+    phrases = [" ".join(word() for _ in range(16)) for _ in range(5000)]
+    phrase = min(phrases, key=lambda x: repeated_passages.window_hashes(repeated_passages.WordCodes().of_texts([x.encode()])[0], 16)[0])
+    item = lambda: f"{phrase} {word()} {word()} {word()}"
+    start, end, others = [item() for _ in range(4)], [item() for _ in range(4)], [[item() for _ in range(4)] for _ in range(3)]
+    # the last two lists are equal, so one of them goes as a whole
+    lists = [(i, " ".join(start + middle + end)) for i, middle in enumerate([*others, others[2]])]
+    found = {row.doc_id: (row.n_words, row.n_removed, row.kept) for row in repeated_passages.remove_repeats(spark.createDataFrame(lists, "doc_id long, text string")).collect()}
+    assert found == without_repeats(lists)
+    assert 0 < found[1][1] < found[1][0] == found[3][1]
+
+
 def test_secret_spans_and_redaction():
     # made-up credentials
     text = 'api_key = "Zx81kQwe77" token: ab\nk = "Qr7!tYp9sLm2"\ndb_pwd = k\nAKIA' + "Q" * 16 + " " + "0a" * 12
