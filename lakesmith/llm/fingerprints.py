@@ -27,8 +27,10 @@ from lakesmith.llm.words import mixed
 LEAST_TEXTS, MOST_SHARE = 2, 0.05
 #: Terms are counted by hash in this many slots; the lexicon is one bit for each.
 SLOT_BITS = 22
-#: The lexicon is dealt into so many parts, once for each number; PARTS of them are hashed.
-DEALS, PARTS = (32, 128, 512, 2048), 32
+#: Of each deal of the lexicon, so many parts are hashed.
+PARTS = 32
+#: The numbers of parts, up to one for each term that a string of 2 GB can hold.
+DEALS = tuple(PARTS << 2 * i for i in range(12))
 #: Texts with fewer terms in the band are hashed over all their terms.
 LEAST_TERMS = 4
 #: Texts whose terms are held at a time.
@@ -94,11 +96,13 @@ def text_fingerprints(texts, lexicon: Lexicon) -> np.ndarray:
     kept = telling | few[text]
     terms, text = terms[kept], text[kept]
     prints = np.zeros((len(texts), len(DEALS), PARTS), np.uint64)
+    place, terms = mixed(terms + np.uint64(1)), mixed(terms)
     for deal, parts in enumerate(DEALS):
-        part = (mixed(terms + np.uint64(deal + 1)) % np.uint64(parts)).astype(np.int64)
-        inside = part < PARTS
-        # adding the scrambled hashes of sorted distinct terms is a hash of the list
-        np.add.at(prints, (text[inside], deal, part[inside]), mixed(terms[inside]))
+        # each deal splits the parts of the one before, so only the terms inside those are left to look at
+        inside = place % np.uint64(parts) < PARTS
+        place, terms, text = place[inside], terms[inside], text[inside]
+        # adding the scrambled hashes of distinct terms is a hash of their set
+        np.add.at(prints, (text, deal, (place % np.uint64(PARTS)).astype(np.int64)), terms)
     short = prints >> np.uint64(48)
     return np.where(prints > 0, np.maximum(short, 1), 0).astype(np.uint16)
 

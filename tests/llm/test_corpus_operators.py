@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesmith.llm import packing, personal_data, repeated_passages, secret_scan, source_mixing, token_counts, toxicity
-from lakesmith.llm.fingerprints import fingerprint, fit_lexicon, likeness
+from lakesmith.llm.fingerprints import Lexicon, fingerprint, fit_lexicon, likeness
 from lakesmith.llm.near_duplicates import near_duplicate_components
 from lakesmith.llm.nearest_vectors import nearest_neighbours
 
@@ -227,6 +227,16 @@ def test_fingerprints_tell_edited_from_other_texts(docs, rows, empty):
     assert empty.select(fingerprint(F.col("text"), fit_lexicon(empty))).count() == 0
 
 
+def test_half_edited_long_texts_stay_alike(spark):
+    everything = Lexicon(np.full(1 << 16, -1, np.int64).view(np.uint64))
+    for n in (300, 5_000, 50_000):
+        texts = [[f"t{i}x{j}" for j in range(n)] for i in range(9)]
+        rows = [(" ".join(a), " ".join(a[: n // 2] + b[n // 2 :]), " ".join(b)) for a, b in zip(texts, texts[1:])]
+        prints = spark.createDataFrame(rows, "a string, edited string, b string").select(*(fingerprint(F.col(c), everything).alias(c) for c in ("a", "edited", "b")))
+        edited, other = prints.select(F.avg(likeness("a", "edited")), F.avg(likeness("a", "b"))).first()
+        assert edited > 0.15 and other < 0.05
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random_values = np.random.default_rng(1)
     centres = random_values.standard_normal((20, 8)) * 5
