@@ -82,21 +82,25 @@ def _named(entity: Column, stream: Column, attempt: Column) -> Column:
 
 
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity at its ``attempt``-th try."""
+    """The replacement of an entity at its ``attempt``-th try.
+
+    There are only so many values of a short entity's shape, so after failed attempts emails
+    and phone numbers grow and the parts of IP addresses take any length.
+    """
     stream = _stream(key, kind, entity, attempt)
     domain = F.lower(F.substring_index(entity, "@", -1))
     host = F.concat(_shaped(F.regexp_replace(domain, r"\.[a-z]+$", ""), _stream(key, F.lit("domain"), domain)), F.lit(".example"))
 
     def octet(x: Column, i: Column) -> Column:
         number = _number(stream, i * 7 + 1)
-        return F.when(F.length(x) == 3, 100 + number % 156).when(F.length(x) == 2, 10 + number % 90).otherwise(number % 10).cast("string")
+        return F.when(attempt > 0, number % 256).when(F.length(x) == 3, 100 + number % 156).when(F.length(x) == 2, 10 + number % 90).otherwise(number % 10).cast("string")
 
     country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=\D))?", 0)
     return (
-        F.when(kind == "email", F.concat(_shaped(F.substring_index(entity, "@", 1), stream), F.lit("@"), host))
+        F.when(kind == "email", F.concat(_shaped(F.concat(F.substring_index(entity, "@", 1), F.repeat(F.lit("a"), attempt)), stream), F.lit("@"), host))
         .when(kind == "ip", F.array_join(F.transform(F.split(entity, r"\."), octet), "."))
         .when(kind == "card", _checked(_shaped(entity, stream)))
-        .when(kind == "phone", F.concat(country, _shaped(F.substring(entity, F.length(country) + 1, F.length(entity)), stream)))
+        .when(kind == "phone", F.concat(country, _shaped(F.concat(F.substring(entity, F.length(country) + 1, F.length(entity)), F.repeat(F.lit("0"), attempt - 2)), stream)))
         .otherwise(_named(entity, stream, attempt))
     )
 

@@ -214,6 +214,14 @@ def test_surrogates_keep_kind_distinctness_and_coreference(spark, empty):
     assert personal_data.replace_personal_data(empty, "key").count() == 0
 
 
+def test_short_entities_never_run_out_of_surrogates(spark):
+    # made-up addresses and numbers: all of one shape
+    entities = [f"{x}@example.com" for x in "abcdefghijklmnopqrstuvwxyz"]
+    entities += [".".join(f"{i:04}") for i in range(10_000)] + [f"+12 {i // 100:02} {i % 100:02}" for i in range(10_000)]
+    found = {x.entity: x.surrogate for x in personal_data.surrogates(spark.createDataFrame([(x,) for x in entities], "entity string"), "key").collect()}
+    assert found.keys() == set(entities) and len(set(found.values())) == len(entities) and found.keys().isdisjoint(found.values())
+
+
 def test_fingerprints_tell_edited_from_other_texts(docs, rows, empty):
     lexicon = fit_lexicon(docs)
     printed = docs.withColumn("print", fingerprint(F.col("text"), lexicon))
