@@ -41,7 +41,9 @@ PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your[-_ ]|dummy|re
 REPORT_FROM = 0.6
 
 _TARGET = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_][\w.-]{0,127})["']?[ \t]*(?::=|=>|[:=])(?!=)[ \t]*""")
-_VALUE = re.compile(r"""(?:"([^"\n]{0,4096})"|'([^'\n]{0,4096})'|\$?\{?([A-Za-z_][\w.-]{0,127})\}?(?![\w/+=-])|([^\s"',;{}()\[\]<>]{1,4096}))(?:[ \t]*(\+)[ \t]*)?""")
+_VALUE = re.compile(r""""([^"\n]*+)"|'([^'\n]*+)'|\$?\{?([A-Za-z_][\w.-]{0,127})\}?(?![\w/+=-])""")
+_UNQUOTED = re.compile(r"""[^\s"',;{}()\[\]<>]++""")
+_JOIN = re.compile(r"[ \t]*+\+[ \t]*+")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 
@@ -62,23 +64,45 @@ def literal_score(value: str, quoted: bool) -> float:
     return min(1.0, bits / 4 + kinds / 8)
 
 
+def _literals(parts: list, seen: dict[int, list]) -> Iterator[tuple[int, int, bool]]:
+    """The literals in ``parts`` and the lists inside, without lists that were ``seen`` before."""
+    todo = [parts]
+    while todo:
+        if isinstance(part := todo.pop(), tuple):
+            yield part
+        elif id(part) not in seen:
+            seen[id(part)] = part
+            todo += part
+
+
 def assigned_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
     """``start, end, name, score`` of literals that reach a sensitive name."""
-    held: dict[str, list[tuple[int, int, bool]]] = {}
+    # what a name holds: literals, and the lists of the names that it was joined from
+    held: dict[str, list] = {}
+    told: dict[str, dict[int, list]] = {}
+    unquoted = (0, 0)
     for target in _TARGET.finditer(text):
-        literals, at = [], target.end()
-        while value := _VALUE.match(text, at):
-            if (group := value.lastindex if value.lastindex < 5 else next(i for i in (1, 2, 3, 4) if value[i] is not None)) == 3:
-                literals += held.get(value[3], [(*value.span(3), False)])
+        parts, at = [], target.end()
+        while True:
+            if value := _VALUE.match(text, at):
+                literal = (*value.span(value.lastindex), value.lastindex < 3)
+                parts.append(held.get(value[3], literal) if value.lastindex == 3 else literal)
+                at = value.end()
             else:
-                literals.append((*value.span(group), group < 3))
-            if not value[5]:
+                if not unquoted[0] <= at < unquoted[1]:
+                    if not (value := _UNQUOTED.match(text, at)):
+                        break
+                    unquoted = value.span()
+                parts.append((at, unquoted[1], False))
+                at = unquoted[1]
+            if not (join := _JOIN.match(text, at)):
                 break
-            at = value.end()
-        held[target[1]] = literals = literals[:16]
+            at = join.end()
+        held[target[1]] = parts
         if named := name_score(target[1]):
-            for start, end, quoted in literals:
-                if (score := named * literal_score(text[start:end], quoted)) >= REPORT_FROM:
+            for start, end, quoted in _literals(parts, told.setdefault(target[1], {})):
+                # unquoted values can overlap, as in a=b=c, so they are judged by their beginning
+                if (score := named * literal_score(text[start : end if quoted else min(end, start + 256)], quoted)) >= REPORT_FROM:
                     yield start, end, target[1], score
 
 

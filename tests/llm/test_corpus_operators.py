@@ -117,6 +117,18 @@ def test_secret_spans_and_redaction():
     assert secret_scan.find_secrets("The secret: a word. Password was lost; tokens rose.") == []
 
 
+def test_long_and_joined_secrets_are_found_whole():
+    # made-up credentials
+    pick = random.Random(6)
+    secret = lambda n: "".join(pick.choices("abcdefghkmnpqrstuvwxyzABCDEFGHKMNPQRSTUVWXYZ23456789", k=n))
+    long, bare, pieces = secret(9000), secret(9000), [secret(20) for _ in range(40)]
+    assert secret_scan.redact_text(f'private_key = "{long}"\nencryption_key={bare}\n') == 'private_key = "[SECRET]"\nencryption_key=[SECRET]\n'
+    joined = " + ".join(f'"{x}"' for x in pieces)
+    assert secret_scan.redact_text(f"signing_key = {joined}") == "signing_key = " + " + ".join(['"[SECRET]"'] * 40)
+    doubled = f'k = "{pieces[0]}"\n' + "k = k + k\n" * 80 + "db_pwd = k"
+    assert [doubled[x["start"] : x["end"]] for x in secret_scan.find_secrets(doubled)] == [pieces[0]]
+
+
 def test_mix_meets_targets(docs, rows, empty):
     taken = source_mixing.take_words(docs).collect()
     size = lambda text: len((text or "").encode().split())
