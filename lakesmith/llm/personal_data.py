@@ -3,9 +3,11 @@
 Emails, IPv4 addresses, phone numbers, card numbers and names after a title are replaced by
 values of the same kind and format: digits stay digits, separators and letter case stay,
 card numbers keep a valid check digit, and names keep the title's gender and the script. A
-surrogate depends only on the key and the entity, so one entity has the same surrogate in
-all texts. Surrogates are compared over the whole corpus: where two entities would share
-one, or one is itself an entity of the corpus, all but one try again.
+surrogate belongs to a normal form: the digits of a number, an address in lower case, a
+surname or a first name by itself. So one entity has the same surrogate in all texts and
+spellings, and each place keeps its own format. Names found after a title are also replaced
+where the same text repeats them without one. Surrogates are compared over the whole corpus:
+where two forms would share one, or one is itself a form of the corpus, all but one try again.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lakesmith.llm.tables import read_table, written
 
-_NAME = r"[\p{Lu}][\p{L}'-]+"
+#: A capitalized word without a possessive ending.
+_NAME = r"\p{Lu}(?:\p{L}|-(?=\p{L})|'(?=\p{L})(?!s(?!\p{L})))+"
 #: Patterns by kind; the first that matches an entity names its kind.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9-])",
@@ -25,6 +28,8 @@ KINDS = {
     "name": rf"(?<![\p{{L}}])(?:Mr|Mrs|Ms|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа)\.? {_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(f"(?:{x})" for x in KINDS.values())
+#: In texts with names, their other capitalized words are looked at too.
+ANY_OR_WORD = rf"{ANY}|(?<!\p{{L}}){_NAME}(?![\w.%+-]*@)"
 #: Texts without any of these hold no entity, which is quicker to see.
 MAYBE = r"[@0-9]|Mr|Ms|Herr|Frau|Señor|Monsieur|Madame|Госп"
 #: Titles of women, whose surnames end differently in Cyrillic.
@@ -33,6 +38,8 @@ FIRST_NAMES = {
     "latin": (("Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Leo", "Oscar"), ("Alma", "Clara", "Diana", "Elena", "Flora", "Helena", "Irene", "Laura", "Marta", "Nina")),
     "cyrillic": (("Антон", "Борис", "Виктор", "Глеб", "Денис"), ("Анна", "Вера", "Дарья", "Елена", "Нина")),
 }
+#: The country code of a phone number without separators.
+COUNTRY = r"^(\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?"
 SYLLABLES = {"latin": ("ba", "den", "fi", "gor", "hal", "ki", "lan", "mer", "no", "pel", "ras", "sto", "tur", "vin", "wel", "zan"), "cyrillic": ("ба", "ве", "гор", "до", "жи", "зан", "кол", "ле", "мар", "но", "пет", "ро", "сав", "ту", "фё", "шу")}
 
 
@@ -64,61 +71,95 @@ def _checked(card: Column) -> Column:
     return F.concat(F.substring(card, F.lit(1), F.length(card) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
-def _named(entity: Column, stream: Column, attempt: Column) -> Column:
-    title, names = F.substring_index(entity, " ", 1), F.split(entity, " ")
-    female = entity.rlike(FEMALE)
+def _named(kind: Column, form: Column, stream: Column, attempt: Column) -> Column:
+    """A surname or first name; more syllables with each attempt, so that there are always enough."""
 
     def in_script(script: str) -> Column:
         choose = lambda values: F.element_at(F.array(*map(F.lit, values)), _number(stream, F.lit(1)) % len(values) + 1)
+        syllables = lambda n: F.array_join(F.transform(F.sequence(F.lit(1), n), lambda i: F.element_at(F.array(*map(F.lit, SYLLABLES[script])), _number(stream, (i - 1) % 40 + 20, 1) + 1)), "")
         men, women = FIRST_NAMES[script]
-        # one more syllable with each attempt, so that there are always enough surnames
-        parts = F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.element_at(F.array(*map(F.lit, SYLLABLES[script])), _number(stream, i % 40 + 20, 1) + 1))
-        surname = F.initcap(F.array_join(parts, ""))
-        if script == "cyrillic":
-            surname = F.concat(surname, F.when(female, "ова").otherwise("ов"))
-        return F.when(F.size(names) > 2, F.concat_ws(" ", title, F.when(female, choose(women)).otherwise(choose(men)), surname)).otherwise(F.concat_ws(" ", title, surname))
+        female = kind.endswith("female")
+        first = F.when(female, choose(women)).otherwise(choose(men))
+        ending = F.when(female, "ова").otherwise("ов") if script == "cyrillic" else F.lit("")
+        return F.initcap(F.when(kind.startswith("surname"), F.concat(syllables(attempt + 3), ending)).when(attempt > 0, F.concat(syllables(attempt), F.lower(first))).otherwise(first))
 
-    return F.when(entity.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
+    return F.when(form.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")).otherwise(in_script("latin"))
 
 
-def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity at its ``attempt``-th try.
+def surrogate(kind: Column, form: Column, attempt: Column, key: str) -> Column:
+    """The replacement of a normal form at its ``attempt``-th try.
 
-    There are only so many values of a short entity's shape, so after failed attempts emails
+    There are only so many values of a short form's shape, so after failed attempts emails
     and phone numbers grow and the parts of IP addresses take any length.
     """
-    stream = _stream(key, kind, entity, attempt)
-    domain = F.lower(F.substring_index(entity, "@", -1))
+    stream = _stream(key, kind, form, attempt)
+    domain = F.substring_index(form, "@", -1)
     host = F.concat(_shaped(F.regexp_replace(domain, r"\.[a-z]+$", ""), _stream(key, F.lit("domain"), domain)), F.lit(".example"))
 
     def octet(x: Column, i: Column) -> Column:
         number = _number(stream, i * 7 + 1)
         return F.when(attempt > 0, number % 256).when(F.length(x) == 3, 100 + number % 156).when(F.length(x) == 2, 10 + number % 90).otherwise(number % 10).cast("string")
 
-    country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=\D))?", 0)
+    country = F.regexp_extract(form, COUNTRY, 0)
     return (
-        F.when(kind == "email", F.concat(_shaped(F.concat(F.substring_index(entity, "@", 1), F.repeat(F.lit("a"), attempt)), stream), F.lit("@"), host))
-        .when(kind == "ip", F.array_join(F.transform(F.split(entity, r"\."), octet), "."))
-        .when(kind == "card", _checked(_shaped(entity, stream)))
-        .when(kind == "phone", F.concat(country, _shaped(F.concat(F.substring(entity, F.length(country) + 1, F.length(entity)), F.repeat(F.lit("0"), attempt - 2)), stream)))
-        .otherwise(_named(entity, stream, attempt))
+        F.when(kind == "email", F.concat(_shaped(F.concat(F.substring_index(form, "@", 1), F.repeat(F.lit("a"), attempt)), stream), F.lit("@"), host))
+        .when(kind == "ip", F.array_join(F.transform(F.split(form, r"\."), octet), "."))
+        .when(kind == "card", _checked(_shaped(form, stream)))
+        .when(kind == "phone", F.concat(country, _shaped(F.concat(F.substring(form, F.length(country) + 1, F.length(form)), F.repeat(F.lit("0"), attempt - 2)), stream)))
+        .otherwise(_named(kind, form, stream, attempt))
     )
 
 
-def surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entity, surrogate`` for the distinct entities of a corpus, no surrogate twice or itself an entity."""
-    kind = F.coalesce(*(F.when(F.col("entity").rlike(f"^(?:{pattern})$"), name) for name, pattern in KINDS.items()), F.lit("name"))
-    tried = entities.select("entity").distinct().withColumn("kind", kind).withColumn("attempt", F.lit(0))
-    now = written(tried.withColumn("surrogate", surrogate(F.col("kind"), F.col("entity"), F.col("attempt"), key)), "surrogates")
+def _distinct_surrogates(forms: DataFrame, key: str) -> DataFrame:
+    """``kind, form, surrogate`` for distinct normal forms, no surrogate twice or itself a form."""
+    made = lambda attempt: surrogate(F.col("kind"), F.col("form"), attempt, key)
+    now = written(forms.withColumn("attempt", F.lit(0)).withColumn("surrogate", made(F.col("attempt"))), "surrogates")
     while True:
-        real = now.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
-        place = F.row_number().over(Window.partitionBy("surrogate").orderBy("attempt", "entity"))
-        checked = now.join(real, "surrogate", "left").withColumn("again", F.col("real").isNotNull() | (place > 1))
+        real = now.select("kind", F.col("form").alias("lower"), F.lit(True).alias("real"))
+        place = F.row_number().over(Window.partitionBy("kind", "lower").orderBy("attempt", "form"))
+        checked = now.withColumn("lower", F.lower("surrogate")).join(real, ["kind", "lower"], "left").withColumn("again", F.col("real").isNotNull() | (place > 1))
         if not checked.filter("again").limit(1).count():
-            return now.select("entity", "surrogate")
+            return now.select("kind", "form", "surrogate")
         attempt = F.col("attempt") + F.col("again").cast("int")
-        renewed = checked.select("entity", "kind", attempt.alias("attempt"), F.when(F.col("again"), surrogate(F.col("kind"), F.col("entity"), attempt, key)).otherwise(F.col("surrogate")).alias("surrogate"))
-        now = written(renewed, "surrogates")
+        now = written(checked.select("kind", "form", attempt.alias("attempt"), F.when(F.col("again"), made(attempt)).otherwise(F.col("surrogate")).alias("surrogate")), "surrogates")
+
+
+def _cased(name: Column, place: Column) -> Column:
+    return F.when(place == F.upper(place), F.upper(name)).otherwise(name)
+
+
+def _formatted(kind: Column, entity: Column, new: Column) -> Column:
+    """The surrogate of an address or number with the letter case and separators of ``entity``."""
+    local = F.length(F.substring_index(entity, "@", 1))
+    address = F.array_join(F.transform(F.split(new, ""), lambda x, i: F.when((i < local) & F.substring(entity, i + 1, F.lit(1)).rlike("[A-Z]"), F.upper(x)).otherwise(x)), "")
+    digits = F.regexp_replace(new, r"\D", "")
+    so_far = lambda n: F.length(F.regexp_replace(F.substring(entity, F.lit(1), n), r"\D", ""))
+    number = F.array_join(F.transform(F.split(entity, ""), lambda x, i: F.when(x.rlike("[0-9]"), F.substring(digits, so_far(i + 1), F.lit(1))).otherwise(x)), "")
+    return F.when(kind == "email", address).when(kind == "ip", new).otherwise(F.concat(number, F.substring(digits, so_far(F.length(entity)) + 1, F.length(digits))))
+
+
+def surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """``entity, surrogate, names`` for the distinct entities of a corpus.
+
+    ``names`` lists the surname and first name of a person in lower case with their surrogates.
+    """
+    kind = F.coalesce(*(F.when(F.col("entity").rlike(f"^(?:{pattern})$"), name) for name, pattern in KINDS.items()), F.lit("name"))
+    entity, words = F.col("entity"), F.split("entity", " ")
+    gender = F.when(entity.rlike(FEMALE), " female").otherwise(" male")
+    surname = F.concat(F.lit("surname"), F.when(F.element_at(words, -1).rlike(r"\p{IsCyrillic}"), gender).otherwise(""))
+    form = F.when(F.col("kind") == "email", F.lower("entity")).when(F.col("kind") == "ip", entity).when(F.col("kind") == "name", F.lower(F.element_at(words, -1))).otherwise(F.regexp_replace("entity", r"[^+\d]", ""))
+    known = entities.select("entity").distinct().withColumn("kind", kind).withColumn("form", form)
+    known = known.withColumn("first", F.when((F.col("kind") == "name") & (F.size(words) > 2), F.lower(F.get(words, F.lit(1)))))
+    known = written(known.withColumn("first_kind", F.concat(F.lit("first"), gender)).withColumn("kind", F.when(F.col("kind") == "name", surname).otherwise(F.col("kind"))), "entities")
+    forms = known.select("kind", "form").union(known.filter("first is not null").select("first_kind", "first")).distinct()
+    made = _distinct_surrogates(forms, key)
+    firsts = made.select(F.col("kind").alias("first_kind"), F.col("form").alias("first"), F.col("surrogate").alias("new_first"))
+    joined = known.join(made, ["kind", "form"]).join(firsts, ["first_kind", "first"], "left")
+    person = F.concat_ws(" ", F.get(words, F.lit(0)), _cased(F.col("new_first"), F.get(words, F.lit(1))), _cased(F.col("surrogate"), F.element_at(words, -1)))
+    named = F.col("kind").startswith("surname")
+    pair = lambda rank, said, new: F.struct(F.lit(rank).alias("rank"), F.col(said).alias("entity"), F.col(new).alias("surrogate"))
+    names = F.when(named, F.filter(F.array(pair(1, "form", "surrogate"), pair(2, "first", "new_first")), lambda x: x.entity.isNotNull()))
+    return joined.select("entity", F.when(named, person).otherwise(_formatted(F.col("kind"), entity, F.col("surrogate"))).alias("surrogate"), names.alias("names"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -128,16 +169,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     secret: with it, surrogates can be traced to guessed entities.
     """
     docs = docs.drop("n_replaced")
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     # Texts are matched with their replacements by a hash; each map holds whole entities, so texts that share one are safe.
     # explode_outer, as Spark would search texts a second time to drop those without entities before an explode.
-    texts = written(docs.filter(F.col("text").rlike(MAYBE)).select(F.xxhash64("text").alias("_text"), F.explode_outer(found).alias("entity")).filter("entity is not null").distinct(), "entities")
-    maps = texts.join(surrogates(texts, key), "entity").groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_map"))
-    between = F.split("text", F.lit(ANY), -1)
-    new = F.concat(F.array_join(F.zip_with(F.slice(between, 1, F.size(found)), found, lambda a, b: F.concat(a, F.element_at("_map", b))), ""), F.element_at(between, -1))
+    texts = written(docs.filter(F.col("text").rlike(MAYBE)).select(F.xxhash64("text").alias("_text"), F.explode_outer(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("entity")).filter("entity is not null").distinct(), "entities")
+    itself = F.array(F.struct(F.lit(0).alias("rank"), F.col("entity").alias("entity"), F.col("surrogate").alias("surrogate")))
+    pairs = texts.join(surrogates(texts, key), "entity").select("_text", F.inline(F.concat(itself, F.coalesce("names", F.slice(itself, 1, 0)))))
+    pairs = pairs.groupBy("_text", "entity").agg(F.min(F.struct("rank", "surrogate")).alias("best"))
+    maps = pairs.groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("entity", "best.surrogate"))).alias("_map"), F.max(F.col("best.rank") > 0).alias("_named"))
+    pattern = F.when(F.col("_named"), F.lit(ANY_OR_WORD)).otherwise(F.lit(ANY))
+    found = F.regexp_extract_all("text", pattern, F.lit(0))
+    between = F.split("text", pattern, -1)
+    replaced = lambda x: F.coalesce(F.element_at("_map", x), _cased(F.element_at("_map", F.lower(x)), x))
+    new = F.concat(F.array_join(F.zip_with(F.slice(between, 1, F.size(found)), found, lambda a, b: F.concat(a, F.coalesce(replaced(b), b))), ""), F.element_at(between, -1))
     joined = docs.withColumn("_text", F.xxhash64("text")).join(maps, "_text", "left")
     changed = F.col("_map").isNotNull()
-    return joined.select(*(F.when(changed, new).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns), F.when(changed, F.size(found)).otherwise(0).alias("n_replaced"))
+    places = F.size(F.filter(found, lambda x: replaced(x).isNotNull()))
+    return joined.select(*(F.when(changed, new).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns), F.when(changed, places).otherwise(0).alias("n_replaced"))
 
 
 def documents_with_surrogates(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:

@@ -226,6 +226,23 @@ def test_surrogates_keep_kind_distinctness_and_coreference(spark, empty):
     assert personal_data.replace_personal_data(empty, "key").count() == 0
 
 
+def test_spellings_of_one_entity_share_a_surrogate(spark):
+    # made-up people and numbers
+    texts = [
+        "Mr John Smith | Mr Smith | Mr. Smith | John Smith | SMITH | Smith's | Ünal@corp.example.org | Other Words", "Mr Smith | John Smith's",
+        "+1 (212) 555-7964 | +1 212 555 7964 | +1-212-555-7964", "Ann.Lee@corp.example.org | ann.lee@CORP.example.org", "John Smith",
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.doc_id: (x.text.split(" | "), x.n_replaced) for x in personal_data.replace_personal_data(table, "key").collect()}
+    _, first, last = found[0][0][0].split(" ")
+    assert {first, last}.isdisjoint({"John", "Smith"})
+    assert found[0][0][1:6] == [f"Mr {last}", f"Mr. {last}", f"{first} {last}", last.upper(), f"{last}'s"]
+    assert "corp" not in found[0][0][6] and found[0][0][7] == "Other Words" and found[0][1] == 8
+    assert found[1] == ([f"Mr {last}", f"John {last}'s"], 2) and found[4] == (["John Smith"], 0)
+    assert len({"".join(filter(str.isdigit, x)) for x in found[2][0]}) == 1 and found[2][0][0][:4] == "+1 (" and found[2][0][0][7] == ")"
+    assert found[3][0][0] != found[3][0][1] == found[3][0][0].lower()
+
+
 def test_short_entities_never_run_out_of_surrogates(spark):
     # made-up addresses and numbers: all of one shape
     entities = [f"{x}@example.com" for x in "abcdefghijklmnopqrstuvwxyz"]
