@@ -62,6 +62,18 @@ def apply_deletes(
     return top.filter(~F.col("__is_delete")).drop("__is_delete")
 
 
+def with_covered(df: DataFrame, deletions: DataFrame, key: str, time: str, deletion_key: str, deleted_at: str) -> DataFrame:
+    """``df`` with ``_covered``: whether a deletion of exactly the row's key is as new as the row or newer.
+
+    A NULL time is the lowest on both sides: any deletion of its key covers an undated row, and
+    an undated deletion covers only undated rows. NULL keys match nothing. Deletions are first
+    reduced to the newest of each key, so repeats and their order don't matter.
+    """
+    newest = deletions.filter(F.col(deletion_key).isNotNull()).groupBy(F.col(deletion_key).alias("__key")).agg(F.max(deleted_at).alias("__deleted"))
+    covered = F.col("__key").isNotNull() & (F.col(time).isNull() | F.coalesce(F.col("__deleted") >= F.col(time), F.lit(False)))
+    return df.join(newest, F.col(key) == F.col("__key"), "left").withColumn("_covered", covered).drop("__key", "__deleted")
+
+
 def history_ranges(
     df: DataFrame,
     keys: Sequence[str],

@@ -21,7 +21,7 @@ from lakesmith.operators.profile import sorted_with_position
 from lakesmith.plans.common import EARLIER_STATE_CUTOFF, loaded_before, raw, table_spec
 from lakesmith.plans.silver import SilverJob, run_batch, stage
 from lakesmith.session import new_run_dir, run_clock
-from lakesmith.sources.tables import create_schema, publish_table
+from lakesmith.sources.tables import create_schema
 
 SOURCE = "bronze_customers"
 CUSTOMER_HASH_COLUMNS = ("customer_id", "email", "age", "country", "updated_at")
@@ -116,7 +116,7 @@ def partitioned_target(spark: SparkSession, base_dir: str) -> DataFrame:
     job = run_customer_job(spark, base_dir)
     create_schema(spark, "silver", "Curated tables")
     name = f"silver.customers_{uuid.uuid4().hex[:8]}"
-    publish_table(job.current(), name, f"{job.root}/published", job.spec.partition_by, job.spec.comment, job.spec.properties)
+    job.curated.table.publish(name, job.spec.comment, job.spec.properties)
     return spark.table(name).select(*job.staged_schema.fieldNames())
 
 
@@ -134,17 +134,13 @@ def cdc_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
 def detect_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated rows new or changed between the state of mid-2024 and now.
 
-    The job runs as two batches (loads before the cutoff, then the rest); the
-    two snapshots are compared on a hash of the business columns.
+    Each state is a table of its own; the two are compared on a hash of the business columns.
     """
-    spec = table_spec("customers")
-    source = _customers(spark, base_dir)
-    job = SilverJob(spark, spec, f"{new_run_dir(spark, 'customers-changes')}/customers", source.schema)
-    earlier = loaded_before("loaded_at", EARLIER_STATE_CUTOFF)
-    job.process_batch(source.filter(earlier), 0)
-    job.process_batch(source.filter(~earlier), 1)
-    old = job.curated.read(0).withColumn("__h", row_hash(CUSTOMER_HASH_COLUMNS))
-    new = job.curated.read(1).withColumn("__h", row_hash(CUSTOMER_HASH_COLUMNS))
+    spec, source, root = table_spec("customers"), _customers(spark, base_dir), new_run_dir(spark, "customers-changes")
+    before = run_batch(spark, spec, source.filter(loaded_before("loaded_at", EARLIER_STATE_CUTOFF)), f"{root}/before")
+    after = run_batch(spark, spec, source, f"{root}/after")
+    old = before.current().withColumn("__h", row_hash(CUSTOMER_HASH_COLUMNS))
+    new = after.current().withColumn("__h", row_hash(CUSTOMER_HASH_COLUMNS))
     changed = detect_changes(new, old, ["customer_id"], "__h")
     return changed.select("customer_id", "email", "age", "country", "updated_at", "change")
 

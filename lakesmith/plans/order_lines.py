@@ -16,7 +16,7 @@ from lakesmith.plans.common import FIRST_RUN_CUTOFF, loaded_before, raw
 from lakesmith.plans.silver import run_batch
 from lakesmith.session import new_run_dir
 from lakesmith.spec import Action, Rule, TableSpec
-from lakesmith.streaming.upsert import KeyedUpsert
+from lakesmith.streaming.store import KeyedTable
 
 SOURCE = "order_line_versions"
 LINE_KEY = ("order_id", "line_item_id")
@@ -79,12 +79,11 @@ def line_upsert_order():
 def cdc_upsert_scd1(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two batches (loads before 2024, then the rest) merged into a current-state table."""
     lines = _lines(spark, base_dir)
-    upsert = KeyedUpsert(spark, f"{new_run_dir(spark, 'order-lines-upsert')}/current", lines.schema, LINE_KEY,
-                         line_upsert_order)
+    current = KeyedTable(spark, new_run_dir(spark, "order-lines-upsert"), lines.schema, LINE_KEY, line_upsert_order)
     first = loaded_before("loaded_at", FIRST_RUN_CUTOFF)
-    upsert.apply(lines.filter(first), 0)
-    upsert.apply(lines.filter(~first), 1)
-    return upsert.current()
+    current.upsert(lines.filter(first), 0)
+    current.upsert(lines.filter(~first), 1)
+    return current.current()
 
 
 # Reference SQL (DuckDB dialect) ----------------------------------------------------

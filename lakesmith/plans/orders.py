@@ -17,7 +17,7 @@ from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import hash_order
 from lakesmith.functions.parse import iso_timestamp_sql, parse_iso_timestamp
 from lakesmith.operators import transforms as T
-from lakesmith.operators.changes import history_ranges
+from lakesmith.operators.changes import change_rows, history_ranges
 from lakesmith.operators.dedup import with_row_hash
 from lakesmith.operators.profile import max_over_earlier
 from lakesmith.plans.common import EARLIER_STATE_CUTOFF, loaded_before, raw, table_spec
@@ -26,7 +26,7 @@ from lakesmith.session import new_run_dir, run_clock
 from lakesmith.sources.tables import append_rows as append_into
 from lakesmith.sources.tables import create_schema, create_table
 from lakesmith.spec import Action, Rule
-from lakesmith.streaming.upsert import KeyedUpsert
+from lakesmith.streaming.store import KeyedTable
 
 SOURCE = "bronze_orders"
 SOURCE_COLUMNS = ("order_id", "customer_id", "amount", "status", "order_timestamp")
@@ -174,42 +174,34 @@ def orders_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
 # Incremental states -------------------------------------------------------------------
 
 def cdc_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Change rows of the curated orders between the mid-2024 state and now."""
-    spec = table_spec("orders")
-    source = _orders(spark, base_dir)
-    job = SilverJob(spark, spec, f"{new_run_dir(spark, 'orders-feed')}/orders", source.schema, record_changes=True)
-    earlier = loaded_before("loaded_at", EARLIER_STATE_CUTOFF)
-    job.process_batch(source.filter(earlier), 0)
-    job.process_batch(source.filter(~earlier), 1)
-    return job.changes().filter(F.col("batch_id") == 1).drop("batch_id")
+    """Change rows of the curated orders between the mid-2024 state and now.
+
+    Each state is a table of its own, so the earlier one stays readable.
+    """
+    spec, source, root = table_spec("orders"), _orders(spark, base_dir), new_run_dir(spark, "orders-feed")
+    before = run_batch(spark, spec, source.filter(loaded_before("loaded_at", EARLIER_STATE_CUTOFF)), f"{root}/before")
+    after = run_batch(spark, spec, source, f"{root}/after")
+    return change_rows(before.current(), after.current(), spec.primary_keys, after.compare_columns)
 
 
 def cdc_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert monthly batches of order versions newest month first.
 
-    Each batch is staged lazily and merged into a new curated snapshot; the
-    final snapshot equals the one-batch answer because ranking is
-    order-independent.
+    The table equals the one-batch answer because ranking is order-independent.
     """
     spec = table_spec("orders")
     source = _orders(spark, base_dir)
     clock = run_clock()
-    staged_schema = stage(spark.createDataFrame([], source.schema), spec, clock).schema
+    staged = stage(source, spec, clock)
     month = F.date_trunc("month", "loaded_at")
     months = sorted((r[0] for r in source.select(month).distinct().collect()), reverse=True)
-    upsert = KeyedUpsert(
-        spark,
-        f"{new_run_dir(spark, 'orders-out-of-order')}/curated",
-        staged_schema,
-        spec.primary_keys,
-        curated_order(spec, staged_schema.fieldNames()),
-        spec.partition_by,
-    )
+    current = KeyedTable(spark, new_run_dir(spark, "orders-out-of-order"), staged.schema, spec.primary_keys,
+                         lambda: curated_order(spec, staged.columns), spec.partition_by)
     for batch_id, m in enumerate(months):
         # a range of load times, which the scan can skip files by
         loaded = (F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(m) + F.expr("INTERVAL 1 MONTH"))
-        upsert.apply(stage(source.filter(loaded), spec, clock), batch_id)
-    return upsert.current()
+        current.upsert(stage(source.filter(loaded), spec, clock), batch_id)
+    return current.current()
 
 
 # Reference SQL (DuckDB dialect) ----------------------------------------------------

@@ -10,12 +10,10 @@ a streaming run) :meth:`SilverJob.process_batch`:
    ``_outcome=quarantined`` (the quarantine table).  Rule counts are observed
    during this same write, so staging, quarantine and metrics cost one pass;
 4. writes the batch's rule metrics (``metrics/batch_id=n``);
-5. upserts the kept rows into the curated table: snapshot ``n`` = best row per
-   key over (snapshot before ``n``) + (kept rows of batch ``n``), partitioned by
-   the configured columns.  A key that moves partition is in the new snapshot
-   only once, at its new place;
-6. optionally writes the change rows between the two snapshots;
-7. logs the batch's row counts and bytes written.
+5. upserts the kept rows into the curated table, partitioned by the configured
+   columns: the best row per key over the stored and the kept rows stays.  A key
+   that moves partition leaves its old one.  The change rows are written first;
+6. logs the batch's row counts and bytes written.
 
 Every write is addressed by batch id and overwrites on replay, so a batch
 delivered twice leaves each output as if delivered once.
@@ -32,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.functions.hashing import row_hash, value_order
-from lakesmith.operators.changes import change_rows
 from lakesmith.operators.dedup import top_one
 from lakesmith.operators.quality import (
     FAILED_RULES,
@@ -46,7 +43,7 @@ from lakesmith.operators.quality import (
 from lakesmith.operators.transforms import INGESTED_AT, SOURCE_LAYER, apply_steps
 from lakesmith.session import bytes_under, run_clock, write_text
 from lakesmith.spec import JobSpec, TableSpec
-from lakesmith.streaming.store import BATCH_COLUMN, SnapshotTable, next_batch_id, read_batches, write_batch
+from lakesmith.streaming.store import BATCH_COLUMN, KeyedTable, next_batch_id, read_batches, write_batch
 
 OUTCOME = "_outcome"
 KEPT = "kept"
@@ -101,7 +98,10 @@ class BatchReport:
 
 
 class SilverJob:
-    """Outputs of one table's cleanup job under ``root``."""
+    """Outputs of one table's cleanup job under ``root``.
+
+    ``keep`` may be set to a function that leaves out staged rows which must not be curated.
+    """
 
     def __init__(
         self,
@@ -119,7 +119,6 @@ class SilverJob:
         self.root = root.rstrip("/")
         self.raw_schema = raw_schema
         self.clock = clock or run_clock()
-        self.record_changes = record_changes
         # Schemas follow from the steps applied to an empty relation.
         empty = spark.createDataFrame([], raw_schema)
         staged = transform(empty, spec, self.clock)
@@ -128,9 +127,13 @@ class SilverJob:
             list(self.staged_schema.fields)
             + [T.StructField(FAILED_RULES, T.ArrayType(T.StringType())), T.StructField(OUTCOME, T.StringType())]
         )
-        self.curated = SnapshotTable(spark, f"{self.root}/curated", self.staged_schema, spec.partition_by)
+        self.keep = lambda rows: rows
         self.compare_columns = [c for c in self.staged_schema.fieldNames()
                                 if c not in set(spec.primary_keys) | {INGESTED_AT, SOURCE_LAYER, spec.arrival_column}]
+        self.curated = KeyedTable(
+            spark, f"{self.root}/curated", self.staged_schema, spec.primary_keys,
+            lambda: curated_order(spec, self.staged_schema.names), spec.partition_by, self.compare_columns, record_changes,
+        )
 
     # Folder layout -----------------------------------------------------------
     @property
@@ -145,10 +148,6 @@ class SilverJob:
     def metrics_dir(self) -> str:
         return f"{self.root}/metrics"
 
-    @property
-    def changes_dir(self) -> str:
-        return f"{self.root}/changes"
-
     @property
     def log_dir(self) -> str:
         return f"{self.root}/batches"
@@ -183,13 +182,7 @@ class SilverJob:
         )
         written = bytes_under(self.spark, raw_path) + bytes_under(self.spark, checked_path)
         if self.curate:
-            previous = self.curated.latest(before=batch_id)
-            self.curated.merge(kept, batch_id, spec.primary_keys, curated_order(spec, self.staged_schema.fieldNames()))
-            written += bytes_under(self.spark, self.curated.path(batch_id))
-        if self.curate and self.record_changes:
-            changes = change_rows(*self.curated.changed(previous, batch_id), spec.primary_keys, self.compare_columns)
-            changes_path = write_batch(changes, self.changes_dir, batch_id)
-            written += bytes_under(self.spark, changes_path)
+            written += sum(bytes_under(self.spark, f"{self.curated.table.path}/{x}") for x in self.curated.upsert(self.keep(kept), batch_id))
 
         observed = obs.get
         report = BatchReport(int(batch_id), int(observed.get("__rows") or 0), int(observed.get("__kept") or 0), int(written))
@@ -222,15 +215,10 @@ class SilverJob:
         )
 
     def current(self) -> DataFrame:
-        return self.curated.read_or_empty()
+        return self.curated.current()
 
     def changes(self) -> DataFrame:
-        schema = T.StructType(
-            [self.staged_schema[k] for k in self.spec.primary_keys]
-            + [self.staged_schema[c] for c in self.compare_columns]
-            + [T.StructField("_change_type", T.StringType())]
-        )
-        return read_batches(self.spark, self.changes_dir, schema, with_batch_id=True)
+        return self.curated.changes()
 
     def batch_log(self) -> DataFrame:
         return read_batches(self.spark, self.log_dir, BATCH_LOG_SCHEMA, with_batch_id=True)

@@ -20,10 +20,11 @@ from lakesmith.functions.hashing import hash_order
 from lakesmith.plans import profiles
 from lakesmith.plans.customers import CUSTOMER_HASH_COLUMNS
 from lakesmith.plans.orders import ORDER_HASH_COLUMNS
-from lakesmith.plans.silver import SilverJob, stage
+from lakesmith.plans.silver import SilverJob, curated_order, stage
 from lakesmith.spec import TableSpec
-from lakesmith.streaming.jobs import HistoryTable, history_stream, silver_stream, upsert_stream
-from lakesmith.streaming.upsert import KeyedUpsert
+from lakesmith.streaming.jobs import copy_stream_to_table, read_stream_table, silver_stream, upsert_stream
+from lakesmith.streaming.store import HistoryTable, KeyedTable
+from lakesmith.streaming.totals import RunningTotals
 
 IS_DELETE = "__is_delete"
 
@@ -44,6 +45,29 @@ def cleanup_stream(
     return job
 
 
+def published_stream(spark: SparkSession, spec: TableSpec, source: str, raw: str, staging: str, target: str, root: str, clock: _dt.datetime | None = None) -> None:
+    """The cleanup job from the named table ``source`` to the curated table named ``target``.
+
+    Each layer is a named table that the next one reads as a stream: ``raw`` gets every source
+    row unchanged, ``staging`` every kept row, and ``target`` the best row of each key. A
+    checkpoint for each step lies under ``root``, so a rerun takes in only new rows. The raw and
+    staging tables must exist; ``target`` is created, and has all its partitions after each run.
+    """
+    copy_stream_to_table(read_stream_table(spark, source), raw, f"{root}/raw-checkpoint")
+    copy_stream_to_table(stage(read_stream_table(spark, raw), spec, clock), staging, f"{root}/staging-checkpoint")
+    staged = read_stream_table(spark, staging)
+    curated = KeyedTable(spark, f"{root}/curated", staged.schema, spec.primary_keys, lambda: curated_order(spec, staged.columns), spec.partition_by)
+    upsert_stream(staged, curated, f"{root}/curated-checkpoint")
+    curated.table.publish(target, spec.comment, spec.properties)
+
+
+def order_totals_stream(spark: SparkSession, curated: KeyedTable, root: str, checkpoint: str) -> DataFrame:
+    """Orders and amounts per order date and status, from the changes of the curated order table."""
+    totals = RunningTotals(spark, root, curated.schema, ["order_date", "status"], "amount")
+    upsert_stream(curated.change_stream(), totals, checkpoint)
+    return totals.current().withColumnsRenamed({"rows": "orders", "total": "amount"})
+
+
 # Current state with deletes --------------------------------------------------------
 
 STATE_SCHEMA = T.StructType(
@@ -64,16 +88,16 @@ def _state_order():
     ]
 
 
-def _profile_state(spark: SparkSession, root: str) -> KeyedUpsert:
-    return KeyedUpsert(spark, root, STATE_SCHEMA, ["customer_id"], _state_order)
+def _profile_state(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, STATE_SCHEMA, ["customer_id"], _state_order)
 
 
-def current_profiles(state: KeyedUpsert) -> DataFrame:
+def current_profiles(state: KeyedTable) -> DataFrame:
     """Live rows of a profile state table; retained deletes are hidden."""
     return state.current().filter(~F.col(IS_DELETE)).select("customer_id", "updated_at", "payload")
 
 
-def change_feed_stream(spark: SparkSession, source: DataFrame, root: str, checkpoint: str) -> KeyedUpsert:
+def change_feed_stream(spark: SparkSession, source: DataFrame, root: str, checkpoint: str) -> KeyedTable:
     """Apply change-feed rows to a current-state table; winning deletes stay as state."""
 
     def prepare(batch: DataFrame) -> DataFrame:
@@ -85,7 +109,7 @@ def change_feed_stream(spark: SparkSession, source: DataFrame, root: str, checkp
     return state
 
 
-def profile_updates_stream(spark: SparkSession, source: DataFrame, root: str, checkpoint: str) -> KeyedUpsert:
+def profile_updates_stream(spark: SparkSession, source: DataFrame, root: str, checkpoint: str) -> KeyedTable:
     """Apply soft-delete profile updates to a current-state table."""
 
     def prepare(batch: DataFrame) -> DataFrame:
@@ -124,7 +148,7 @@ def version_history_stream(
     def prepare(batch: DataFrame) -> DataFrame:
         return stage(batch, spec, clock).select(*version_cols)
 
-    history_stream(source, history, checkpoint, prepare)
+    upsert_stream(source, history, checkpoint, prepare)
     return history
 
 

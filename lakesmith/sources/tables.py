@@ -2,9 +2,8 @@
 
 Raw tables are Parquet datasets read with a declared schema (nothing is
 inferred at read time).  Catalog tables are created with ordinary Spark SQL DDL
-``USING parquet``; without a transactional table format, "overwrite" of a
-curated table is done by writing a new version folder (see
-:mod:`lakesmith.streaming.store`), never by rewriting a folder being read.
+``USING parquet``. Curated tables are kept current by overwriting the
+partitions that a batch touches (see :mod:`lakesmith.streaming.store`).
 """
 
 from __future__ import annotations
@@ -92,26 +91,16 @@ def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in rows}
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists", dynamic: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_by``.
 
+    With ``dynamic``, mode "overwrite" replaces only the partitions that ``df`` has rows for.
+
     Rows are first clustered on the partition columns with a ``rebalance``
     hint, so each task writes few partition folders (few, large files rather
     than one small file per task and partition), while adaptive execution
     splits a hot partition value over several tasks instead of one.
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer_df.write.mode(mode).partitionBy(*partition_by).parquet(path)
-
-
-def publish_table(df: DataFrame, name: str, location: str, partition_by: Sequence[str], comment: str | None = None, properties: dict[str, str] | None = None) -> None:
-    """Write all rows of ``df`` as the catalog table ``name``, one partition for each distinct value.
-
-    A partition column would read an empty text back as NULL, so the table keeps the columns
-    themselves and is partitioned by a copy of them (``<column>_partition``) in which texts
-    start with ``=``.
-    """
-    copies = {f"{c}_partition": F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("null")) for c in partition_by}
-    rows = df.withColumns(copies)
-    create_table(df.sparkSession, name, rows.schema, location, partition_by=list(copies), comment=comment, properties=properties)
-    rows.hint("rebalance", *copies).write.insertInto(name, overwrite=True)
+    overwrite = "dynamic" if dynamic else "static"
+    writer_df.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy(*partition_by).parquet(path)

@@ -16,18 +16,16 @@ the stored state of their key instead of being dropped.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakesmith.operators.changes import history_ranges
 from lakesmith.plans.silver import SilverJob
 from lakesmith.session import path_exists, read_text, write_text
-from lakesmith.streaming.store import SnapshotTable, next_batch_id
-from lakesmith.streaming.upsert import KeyedUpsert
+from lakesmith.streaming.store import HistoryTable, KeyedTable, next_batch_id
+from lakesmith.streaming.totals import RunningTotals
 
 
 def read_folder(
@@ -116,87 +114,20 @@ def silver_stream(source: DataFrame, job: SilverJob, checkpoint: str) -> None:
 
 def upsert_stream(
     source: DataFrame,
-    upsert: KeyedUpsert,
+    table: KeyedTable | HistoryTable | RunningTotals,
     checkpoint: str,
     prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> None:
-    """Merge each micro-batch (after ``prepare``) into a keyed snapshot table.
+    """Merge each micro-batch (after ``prepare``) into a table of current rows, version history or totals.
 
-    The prepared batch is persisted for the few actions of one merge and
-    released afterwards.
+    The prepared batch is persisted for the few actions of one merge and released afterwards.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            upsert.apply(rows, batch_id)
+            table.upsert(rows, batch_id)
         finally:
             rows.unpersist()
 
-    _foreach(source, checkpoint, upsert.table.root, handle)
-
-
-class HistoryTable:
-    """Type 2 history kept incrementally: only keys a batch touches are recomputed.
-
-    A version is one row per (key, sequence); each batch's versions are ranked
-    with the stored versions of the same keys (``tie_orders`` pick one row per
-    key and sequence), and ranges are rebuilt in the key buckets that the batch touches. A
-    late version therefore splits the range it falls in.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        version_schema: T.StructType,
-        keys: Sequence[str],
-        sequence_by: str,
-        tie_orders: Callable[[], Sequence[Column]],
-    ):
-        self.keys = tuple(keys)
-        self.sequence_by = sequence_by
-        self.tie_orders = tie_orders
-        self.version_schema = version_schema
-        value_fields = [f for f in version_schema.fields if f.name != sequence_by]
-        schema = T.StructType(
-            value_fields
-            + [
-                T.StructField("valid_from", version_schema[sequence_by].dataType),
-                T.StructField("valid_to", version_schema[sequence_by].dataType),
-                T.StructField("is_current", T.BooleanType()),
-            ]
-        )
-        self.table = SnapshotTable(spark, root, schema, keys=self.keys)
-
-    def _versions(self, history: DataFrame) -> DataFrame:
-        return history.withColumnRenamed("valid_from", self.sequence_by).select(*self.version_schema.fieldNames())
-
-    def apply(self, batch_versions: DataFrame, batch_id: int) -> None:
-        incoming = batch_versions.select(*self.version_schema.fieldNames())
-        self.table.update(incoming, batch_id, self.keys, self._ranges, self._versions)
-
-    def _ranges(self, versions: DataFrame) -> DataFrame:
-        out = history_ranges(versions, self.keys, self.sequence_by, self.tie_orders())
-        return out.select(*self.table.schema.fieldNames())
-
-    def current(self) -> DataFrame:
-        return self.table.read_or_empty()
-
-
-def history_stream(
-    source: DataFrame,
-    history: HistoryTable,
-    checkpoint: str,
-    prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
-) -> None:
-    """Maintain a type 2 history from a stream of versions."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            history.apply(rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    _foreach(source, checkpoint, history.table.root, handle)
+    _foreach(source, checkpoint, table.root, handle)

@@ -1,15 +1,11 @@
-"""Batch-addressed outputs and versioned snapshots on plain Parquet.
+"""Outputs of incremental jobs on ordinary Parquet tables.
 
-Without a transactional table format, every write of an incremental job goes
-to a folder named after its batch id:
-
-* append-style outputs (raw copy, staging, metrics, change rows) live in
+* Append-style outputs (raw copy, staging, metrics, change rows) live in
   ``<dataset>/batch_id=<n>/``; a replayed batch overwrites only its own
-  folder, so nothing is written twice;
-* a keyed table (the curated state) is a series of published versions.
-  Version ``n`` is built from the newest published version *older* than ``n``
-  plus batch ``n``, so a replay rebuilds the same version, and only the
-  partitions that change are rewritten (see :class:`SnapshotTable`).
+  folder, so nothing is written twice.
+* Keyed tables (current rows, version history) are partitioned Parquet tables
+  that Spark updates in place: a batch overwrites the partitions it touches
+  (``partitionOverwriteMode=dynamic``) and leaves the others alone.
 
 Folders are listed through Hadoop's FileSystem API, so this works on any
 Hadoop-compatible store.
@@ -17,22 +13,19 @@ Hadoop-compatible store.
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakesmith.operators.changes import CHANGE_TYPE, INSERT, POSTIMAGE, PREIMAGE, history_ranges
 from lakesmith.operators.dedup import top_one
-from lakesmith.session import list_children, path_exists, read_text, write_text
-from lakesmith.sources.tables import write_partitioned
+from lakesmith.session import list_children, path_exists
+from lakesmith.sources.tables import create_table, write_partitioned
 
 BATCH_COLUMN = "batch_id"
-VERSION_PREFIX = "v="
-MANIFESTS = "_versions"
 
 
 def batch_path(dataset: str, batch_id: int) -> str:
@@ -78,123 +71,254 @@ def read_batches(
     return df.select(*cols, BATCH_COLUMN) if with_batch_id else df.select(*cols)
 
 
-PART = "lake_partition"
-#: Folders of a table that is not partitioned by columns: keys are dealt over them by hash.
-KEY_BUCKETS = 64
+#: Types that come back from a partition folder's name as they were written.
+FOLDER_TYPES = (T.DateType, T.IntegerType, T.LongType)
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+FOLDER = "__folder"
+DIFFERS = "__differs"
 
 
-class SnapshotTable:
-    """A keyed table kept as versions that share their unchanged partitions.
+def null_safe(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    return reduce(lambda x, y: x & y, [left[c].eqNullSafe(right[c]) for c in columns])
 
-    Rows lie in folders named by their partition values (``partition_by``) or, without
-    those, by a hash of their key (``keys``). The columns themselves stay in the files, so
-    an empty text, a NULL and any date come back as they were. A version writes only the
-    folders it changes, under a new path for each attempt, and then publishes
-    ``_versions/<n>.json``, which maps every live folder to the path that holds its files.
-    Readers see published versions only, also while a batch is replayed.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = (), keys: Sequence[str] = ()):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.partition_by = tuple(partition_by)
-        self.keys = tuple(keys)
+def _text_label(column: str) -> Column:
+    """A folder name for a text: a readable part and a digest, as '' and NULL would share a folder."""
+    shown = F.regexp_replace(F.substring(F.col(column).cast("string"), 1, 40), "[^A-Za-z0-9]", "_")
+    return F.coalesce(F.concat(shown, F.lit("-"), F.substring(F.md5(F.col(column).cast("string")), 1, 12)), F.lit("null"))
 
-    # Versions and manifests ------------------------------------------------------
-    @property
-    def manifest_dir(self) -> str:
-        return f"{self.root}/{MANIFESTS}"
 
-    def versions(self) -> list[int]:
-        """Published versions, oldest first."""
-        names = list_children(self.spark, self.manifest_dir)
-        return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+class PartitionedTable:
+    """A Parquet table partitioned by columns or, without those, by a hash of its key.
 
-    def latest(self, before: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if before is None or v < before]
-        return candidates[-1] if candidates else None
+    Dates and integers are partition columns themselves, and so are texts named in ``plain``,
+    which must not be empty. Any other column stays in the files
+    and a label made from it (``<column>_partition``) names the folder, so every value comes
+    back as it was. Keys are dealt over as many buckets as the session has shuffle
+    partitions when the table is first written; the folders record that number.
+    """
 
-    def _manifest(self, version: int) -> dict:
-        return json.loads(read_text(self.spark, f"{self.manifest_dir}/{int(version)}.json"))
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], partition_by: Sequence[str] = (), plain: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, tuple(keys)
+        self.partition_by, self.plain = tuple(partition_by), tuple(plain)
+        self._buckets: int | None = None
+        # Spark lists each of many folders in a task of its own otherwise
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
 
-    def manifest(self, version: int) -> dict[str, str]:
-        """Live folders of a version and the path below the root that each lies in."""
-        return self._manifest(version)["partitions"]
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
 
-    def path(self, version: int) -> str:
-        """Where the folders written by ``version`` itself lie."""
-        return f"{self.root}/{self._manifest(version)['path']}"
+    def buckets(self) -> int:
+        if self._buckets is None:
+            known = [int(x.split("=")[1]) for x in list_children(self.spark, self.path) if x.startswith("buckets=")]
+            self._buckets = known[0] if known else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._buckets
 
-    def label(self) -> Column:
-        """The folder of a row: a readable part of its values and a digest of them."""
+    def partitions(self) -> dict[str, Column]:
+        """The partition columns and how they follow from a row."""
         if not self.partition_by:
-            return F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS)).cast("string") if self.keys else F.lit("all")
-        values = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in self.partition_by]))
-        shown = F.concat_ws("_", *[F.regexp_replace(F.substring(F.col(c).cast("string"), 1, 40), "[^A-Za-z0-9-]", "_") for c in self.partition_by])
-        return F.concat(shown, F.lit("."), F.substring(F.md5(values), 1, 12))
-
-    # Reading -----------------------------------------------------------------------
-    def _read_folders(self, entries: dict[str, str]) -> DataFrame:
-        if not entries:
+            return {"buckets": F.lit(self.buckets()), "key_bucket": F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets())).cast("int")}
+        direct = lambda c: c in self.plain or isinstance(self.schema[c].dataType, FOLDER_TYPES)
+        return {c if direct(c) else f"{c}_partition": F.col(c) if direct(c) else _text_label(c) for c in self.partition_by}
+
+    def folder(self) -> Column:
+        """The folder of a row below the table's path."""
+        return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(NULL_FOLDER))) for name, value in self.partitions().items()])
+
+    def stored_schema(self) -> T.StructType:
+        """The table's columns, with the partition columns last."""
+        names = self.partitions()
+        kinds = {n: self.schema[n].dataType if n in self.schema.names else T.StringType() if self.partition_by else T.IntegerType() for n in names}
+        return T.StructType([f for f in self.schema.fields if f.name not in names] + [T.StructField(n, kind) for n, kind in kinds.items()])
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those in some folders; the other folders' files aren't opened."""
+        if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{path}/{folder}" for folder, path in sorted(entries.items())])
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """A published version (default: the newest) with the declared column order."""
-        if version is None:
-            version = self.latest()
-        if version is None:
-            return None
-        return self._read_folders(self.manifest(version))
-
-    def read_or_empty(self, version: int | None = None) -> DataFrame:
-        df = self.read(version)
-        return df if df is not None else self.spark.createDataFrame([], self.schema)
-
-    def changed(self, before: int | None, after: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of two versions in the folders that differ between them."""
-        old, new = self.manifest(before) if before is not None else {}, self.manifest(after)
-        differ = {x for x in old.keys() | new.keys() if old.get(x) != new.get(x)}
-        pick = lambda entries: self._read_folders({x: y for x, y in entries.items() if x in differ})
-        return pick(old), pick(new)
-
-    # Writing -----------------------------------------------------------------------
-    def _write(self, df: DataFrame, version: int, kept: dict[str, str]) -> None:
-        path = f"{VERSION_PREFIX}{int(version)}-{uuid.uuid4().hex[:12]}"
-        write_partitioned(df.select(*self.schema.fieldNames(), self.label().alias(PART)), f"{self.root}/{path}", [PART], mode="overwrite")
-        written = {x: path for x in list_children(self.spark, f"{self.root}/{path}") if x.startswith(f"{PART}=")}
-        body = json.dumps({"version": int(version), "path": path, "partitions": kept | written}, sort_keys=True)
-        write_text(self.spark, f"{self.manifest_dir}/{int(version)}.json", body)
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Publish a complete version."""
-        self._write(df, version, {})
-
-    def update(self, incoming: DataFrame, version: int, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], shape: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
-        """Publish ``version`` = the one before with ``incoming`` combined into the folders it touches.
-
-        Touched are the folders of the incoming rows and those that hold a stored row of an
-        incoming key; a join of keys finds them, and only their names reach the driver, as the
-        manifest's do. ``combine`` gets all their rows, stored (brought into the form of
-        ``incoming`` by ``shape``) and incoming, and returns their new content.
+        stored = self.stored_schema()
+        rows = self.spark.read.schema(stored).parquet(self.path)
+        if folders is not None:
+            names = [F.concat(F.lit(f"{n}="), F.coalesce(F.col(n).cast("string"), F.lit(NULL_FOLDER))) for n in self.partitions()]
+            rows = rows.filter(F.concat_ws("/", *names).isin(list(folders)))
+        return rows.select(*self.schema.names)
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The folders that ``rows`` belong to: at most as many as the table has partitions."""
+        return [x[0] for x in rows.select(self.folder()).distinct().collect()]
+
+    def overwrite(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Replace the partitions that ``rows`` has rows for; ``rows`` may come from this table."""
+        parts = self.partitions()
+        named = rows.select(*self.schema.names).withColumns({n: value for n, value in parts.items() if n not in self.schema.names})
+        write_partitioned(named, self.path, list(parts), mode, dynamic=True)
+
+    def append(self, rows: DataFrame) -> None:
+        self.overwrite(rows, "append")
+
+    def replace(self, gone: DataFrame, on: Sequence[str], added: DataFrame, folders: Sequence[str]) -> None:
+        """In ``folders``, remove the rows that match ``gone`` in the columns ``on`` and add the rows ``added``.
+
+        Doing it again changes nothing, so a half-written replacement is mended by a rerun.
         """
-        previous = self.latest(before=version)
-        if previous is None:
-            self.write(combine(incoming), version)
+        stored, gone = self.read(folders), gone.select(*on).distinct()
+        self.overwrite(stored.join(gone, null_safe(stored, gone, on), "left_anti").unionByName(added.select(*self.schema.names)))
+        # a partition that lost all its rows had none to be overwritten with
+        if not (left := set(folders) - set(self.folders_of(added))):
             return
-        base = self.manifest(previous)
-        on = lambda a, b: reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
-        stored, fresh = self._read_folders(base).select(*keys, self.label().alias(PART)), incoming.select(*keys).distinct()
-        labels = stored.join(fresh, on(stored, fresh), "left_semi").select(PART)
-        if self.partition_by:
-            labels = labels.union(incoming.select(self.label().alias(PART)))
-        elif self.keys:
-            labels = fresh.select(self.label().alias(PART))  # stored rows of a key lie in its own bucket
-        touched = {f"{PART}={x[PART]}" for x in labels.distinct().collect()}
-        rows = shape(self._read_folders({x: y for x, y in base.items() if x in touched}))
-        self._write(combine(rows.unionByName(incoming.select(*rows.columns))), version, {x: y for x, y in base.items() if x not in touched})
-
-    def merge(self, incoming: DataFrame, version: int, keys: Sequence[str], orders: Sequence[Column]) -> None:
-        """Publish ``version`` = the best row of each key over the version before and ``incoming``."""
-        self.update(incoming.select(*self.schema.fieldNames()), version, keys, lambda rows: top_one(rows, keys, orders))
+        stored = self.read(sorted(left))
+        self._empty(self.folders_of(stored.join(gone, null_safe(stored, gone, on), "left_semi")))
+
+    def _empty(self, folders: Sequence[str]) -> None:
+        """Leave these partitions without rows."""
+        files = T.StructType([f for f in self.stored_schema().fields if f.name not in self.partitions()])
+        for folder in folders:
+            self.spark.createDataFrame([], files).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def erase(self, covered: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Remove the rows for which ``covered`` adds a true ``_covered``; returns the folders rewritten.
+
+        Only partitions that hold such rows are rewritten. Erasing again finds nothing.
+        """
+        doomed = lambda rows: covered(rows).filter("_covered")
+        folders = self.folders_of(doomed(self.read()))
+        if folders:
+            self.overwrite(covered(self.read(folders)).filter("not _covered"))
+            self._empty(self.folders_of(doomed(self.read(folders))))
+        return folders
+
+    def publish(self, name: str, comment: str = "", properties: dict[str, str] | None = None) -> None:
+        """Make the table readable as ``name`` in the catalog, with all partitions it has now."""
+        create_table(self.spark, name, self.stored_schema(), self.path, list(self.partitions()), comment, properties)
+        self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
+
+class KeyedTable:
+    """The best row of each key, kept current batch by batch.
+
+    "Best row of each key" under a total order is associative and idempotent, so the table
+    doesn't depend on how rows were split into batches, in what order the batches came or
+    whether one was replayed. No lateness bound is needed.
+
+    A batch first writes the rows that it changes to ``changes/batch_id=<n>`` and then
+    applies them to the table. A replay finds them there and applies them again. Where the
+    table is partitioned by columns, ``places`` remembers in which folders each key has been,
+    by buckets of keys, so a batch reads the places of its own buckets, not the whole table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+        orders: Callable[[], Sequence[Column]], partition_by: Sequence[str] = (),
+        compare: Sequence[str] | None = None, record_changes: bool = False,
+    ):
+        self.spark, self.root, self.schema, self.keys, self.orders = spark, root.rstrip("/"), schema, tuple(keys), orders
+        self.table = PartitionedTable(spark, f"{self.root}/table", schema, keys, partition_by)
+        place = T.StructType([*[schema[k] for k in keys], T.StructField(FOLDER, T.StringType())])
+        self.places = PartitionedTable(spark, f"{self.root}/places", place, keys)
+        self.compare = [c for c in schema.names if c not in keys] if compare is None else list(compare)
+        self.record_changes = record_changes
+        self.change_schema = T.StructType([*schema.fields, T.StructField(CHANGE_TYPE, T.StringType()), T.StructField(DIFFERS, T.BooleanType())])
+
+    def current(self) -> DataFrame:
+        return self.table.read()
+
+    def changes(self) -> DataFrame:
+        """The change rows of each batch (``batch_id``), for batches written with ``record_changes``."""
+        rows = read_batches(self.spark, f"{self.root}/changes", self.change_schema, with_batch_id=True)
+        return rows.filter(DIFFERS).select(*self.keys, *self.compare, CHANGE_TYPE, BATCH_COLUMN)
+
+    def _folders_with(self, keys: DataFrame) -> list[str]:
+        """The folders that may hold a stored row of ``keys``."""
+        if not self.table.partition_by:
+            return self.table.folders_of(keys)
+        if not path_exists(self.spark, f"{self.places.path}/_SUCCESS"):
+            places = self.table.read().select(*self.keys, self.table.folder().alias(FOLDER))
+            self.places.overwrite(places)
+        near = self.places.read(self.places.folders_of(keys))
+        return [x[0] for x in near.join(keys, null_safe(near, keys, self.keys), "left_semi").select(FOLDER).distinct().collect()]
+
+    def _changed_by(self, incoming: DataFrame) -> DataFrame:
+        """The stored row and the new row of each key for which ``incoming`` has a better one."""
+        best = top_one(incoming.select(*self.schema.names), self.keys, self.orders())
+        rows = best.withColumn("__stored", F.lit(False))
+        if self.table.exists():
+            keys = incoming.select(*self.keys).distinct()
+            stored = self.table.read(self._folders_with(keys))
+            stored = stored.join(keys, null_safe(stored, keys, self.keys), "left_semi")
+            rows = rows.unionByName(stored.withColumn("__stored", F.lit(True)))
+        own = Window.partitionBy(*self.keys)
+        ranked = rows.withColumn("__rank", F.row_number().over(own.orderBy(*self.orders(), F.col("__stored").desc())))
+        kind = F.when(F.col("__stored"), PREIMAGE).when(F.max("__stored").over(own), POSTIMAGE).otherwise(INSERT)
+        ranked = ranked.withColumns({
+            "__new": F.max((F.col("__rank") == 1) & ~F.col("__stored")).over(own),
+            CHANGE_TYPE: kind,
+            DIFFERS: (kind == INSERT) | (F.size(F.collect_set(F.struct(*self.compare)).over(own)) > 1),
+        })
+        return ranked.filter("__new").select(*self.change_schema.names)
+
+    def change_stream(self) -> DataFrame:
+        """The change rows as a stream, each read once; for tables written with ``record_changes``."""
+        schema = T.StructType([*self.change_schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        return self.spark.readStream.schema(schema).parquet(f"{self.root}/changes").filter(DIFFERS).drop(DIFFERS)
+
+    def erase(self, covered: Callable[[DataFrame], DataFrame]) -> None:
+        """Remove current rows, those in the written changes, and the places of keys that are gone.
+
+        Rewritten changes look new to a `change_stream`, so let its readers catch up first and
+        give them a new checkpoint afterwards.
+        """
+        self.table.erase(covered)
+        if path_exists(self.spark, f"{self.root}/changes"):
+            schema = T.StructType([*self.change_schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+            PartitionedTable(self.spark, f"{self.root}/changes", schema, self.keys, [BATCH_COLUMN]).erase(covered)
+        if self.places.exists():
+            held = self.table.read().select(*self.keys, F.lit(True).alias("_held"))
+            gone = lambda rows: rows.join(held, null_safe(rows, held, self.keys), "left").select(*[rows[c] for c in rows.columns], F.col("_held").isNull().alias("_covered"))
+            self.places.erase(gone)
+
+    def upsert(self, incoming: DataFrame, batch_id: int) -> list[str]:
+        """Merge a batch; returns the folders of the table that it wrote."""
+        if not self.record_changes and not self.table.exists():
+            self.table.overwrite(top_one(incoming.select(*self.schema.names), self.keys, self.orders()))
+            return [""]
+        log = batch_path(f"{self.root}/changes", batch_id)
+        if not path_exists(self.spark, f"{log}/_SUCCESS"):
+            write_batch(self._changed_by(incoming), f"{self.root}/changes", batch_id)
+        changes = self.spark.read.schema(self.change_schema).parquet(log)
+        folders = self.table.folders_of(changes)
+        if folders:
+            new = changes.filter(F.col(CHANGE_TYPE) != PREIMAGE)
+            if self.table.partition_by and self.places.exists():
+                self.places.append(new.select(*self.keys, self.table.folder().alias(FOLDER)))
+            self.table.replace(changes, self.keys, new, folders)
+        return folders
+
+
+class HistoryTable:
+    """Type 2 history kept incrementally: only the keys that a batch touches are recomputed.
+
+    A version is one row per (key, sequence). Each batch's versions are ranked with the stored
+    versions of the same keys (``tie_orders`` pick one row per key and sequence) and their
+    ranges rebuilt, so a late version splits the range it falls in.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version_schema: T.StructType, keys: Sequence[str], sequence_by: str, tie_orders: Callable[[], Sequence[Column]]):
+        self.root, self.keys, self.sequence_by, self.tie_orders, self.version_schema = root.rstrip("/"), tuple(keys), sequence_by, tie_orders, version_schema
+        time = version_schema[sequence_by].dataType
+        ranges = [T.StructField("valid_from", time), T.StructField("valid_to", time), T.StructField("is_current", T.BooleanType())]
+        schema = T.StructType([f for f in version_schema.fields if f.name != sequence_by] + ranges)
+        self.table = PartitionedTable(spark, f"{self.root}/table", schema, keys)
+
+    def upsert(self, versions: DataFrame, batch_id: int) -> None:
+        incoming = versions.select(*self.version_schema.names).filter(F.col(self.sequence_by).isNotNull()).dropna(subset=list(self.keys))
+        keys = incoming.select(*self.keys).distinct()
+        folders = self.table.folders_of(keys)
+        if folders:
+            stored = self.table.read(folders)
+            same = null_safe(stored, keys, self.keys)
+            known = stored.join(keys, same, "left_semi").withColumnRenamed("valid_from", self.sequence_by).select(*self.version_schema.names)
+            rebuilt = history_ranges(known.unionByName(incoming), self.keys, self.sequence_by, self.tie_orders())
+            self.table.overwrite(stored.join(keys, same, "left_anti").unionByName(rebuilt.select(*self.table.schema.names)))
+
+    def current(self) -> DataFrame:
+        return self.table.read()

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "bronze_customers", "bronze_orders", "order_line_versions", "profile_updates",
-    "customer_change_feed", "events", "lineitem", "orders", "customer",
+    "customer_change_feed", "customer_deletions", "events", "lineitem", "orders", "customer",
 )
 VOLATILE = {"_ingested_at"}
 

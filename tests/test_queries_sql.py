@@ -5,7 +5,9 @@ import pytest
 from compare import compare, duck
 from lakesmith.plans import catalog as CT
 from lakesmith.plans import configured as CF
+from lakesmith.plans import customer_orders as CO
 from lakesmith.plans import customers as C
+from lakesmith.plans import deletions as D
 from lakesmith.plans import events as E
 from lakesmith.plans import lineitem as L
 from lakesmith.plans import order_lines as OL
@@ -70,6 +72,11 @@ CASES = {
     "profile_distinct_keys": (PR.profile_distinct_keys, PR.PROFILE_DISTINCT_KEYS_SQL),
     "profile_conditional_counts": (PR.profile_conditional_counts, PR.PROFILE_CONDITIONAL_COUNTS_SQL),
     "profile_table": (PR.profile_table, PR.PROFILE_TABLE_SQL),
+    "orders_with_customer_at_order_time": (CO.orders_with_customer_at_order_time, CO.ORDERS_WITH_CUSTOMER_AT_ORDER_TIME_SQL),
+    "customer_order_summary": (CO.customer_order_summary, CO.CUSTOMER_ORDER_SUMMARY_SQL),
+    "monthly_orders_restated": (CO.monthly_orders_restated, CO.monthly_orders_sql([f"{y}-{m:02}-01" for y in range(2022, 2026) for m in range(1, 13)])),
+    "customers_current_with_deletes": (D.customers_current_with_deletes, D.CUSTOMERS_CURRENT_WITH_DELETES_SQL),
+    "customers_erased_from_all_layers": (D.customers_erased_from_all_layers, D.CUSTOMERS_ERASED_FROM_ALL_LAYERS_SQL),
     "lineitem_composite_dedup": (L.lineitem_composite_dedup, L.LINEITEM_COMPOSITE_DEDUP_SQL),
 }
 
