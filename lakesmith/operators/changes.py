@@ -158,6 +158,26 @@ def change_rows(
     return exploded.select(*keys, *[F.col(f"__c.{c}").alias(c) for c in compare], F.col(f"__c.{CHANGE_TYPE}"))
 
 
+def rows_in_changed_buckets(new: DataFrame, old: DataFrame, keys: Sequence[str], columns: Sequence[str], buckets: int = 1 << 16) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables in the key buckets whose contents differ.
+
+    A bucket's checksums are sums over hashes of its rows, so row order doesn't matter and each
+    task sums its own rows first. Two 64-bit sums and a row count make equal checksums of
+    different buckets as good as impossible. Only rows of the buckets that differ are left to
+    be shuffled and joined; take about one bucket for every hundred rows.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("__bucket")
+    # fields as a struct's text, as a hash of columns skips NULLs
+    row = F.to_json(F.struct(*keys, *columns), {"ignoreNullFields": "false"})
+    # halves of 32 bits, whose sums can't overflow
+    halves = [F.shiftrightunsigned(F.xxhash64(F.lit(seed), row), shift).bitwiseAND(F.lit(0xFFFFFFFF)) for seed in (1, 2) for shift in (0, 32)]
+    sums = lambda df, sign: df.groupBy(bucket).agg(F.count("*").alias("n"), *[F.sum(h).alias(f"s{i}") for i, h in enumerate(halves)]).selectExpr("__bucket", f"{sign} * n as n", *[f"{sign} * s{i} as s{i}" for i in range(4)])
+    totals = sums(new, 1).unionByName(sums(old, -1)).groupBy("__bucket").agg(*[F.sum(c).alias(c) for c in ("n", "s0", "s1", "s2", "s3")])
+    differ = totals.filter("n != 0 or s0 != 0 or s1 != 0 or s2 != 0 or s3 != 0").select("__bucket")
+    inside = lambda df: df.withColumn("__bucket", bucket).join(differ, "__bucket", "left_semi").drop("__bucket")
+    return inside(new), inside(old)
+
+
 def detect_changes(
     new: DataFrame,
     old: DataFrame,

@@ -40,6 +40,31 @@ def approx_distinct_keys(df: DataFrame, table_name: str, keys: Sequence[str], rs
     )
 
 
+#: Precision of the stored sketches: 2^14 registers (16 KB), about 0.8 % standard error.
+SKETCH_BITS = 14
+
+
+def monthly_summaries(df: DataFrame, time: str, keys: Sequence[str]) -> DataFrame:
+    """One row per month of ``time`` with its rows and a mergeable sketch of each key's values."""
+    month = F.to_date(F.date_trunc("month", time)).alias("month")
+    return df.groupBy(month).agg(F.count("*").alias("row_count"), *[F.hll_sketch_agg(k, SKETCH_BITS).alias(k) for k in keys])
+
+
+def distinct_by_period(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows and different keys of every span of months, from `monthly_summaries` alone.
+
+    Each first month's periods grow month by month, so a period costs one merge.
+    """
+    months = sorted(r[0] for r in summaries.select("month").distinct().collect())  # one row per month
+    first = F.explode(F.filter(F.array(*[F.lit(m) for m in months]), lambda m: m <= F.col("month")))
+    spans = summaries.withColumn("first_month", first) if months else summaries.withColumn("first_month", F.col("month"))
+    so_far = Window.partitionBy("first_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.select(
+        "first_month", F.col("month").alias("last_month"), F.sum("row_count").over(so_far).alias("row_count"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(k).over(so_far)).alias(k) for k in keys],
+    )
+
+
 def count_where(predicate: Column) -> Column:
     """Rows matching ``predicate``; 0 (not NULL) when none do."""
     return F.count_if(F.coalesce(predicate, F.lit(False))).cast("bigint")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import hash_order, row_hash
 from lakesmith.operators import transforms as T
-from lakesmith.operators.changes import detect_changes, history_ranges
+from lakesmith.operators.changes import detect_changes, history_ranges, rows_in_changed_buckets
 from lakesmith.operators.dedup import best_rows
 from lakesmith.operators.profile import sorted_with_position
 from lakesmith.plans.common import EARLIER_STATE_CUTOFF, loaded_before, raw, table_spec
@@ -131,16 +131,25 @@ def cdc_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.select("customer_id", "email", "age", "country", "valid_from", "valid_to", "is_current")
 
 
-def detect_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated rows new or changed between the state of mid-2024 and now.
-
-    Each state is a table of its own; the two are compared on a hash of the business columns.
-    """
+def _two_states(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The curated customers as of mid-2024 and now, each a table of its own, with a hash of the business columns."""
     spec, source, root = table_spec("customers"), _customers(spark, base_dir), new_run_dir(spark, "customers-changes")
     before = run_batch(spark, spec, source.filter(loaded_before("loaded_at", EARLIER_STATE_CUTOFF)), f"{root}/before")
     after = run_batch(spark, spec, source, f"{root}/after")
-    old = before.current().withColumn("__h", row_hash(CUSTOMER_HASH_COLUMNS))
-    new = after.current().withColumn("__h", row_hash(CUSTOMER_HASH_COLUMNS))
+    return tuple(job.current().withColumn("__h", row_hash(CUSTOMER_HASH_COLUMNS)) for job in (before, after))
+
+
+def detect_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated rows new or changed between the state of mid-2024 and now."""
+    old, new = _two_states(spark, base_dir)
+    changed = detect_changes(new, old, ["customer_id"], "__h")
+    return changed.select("customer_id", "email", "age", "country", "updated_at", "change")
+
+
+def changed_rows_by_checksum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As `detect_row_changes`, but rows are joined only where checksums of key buckets differ."""
+    old, new = _two_states(spark, base_dir)
+    new, old = rows_in_changed_buckets(new, old, ["customer_id"], ["email", "age", "country", "updated_at"])
     changed = detect_changes(new, old, ["customer_id"], "__h")
     return changed.select("customer_id", "email", "age", "country", "updated_at", "change")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import row_hash, value_order
-from lakesmith.operators.dedup import best_rows
+from lakesmith.operators.dedup import Deduplication, best_rows
 from lakesmith.plans.common import FIRST_RUN_CUTOFF, loaded_before, raw
 from lakesmith.plans.silver import run_batch
 from lakesmith.session import new_run_dir
@@ -45,8 +45,8 @@ def dedup_composite(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_configured(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest version per line, a missing one above all, then the earliest time, then the hash."""
-    order = [F.col("version_number").desc_nulls_first(), F.col("updated_at").asc_nulls_last()]
-    return best_rows(_lines(spark, base_dir), LINE_KEY, order)
+    order = (F.col("version_number").desc_nulls_first(), F.col("updated_at").asc_nulls_last())
+    return Deduplication(LINE_KEY, order).apply(_lines(spark, base_dir))
 
 
 def dedup_without_hash(spark: SparkSession, base_dir: str) -> DataFrame:

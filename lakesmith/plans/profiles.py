@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakesmith.functions import reference_sql as R
 from lakesmith.functions.hashing import hash_order
 from lakesmith.operators.changes import apply_deletes, history_ranges
-from lakesmith.operators.dedup import CHANGE_TYPE, IS_DELETE, best_rows, feed_delete
+from lakesmith.operators.dedup import CHANGE_TYPE, IS_DELETE, Deduplication, best_rows, feed_delete
 from lakesmith.operators.dedup import union_by_name as union_relations
 from lakesmith.plans.common import raw
 
@@ -46,7 +46,8 @@ def dedup_soft_delete(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_soft_delete_lose_null_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """As dedup_soft_delete, but rows with a NULL flag are dropped (legacy option)."""
-    return _newest(_updates(spark, base_dir).filter("is_deleted is not null"), F.col("is_deleted"))
+    newest = (F.col("updated_at").desc_nulls_last(),)
+    return Deduplication(("customer_id",), newest, "flag", "is_deleted", null_flags="drop").apply(_updates(spark, base_dir))
 
 
 def dedup_hard_delete(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions import reference_sql as R
 from lakesmith.functions.parse import parse_decimal
-from lakesmith.operators.profile import approx_distinct_keys, count_where, distinct_keys, row_count
-from lakesmith.plans.common import raw
+from lakesmith.operators.profile import approx_distinct_keys, count_where, distinct_by_period, distinct_keys, monthly_summaries, row_count
+from lakesmith.plans.common import FIRST_RUN_CUTOFF, loaded_before, raw
+from lakesmith.session import new_run_dir
+from lakesmith.streaming.store import PartitionedTable
 
 # The raw tables and the key of each.
 RAW_TABLE_KEYS = {
@@ -38,6 +40,20 @@ def profile_approx_distinct_keys(spark: SparkSession, base_dir: str) -> DataFram
     return _union([approx_distinct_keys(raw(spark, base_dir, t), t, k) for t, k in RAW_TABLE_KEYS.items()])
 
 
+def distinct_keys_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different orders and customers of every span of load months, from stored monthly summaries.
+
+    Two runs store the summaries; the second adds the months from 2024 on and leaves the
+    others' files alone.
+    """
+    rows, keys = raw(spark, base_dir, "bronze_orders"), ["order_id", "customer_id"]
+    first = loaded_before("loaded_at", FIRST_RUN_CUTOFF)
+    stored = PartitionedTable(spark, new_run_dir(spark, "monthly-keys"), monthly_summaries(rows, "loaded_at", keys).schema, ["month"], ["month"])
+    for arrived in (rows.filter(first), rows.filter(~first)):
+        stored.overwrite(monthly_summaries(arrived, "loaded_at", keys))
+    return distinct_by_period(stored.read(), keys).withColumnsRenamed({"order_id": "approx_orders", "customer_id": "approx_customers"})
+
+
 def bad_amount():
     """A missing amount, or one that reads as a number that is not positive."""
     return F.col("amount").isNull() | (parse_decimal("amount") <= 0)
@@ -96,3 +112,10 @@ UNION ALL
 SELECT 'orders', count(*), count(DISTINCT order_id), count(*) FILTER (WHERE order_id IS NULL),
        CAST(NULL AS BIGINT), count(*) FILTER (WHERE {_BAD_AMOUNT})
 FROM bronze_orders"""
+DISTINCT_KEYS_BY_PERIOD_SQL = """
+WITH m AS (SELECT DISTINCT CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE) AS month FROM bronze_orders)
+SELECT a.month AS first_month, b.month AS last_month, count(*) AS row_count,
+       count(DISTINCT order_id) AS exact_orders, count(DISTINCT customer_id) AS exact_customers
+FROM m a JOIN m b ON a.month <= b.month
+JOIN bronze_orders o ON CAST(date_trunc('month', timezone('UTC', o.loaded_at)) AS DATE) BETWEEN a.month AND b.month
+GROUP BY a.month, b.month"""

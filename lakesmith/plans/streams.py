@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.functions.hashing import hash_order
+from lakesmith.functions.hashing import hash_order, row_hash
 from lakesmith.plans import profiles
 from lakesmith.plans.customers import CUSTOMER_HASH_COLUMNS
 from lakesmith.plans.orders import ORDER_HASH_COLUMNS
-from lakesmith.plans.silver import SilverJob, curated_order, stage
+from lakesmith.plans.silver import SilverJob, curated_order, hash_columns, stage
 from lakesmith.spec import TableSpec
-from lakesmith.streaming.jobs import copy_stream_to_table, read_stream_table, silver_stream, upsert_stream
+from lakesmith.streaming.jobs import copy_stream_to_table, ranked_state_stream, read_stream_table, silver_stream, upsert_stream
 from lakesmith.streaming.store import HistoryTable, KeyedTable
 from lakesmith.streaming.totals import RunningTotals
 
@@ -61,6 +61,15 @@ def published_stream(spark: SparkSession, spec: TableSpec, source: str, raw: str
     curated.table.publish(target, spec.comment, spec.properties)
 
 
+def current_from_state(spec: TableSpec, source: DataFrame, root: str, checkpoint: str, clock: _dt.datetime | None = None) -> DataFrame:
+    """The current rows of ``spec`` from a stream of raw rows, ranked in Spark's streaming state."""
+    staged = stage(source, spec, clock)
+    sequence, hashed = F.col(spec.sequence_by), hash_columns(spec, staged.columns)
+    arrival = [F.col(spec.arrival_column)] if spec.arrival_column else []
+    rank = F.struct(sequence.isNull(), -F.unix_micros(sequence), row_hash(hashed), *arrival, *[F.col(c).cast("string").alias(f"v{i}") for i, c in enumerate(hashed)])
+    return ranked_state_stream(staged, spec.primary_keys, rank, root, checkpoint)
+
+
 def order_totals_stream(spark: SparkSession, curated: KeyedTable, root: str, checkpoint: str) -> DataFrame:
     """Orders and amounts per order date and status, from the changes of the curated order table."""
     totals = RunningTotals(spark, root, curated.schema, ["order_date", "status"], "amount")

@@ -16,15 +16,17 @@ the stored state of their key instead of being dropped.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakesmith.operators.dedup import top_one
 from lakesmith.plans.silver import SilverJob
 from lakesmith.session import path_exists, read_text, write_text
-from lakesmith.streaming.store import HistoryTable, KeyedTable, next_batch_id
+from lakesmith.streaming.store import HistoryTable, KeyedTable, next_batch_id, read_batches, write_batch
 from lakesmith.streaming.totals import RunningTotals
 
 
@@ -77,7 +79,7 @@ def read_copy(spark: SparkSession, target: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(target)
 
 
-def _foreach(source: DataFrame, checkpoint: str, target: str, handle: Callable[[DataFrame, int], None]) -> None:
+def foreach_batch(source: DataFrame, checkpoint: str, target: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
     """Run ``handle`` on each micro-batch, numbered after all that ``target`` has seen.
 
     A new checkpoint counts its batches from 0 again. The target therefore remembers from
@@ -101,6 +103,7 @@ def _foreach(source: DataFrame, checkpoint: str, target: str, handle: Callable[[
     query = (
         source.writeStream.foreachBatch(numbered)
         .option("checkpointLocation", checkpoint)
+        .outputMode(output_mode)
         .trigger(availableNow=True)
         .start()
     )
@@ -109,7 +112,7 @@ def _foreach(source: DataFrame, checkpoint: str, target: str, handle: Callable[[
 
 def silver_stream(source: DataFrame, job: SilverJob, checkpoint: str) -> None:
     """Run the cleanup job on each micro-batch: raw copy, staging, rules, upsert."""
-    _foreach(source, checkpoint, job.root, lambda batch, batch_id: job.process_batch(batch, batch_id))
+    foreach_batch(source, checkpoint, job.root, lambda batch, batch_id: job.process_batch(batch, batch_id))
 
 
 def upsert_stream(
@@ -130,4 +133,19 @@ def upsert_stream(
         finally:
             rows.unpersist()
 
-    _foreach(source, checkpoint, table.root, handle)
+    foreach_batch(source, checkpoint, table.root, handle)
+
+
+def ranked_state_stream(source: DataFrame, keys: Sequence[str], rank: Column, root: str, checkpoint: str) -> DataFrame:
+    """The row with the smallest ``rank`` of each key, kept in Spark's streaming state; returns the current rows.
+
+    A late row is ranked against the state of its key, so no stored table is read. Each batch
+    writes the winners of the keys it touched, and the newest of those is the current row:
+    winners only ever get better. For many keys, set the session's state store to RocksDB.
+    """
+    spark, columns = source.sparkSession, source.columns
+    best = source.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.min_by(F.struct(*columns), rank).alias("row"))
+    schema = source.schema
+    foreach_batch(best.select("row.*"), checkpoint, root, lambda batch, n: write_batch(batch, f"{root}/winners", n) and None, "update")
+    winners = read_batches(spark, f"{root}/winners", schema, with_batch_id=True)
+    return top_one(winners, keys, [F.col("batch_id").desc()]).select(*columns)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.operators.changes import apply_deletes, change_rows, detect_changes, history_ranges, merge_latest, with_covered
+from lakesmith.operators.changes import apply_deletes, change_rows, detect_changes, history_ranges, merge_latest, rows_in_changed_buckets, with_covered
 from lakesmith.operators.joins import as_of_join
 from lakesmith.plans.deletions import CustomerLayers, CustomersWithDeletions
 from lakesmith.sources.tables import table_properties
@@ -234,3 +234,12 @@ def test_as_of_join_matches_all_pairs(spark):
         return max(known)[::-1] if known else (None, None)
 
     assert sorted((r.id, r.v, r.since) for r in found.collect()) == [(i, *expected(k, t)) for i, k, t in rows]
+
+
+def test_only_rows_of_changed_buckets_are_compared(spark):
+    schema = "k int, v string, w string"
+    old = spark.createDataFrame([(i, "x", None) for i in range(1000)], schema)
+    new = old.withColumn("v", F.when(F.col("k") == 7, "y").otherwise(F.col("v"))).withColumn("w", F.when(F.col("k") == 9, "x")).withColumn("v", F.when(F.col("k") == 9, None).otherwise(F.col("v")))
+    rows = rows_in_changed_buckets(new, old, ["k"], ["v", "w"], buckets=1 << 16)
+    assert [{r.k for r in side.collect()} >= {7, 9} and side.count() < 10 for side in rows] == [True, True]
+    assert [side.count() for side in rows_in_changed_buckets(old, old.repartition(3), ["k"], ["v", "w"])] == [0, 0]

@@ -1,5 +1,7 @@
 """Every job against its reference SQL at sf0.01 (DuckDB over the same tables)."""
 
+import math
+
 import pytest
 
 from compare import compare, duck
@@ -35,6 +37,7 @@ CASES = {
     "partitioned_target": (C.partitioned_target, C.CUSTOMERS_TO_SILVER_SQL),
     "cdc_history_scd2": (C.cdc_history_scd2, C.CDC_HISTORY_SCD2_SQL),
     "detect_row_changes": (C.detect_row_changes, C.DETECT_ROW_CHANGES_SQL),
+    "changed_rows_by_checksum": (C.changed_rows_by_checksum, C.DETECT_ROW_CHANGES_SQL),
     "table_scan": (O.table_scan, O.TABLE_SCAN_SQL),
     "append_rows": (O.append_rows, O.APPEND_ROWS_SQL),
     "transform_upper": (O.transform_upper, O.TRANSFORM_UPPER_SQL),
@@ -118,6 +121,17 @@ def test_approx_distinct_keys_within_five_percent(spark, sf001, con):
         assert abs(approx[table] - n) <= 0.05 * n, table
 
 
+def test_distinct_keys_of_every_period_within_five_percent(spark, sf001, con):
+    found = {(r.first_month, r.last_month): r for r in PR.distinct_keys_by_period(spark, sf001).collect()}
+    exact = con.sql(PR.DISTINCT_KEYS_BY_PERIOD_SQL).fetchall()
+    assert len(found) == len(exact)
+    for first, last, rows, orders, customers in exact:
+        row = found[first, last]
+        assert row.row_count == rows
+        assert abs(row.approx_orders - orders) <= math.ceil(0.05 * orders)
+        assert abs(row.approx_customers - customers) <= math.ceil(0.05 * customers)
+
+
 def test_configured_tables_summary(spark, sf001, con):
     from lakesmith.plans.configured import configured_tables_to_silver
 

@@ -10,6 +10,7 @@ from lakesmith.session import delete_path, list_children
 from lakesmith.sources.tables import append_rows, create_table
 from lakesmith.spec import load_job
 from lakesmith.streaming.jobs import copy_stream, copy_stream_to_table, read_copy, read_folder, read_stream_table
+from lakesmith.streaming.text_files import TextFiles
 
 SCHEMA = "cust_id string, email string, age string, country string, updated_at timestamp, loaded_at timestamp"
 
@@ -165,3 +166,14 @@ def test_duplicate_table_names_rejected():
     spec = load_job().table("orders")
     with pytest.raises(ValueError, match="duplicate"):
         JobSpec((spec, spec))
+
+
+def test_every_text_line_ends_up_once(spark, scratch):
+    schema = spark.createDataFrame([], "id string, note string, at timestamp").schema
+    lines = ['1,a "b\\,2024-01-01 00:00:00.000000', "", "2,,2024-02-30 00:00:00.000000", "3, x ,2024-02-03 04:05:06.000007", "4,,2024-02-03 04:05:06.5", "5,,y,2024-01-01 00:00:00.000000", "\r"]
+    files = TextFiles(spark, f"{scratch}/out", schema)
+    for part in (lines[:3], lines[3:], []):
+        spark.createDataFrame([(x,) for x in part], "value string").coalesce(1).write.mode("append").text(f"{scratch}/landing")
+        files.load(f"{scratch}/landing", f"{scratch}/checkpoint")
+    assert sorted((r.id, r.note, r.at.microsecond) for r in files.raw().collect()) == [("1", 'a "b\\', 0), ("3", " x ", 7)]
+    assert sorted(r.bad_line for r in files.quarantine().collect()) == sorted([lines[1], lines[2], lines[4], lines[5], lines[6]])
