@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.tables import read_table, written
-from lakesmith.llm.words import WordCodes, mixed, window_hashes
+from lakesmith.llm.words import WordCodes, mixed, text_slices, window_hashes
 
 SIZE, ANCHOR_WORDS = 50, 16
 #: Cells of each of the sketch's two rows: four for each anchor expected, between these powers of two.
 LEAST_CELLS, MOST_CELLS = 16, 30
 CHUNKS = 256
 #: Anchors that a task holds before it passes on their counts.
-HELD = 4_000_000
+HELD = 1_000_000
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -76,7 +76,7 @@ def _partial_sketch(power: int) -> Callable:
                 ["chunk", "cells", "counts"],
             )
 
-        for batch in batches:
+        for batch in text_slices(batches):
             text, _, anchors, _ = windows_of(batch.column("text").to_pylist(), codes)
             new = np.ones(len(text), bool)
             new[1:] = (text[1:] != text[:-1]) | (anchors[1:] != anchors[:-1])
@@ -116,7 +116,7 @@ def repeated_cells(docs: DataFrame, power: int) -> np.ndarray:
 def _repeated_runs(shared, power: int) -> Callable:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, bits = WordCodes(), shared.value
-        for batch in batches:
+        for batch in text_slices(batches):
             text, start, anchors, hashes = windows_of(batch.column("text").to_pylist(), codes)
             cells = _cells(anchors, power)
             maybe = ((bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1).all(axis=0)
@@ -168,7 +168,7 @@ def repeats(docs: DataFrame) -> DataFrame:
 
 
 def _without_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         n_words, n_removed, kept_text = [], [], []
         for text, passages in zip(batch.column("text").to_pylist(), batch.column("passages").to_pylist()):
             words = text.split() if text else []

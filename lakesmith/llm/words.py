@@ -6,19 +6,38 @@ what ``bytes.split()`` returns for UTF-8 text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 
 
+#: Bytes of text whose words a task holds at a time.
+SLICE_BYTES = 1 << 21
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about SLICE_BYTES of text; a longer text comes alone.
+
+    A batch may hold thousands of texts, and arrays over all its words take many times their size.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(sizes) // SLICE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)] if len(sizes) else []
+        for start, end in zip(edges, edges[1:]):
+            yield batch.slice(start, end - start)
+
+
 class WordCodes(dict):
     """Codes of the words seen so far by one task; emptied when it holds ``limit`` words."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 300_000):
         super().__init__()
         self.limit = limit
 
