@@ -11,20 +11,21 @@ texts are.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmith.llm.words import mixed
+from lakesmith.llm.words import mixed, text_slices
 
-#: A term counts if at least so many texts hold it and at most this share of them.
-LEAST_TEXTS, MOST_SHARE = 2, 0.05
+#: A term counts if at least so many texts hold it, at least this share of them and at most that one.
+#: As the lower limit rises with the table, the lexicon stays bounded and rare terms stay out.
+LEAST_TEXTS, LEAST_SHARE, MOST_SHARE = 2, 1e-5, 0.05
 #: Terms are counted by hash in this many slots; the lexicon is one bit for each.
 SLOT_BITS = 22
 #: Of each deal of the lexicon, so many parts are hashed.
@@ -33,8 +34,6 @@ PARTS = 32
 DEALS = tuple(PARTS << 2 * i for i in range(12))
 #: Texts with fewer terms in the band are hashed over all their terms.
 LEAST_TERMS = 4
-#: Texts whose terms are held at a time.
-SLICE = 500
 
 _TERM = re.compile(r"\w+")
 
@@ -48,11 +47,6 @@ def distinct_terms(texts) -> tuple[np.ndarray, np.ndarray]:
     return flat[order], text[order]
 
 
-def _slices(texts: pd.Series) -> Iterator[pd.Series]:
-    """A batch in small parts, which keeps the arrays over their terms small."""
-    return (texts[i : i + SLICE] for i in range(0, len(texts), SLICE))
-
-
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
@@ -71,17 +65,18 @@ class Lexicon:
 def fit_lexicon(docs: DataFrame) -> Lexicon:
     """The lexicon of all texts of ``docs``: terms by the number of texts that hold them."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int32)
-        for batch in batches:
-            for texts in _slices(batch["text"]):
-                np.add.at(total, _slots(distinct_terms(texts)[0]), 1)
+        for batch in text_slices(batches):
+            np.add.at(total, _slots(distinct_terms(batch.column("text").to_pylist())[0]), 1)
         used = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": used, "texts": total[used]})
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used].astype(np.int64))], ["slot", "texts"])
 
-    most = max(LEAST_TEXTS, MOST_SHARE * docs.count())
-    counts = docs.select("text").mapInPandas(counted, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts"))
-    inside = counts.filter(F.col("texts").between(LEAST_TEXTS, most))
+    count = docs.count()
+    least = max(LEAST_TEXTS, LEAST_SHARE * count)
+    most = max(least, MOST_SHARE * count)
+    counts = docs.select("text").mapInArrow(counted, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts"))
+    inside = counts.filter(F.col("texts").between(least, most))
     packed = inside.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas()  # at most 2^16 rows
     bits = np.zeros(1 << SLOT_BITS - 6, np.int64)
     bits[packed["at"]] = packed["bits"]
@@ -107,34 +102,16 @@ def text_fingerprints(texts, lexicon: Lexicon) -> np.ndarray:
     return np.where(prints > 0, np.maximum(short, 1), 0).astype(np.uint16)
 
 
-def fingerprint(text: Column, lexicon: Lexicon) -> Column:
-    """The fingerprint of a text column as hexadecimal digits; NULL counts as empty.
-
-    Equal texts have equal fingerprints; a text without terms has only zeros.
-    """
-
-    @F.pandas_udf(T.StringType())
-    def printed(texts: pd.Series) -> pd.Series:
-        return pd.Series([row.astype(">u2").tobytes().hex() for some in _slices(texts) for row in text_fingerprints(some, lexicon)], dtype=object)
-
-    return printed(text)
-
-
-def _read(prints: pd.Series) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex("".join(prints)), ">u2").reshape(-1, len(DEALS), PARTS)
-
-
-@F.pandas_udf(T.DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """How alike two fingerprints are, from 0 to 1: the share of parts with equal hashes.
+def likeness(a: Sequence[bytes | None], b: Sequence[bytes | None]) -> np.ndarray:
+    """How alike fingerprints are, from 0 to 1: the share of parts with equal hashes.
 
     Counts the smallest parts of which at least half hold a term of either text, as those
     mostly hold just one. Equal fingerprints give 1; a NULL fingerprint is like nothing.
     """
-    known = (a.notna() & b.notna()).to_numpy()
-    result = np.zeros(len(a))
+    known = np.array([x is not None and y is not None for x, y in zip(a, b)], bool)
+    result = np.zeros(len(known))
     if known.any():
-        x, y = _read(a[known]), _read(b[known])
+        x, y = (np.frombuffer(b"".join(p for p, use in zip(prints, known) if use), ">u2").reshape(-1, len(DEALS), PARTS) for prints in (a, b))
         used = (x > 0) | (y > 0)
         filled = used.sum(axis=2)
         equal = ((x == y) & used).sum(axis=2)
@@ -142,4 +119,29 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
         rows = np.arange(len(x))
         share = equal[rows, deal] / np.maximum(filled[rows, deal], 1)
         result[known] = np.where((x == y).all(axis=(1, 2)), 1.0, share)
-    return pd.Series(result)
+    return result
+
+
+def with_fingerprints(rows: DataFrame, lexicon: Lexicon, texts: Mapping[str, str], like: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
+    """``rows`` with a binary fingerprint in place of each text column that ``texts`` names.
+
+    ``texts`` maps text columns to the new ones; a NULL text counts as empty. Equal texts have
+    equal fingerprints, and a text without terms has only zeros. ``like`` maps further columns to
+    pairs of fingerprints whose likeness they tell. All is done in one pass, in which a text
+    that several places share is read once.
+    """
+    texts, like = dict(texts), dict(like or {})
+    shared = rows.sparkSession.sparkContext.broadcast(lexicon)
+    kept = [f for f in rows.schema.fields if f.name not in {*texts, *texts.values(), *like}]
+    schema = T.StructType([*kept, *[T.StructField(x, T.BinaryType()) for x in texts.values()], *[T.StructField(x, T.DoubleType()) for x in like]])
+
+    def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, next(iter(texts))):
+            columns = {name: [x or "" for x in batch.column(text).to_pylist()] for text, name in texts.items()}
+            different = list(dict.fromkeys(x for column in columns.values() for x in column))
+            known = dict(zip(different, (row.astype(">u2").tobytes() for row in text_fingerprints(different, shared.value))))
+            prints = {name: [known[x] for x in column] for name, column in columns.items()}
+            alike = [pa.array(likeness(prints[a], prints[b])) for a, b in like.values()]
+            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], *[pa.array(x, pa.binary()) for x in prints.values()], *alike], schema.names)
+
+    return rows.mapInArrow(printed, schema)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesmith.llm import packing, personal_data, repeated_passages, secret_scan, source_mixing, token_counts, toxicity
-from lakesmith.llm.fingerprints import Lexicon, fingerprint, fit_lexicon, likeness
+from lakesmith.llm.fingerprints import Lexicon, fit_lexicon, with_fingerprints
 from lakesmith.llm.near_duplicates import near_duplicate_components
 from lakesmith.llm.nearest_vectors import nearest_neighbours
 
@@ -252,16 +253,15 @@ def test_short_entities_never_run_out_of_surrogates(spark):
 
 
 def test_fingerprints_tell_edited_from_other_texts(docs, rows, empty):
-    lexicon = fit_lexicon(docs)
-    printed = docs.withColumn("print", fingerprint(F.col("text"), lexicon))
+    lexicon, chosen = fit_lexicon(docs), dict((row[0], row[1]) for row in rows)[31]
+    printed = with_fingerprints(docs.withColumn("other", F.lit(chosen)), lexicon, {"text": "print", "other": "other_print"}, {"near": ("print", "other_print")})
     found = {x.doc_id: x["print"] for x in printed.collect()}
     by_text = {}
     for row in rows:
         assert by_text.setdefault(row[1] or "", found[row[0]]) == found[row[0]]
-    pairs = printed.crossJoin(printed.filter("doc_id = 31").select(F.col("print").alias("other"))).select("doc_id", likeness("print", "other").alias("near")).collect()
-    near = {x.doc_id: x.near for x in pairs}
+    near = {x.doc_id: x.near for x in printed.collect()}
     assert near[31] == 1.0 and max(near[x] for x in (1, 4, 7)) < 0.3
-    assert empty.select(fingerprint(F.col("text"), fit_lexicon(empty))).count() == 0
+    assert with_fingerprints(empty, fit_lexicon(empty), {"text": "print"}).count() == 0
 
 
 def test_half_edited_long_texts_stay_alike(spark):
@@ -269,11 +269,36 @@ def test_half_edited_long_texts_stay_alike(spark):
     for n in (300, 5_000, 50_000):
         texts = [[f"t{i}x{j}" for j in range(n)] for i in range(9)]
         rows = [(" ".join(a), " ".join(a[: n // 2] + b[n // 2 :]), " ".join(b)) for a, b in zip(texts, texts[1:])]
-        prints = spark.createDataFrame(rows, "a string, edited string, b string").select(*(fingerprint(F.col(c), everything).alias(c) for c in ("a", "edited", "b")))
-        edited, other = prints.select(F.avg(likeness("a", "edited")), F.avg(likeness("a", "b"))).first()
+        like = {"near_edited": ("x", "y"), "near_other": ("x", "z")}
+        prints = with_fingerprints(spark.createDataFrame(rows, "a string, edited string, b string"), everything, {"a": "x", "edited": "y", "b": "z"}, like)
+        edited, other = prints.select(F.avg("near_edited"), F.avg("near_other")).first()
         assert edited > 0.15 and other < 0.05
 
 
+def segments_by_definition(scores, start=0):
+    """The best segment of all, then the same on either side of it."""
+    sums = np.concatenate(([0.0], np.cumsum(scores)))
+    best = max(((sums[j] - sums[i], -i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=(0, 0, 0))
+    if best[0] <= 0:
+        return []
+    a, b = -best[1], best[2]
+    return segments_by_definition(scores[:a], start) + [(start + a, start + b)] + segments_by_definition(scores[b:], start + b)
+
+
+def test_segments_match_their_definition():
+    pick = np.random.default_rng(8)
+    for _ in range(60):
+        scores = pick.normal(-0.2, 1, 40)
+        assert [x[:2] for x in toxicity.maximal_segments(scores)] == segments_by_definition(scores)
+
+
+@pytest.mark.parametrize("scores", [[-1.0, 0.5, -1.0, 0.5], [1.0, -0.5, 0.2, -0.9]])
+def test_long_texts_take_time_in_proportion(scores):
+    start = time.perf_counter()
+    assert len(toxicity.maximal_segments(np.array(scores * 250_000))) > 0
+    assert time.perf_counter() - start < 30
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random_values = np.random.default_rng(1)
     centres = random_values.standard_normal((20, 8)) * 5
