@@ -57,20 +57,22 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     its own prefixes and suffixes are positive. Segments don't overlap.
     """
     sums = np.concatenate(([0.0], np.cumsum(scores)))
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    # start, end, sum before, sum after, and the place of the nearest earlier segment that starts lower
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         start, end, left, right = at, at + 1, float(sums[at]), float(sums[at + 1])
-        while found:
-            # the nearest earlier segment that starts lower; those between can't grow over it
-            k = len(found) - 1
+        k = len(found) - 1
+        while True:
+            # segments that don't start lower can't grow over this one, nor can those that they link past
             while k >= 0 and found[k][2] >= left:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= right:
                 break
-            start, left = found[k][0], found[k][2]
+            start, _, left, _, lower = found[k]
             del found[k:]
-        found.append((start, end, left, right))
-    return [(start, end, right - left) for start, end, left, right in found]
+            k = lower
+        found.append((start, end, left, right, k))
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 @dataclass
