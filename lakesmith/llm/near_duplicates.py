@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.components import components
-from lakesmith.llm.tables import read_table, written
-from lakesmith.llm.words import WordCodes, mixed, shingle_sets
+from lakesmith.llm.tables import read_table, with_likely_ids, written
+from lakesmith.llm.words import WordCodes, mixed, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -93,7 +93,7 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes = WordCodes()
-    for batch in batches:
+    for batch in text_slices(batches):
         sets = shingle_sets(batch.column("text").to_pylist(), SHINGLE_WORDS, codes)
         filled = [i for i, x in enumerate(sets) if len(x)]
         keys, regs, bands = ([None] * len(sets) for _ in range(3))
@@ -122,7 +122,7 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
 def _confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between a centre and the rows that follow it, by their full sets."""
     codes, centre, group = WordCodes(), None, None
-    for batch in batches:
+    for batch in text_slices(batches):
         sets = shingle_sets(batch.column("text").to_pylist(), SHINGLE_WORDS, codes)
         a, b = [], []
         for own, unit, node, key, first in zip(sets, zip(*(batch.column(x).to_pylist() for x in ("centre", "part"))), *(batch.column(x).to_pylist() for x in ("node", "set_key", "is_centre"))):
@@ -148,7 +148,7 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFram
     centres = parts.select(F.col("b").alias("centre"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("b").alias("node"), F.lit(True).alias("is_centre"))
     rows = written(partners.union(centres).join(sketches.select("node", "set_key"), "node"), "pairs")
     return (
-        rows.join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
+        rows.join(with_likely_ids(docs.select(F.col("doc_id").alias("node"), "text"), "node", rows.select("node")), "node")
         .repartition("centre", "part").sortWithinPartitions("centre", "part", F.desc("is_centre"))
         .mapInArrow(_confirmed_links, "a long, b long")
     )
@@ -212,7 +212,7 @@ def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Confirmed links between components, no more in a unit than join its rows."""
     codes = WordCodes()
     for at, unit in _units(batches):
-        sets = shingle_sets(unit.column("text").to_pylist(), SHINGLE_WORDS, codes)
+        sets = [x for part in text_slices(unit.to_batches()) for x in shingle_sets(part.column("text").to_pylist(), SHINGLE_WORDS, codes)]
         true_key = [xxhash.xxh3_128_digest(x.tobytes()) == key for x, key in zip(sets, unit.column("set_key").to_pylist())]
         node, size, root, block, regs = _unit_arrays(unit)
         first, second = _plausible_across(at, node, size, root, block, regs)
@@ -277,7 +277,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         "across",
     )
     more = (
-        across.join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
+        across.join(with_likely_ids(docs.select(F.col("doc_id").alias("node"), "text"), "node", across.select("node")), "node")
         .repartition(*order).sortWithinPartitions(*order)
         .mapInArrow(_links_across, "a long, b long")
     )
