@@ -132,15 +132,15 @@ class PartitionedTable:
         return T.StructType([f for f in self.schema.fields if f.name not in names] + [T.StructField(n, kind) for n, kind in kinds.items()])
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those in some folders; the other folders' files aren't opened."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        stored = self.stored_schema()
-        rows = self.spark.read.schema(stored).parquet(self.path)
+        """All rows, or those in some folders; the other folders aren't even listed."""
+        paths = [self.path] if self.exists() else []
         if folders is not None:
-            names = [F.concat(F.lit(f"{n}="), F.coalesce(F.col(n).cast("string"), F.lit(NULL_FOLDER))) for n in self.partitions()]
-            rows = rows.filter(F.concat_ws("/", *names).isin(list(folders)))
-        return rows.select(*self.schema.names)
+            above = {x.rpartition("/")[0] for x in folders}
+            there = {f"{x}/{name}".lstrip("/") for x in above for name in list_children(self.spark, f"{self.path}/{x}")}
+            paths = [f"{self.path}/{x}" for x in folders if x in there]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.stored_schema()).option("basePath", self.path).parquet(*paths).select(*self.schema.names)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` belong to: at most as many as the table has partitions."""
