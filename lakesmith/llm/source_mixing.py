@@ -58,7 +58,9 @@ def take_words(docs: DataFrame) -> DataFrame:
     and are taken with their neighbours.
     """
     places = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - BUCKET_BITS * LEVELS)
-    docs = docs.drop("size", "source_size", "target", "copies").withColumns({"size": word_count("text"), "place": places})
+    # columns of the input travel inside a struct, so that none of their names can clash
+    kept = docs.drop("size", "source_size", "target", "copies")
+    docs = kept.select(F.struct("*").alias("row"), "source", word_count("text").alias("size"), places.alias("place"))
     sizes = written(docs.select("source", "size", "place"), "sizes")
     targets = written(source_targets(sizes), "targets")
     empty = F.col("source_size") == 0
@@ -75,13 +77,15 @@ def take_words(docs: DataFrame) -> DataFrame:
     nearest = F.col("bucket") + (F.col("budget") * 2 > F.col("words")).cast("long")
     chosen = written(targets.join(now.select("of", "full", nearest.alias("below")), F.col("source").eqNullSafe(F.col("of")), "left").select(F.col("source").alias("of"), "source_size", "target", F.coalesce("full", F.lit(0)).alias("full"), F.coalesce("below", F.lit(0)).alias("below")), "chosen")
     copies = (F.col("full") + (F.col("place") < F.col("below")).cast("long")).cast("int")
-    return docs.join(chosen, F.col("source").eqNullSafe(F.col("of")), "left").withColumn("copies", F.least(copies, F.lit(MOST_COPIES))).drop("of", "full", "below", "place")
+    rows = docs.withColumnRenamed("source", "from")
+    mixed = rows.join(chosen, F.col("from").eqNullSafe(F.col("of")), "left").withColumn("copies", F.least(copies, F.lit(MOST_COPIES)))
+    return mixed.select("row.*", "size", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``."""
-    taken = take_words(docs.withColumn("_row", F.struct(*docs.columns)))
-    return taken.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
+    taken = take_words(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"))
+    return taken.filter("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -318,3 +318,11 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.9 * 160
     assert {x.query_id for x in found} == set(range(0, 1540, 100))
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_mix_takes_tables_with_any_column_names(spark):
+    names = ("of", "full", "below", "from", "row", "place", "bucket", "copies")
+    table = spark.createDataFrame([(i, "some words here", "ab"[i % 2], *"vwxyzuts") for i in range(40)], ["doc_id", "text", "source", *names])
+    mixed = source_mixing.mixed_documents(table)
+    assert mixed.columns == table.columns and {tuple(x[3:]) for x in mixed.collect()} == {tuple("vwxyzuts")}
+    assert source_mixing.take_words(table).select("row", "of", "place").distinct().count() == 1
