@@ -82,8 +82,49 @@ def expect_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def raw_rows_by_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every raw row, per table and load month, counted in the written layers.
+
+    Reading the result fails if the raw copy differs from the source in any row, or if a copied
+    row is not in exactly one of staging and quarantine.
+    """
+    frames = []
+    for name, job in run_configuration(spark, base_dir).items():
+        source, columns = raw(spark, base_dir, job.spec.source_table), job.raw_schema.names
+        layers = {"source": source, "raw": job.raw_copy(), "staged": job.staging(), "quarantined": job.quarantine(), "current": job.current()}
+        month = F.to_date(F.date_trunc("month", F.col(job.spec.arrival_column))).alias("load_month")
+
+        def counted(layer: str) -> DataFrame:
+            digest = F.xxhash64(*columns).cast("decimal(38,0)") if layer in ("source", "raw") else F.lit(0).cast("decimal(38,0)")
+            return layers[layer].groupBy(month).agg(F.count("*").alias("n"), F.sum(digest).alias("digest")).withColumn("layer", F.lit(layer))
+
+        of = lambda layer, value: F.coalesce(F.sum(F.when(F.col("layer") == layer, F.col(value))), F.lit(0))
+        counts = reduce(DataFrame.unionByName, map(counted, layers)).groupBy("load_month").agg(
+            *(of(layer, "n").alias(layer) for layer in layers), (of("source", "digest") == of("raw", "digest")).alias("same"))
+        whole = F.col("same") & (F.col("source") == F.col("raw")) & (F.col("raw") == F.col("staged") + F.col("quarantined"))
+        frames.append(counts.select(
+            F.lit(name).alias("table_name"), "load_month",
+            F.when(whole, F.col("raw")).otherwise(F.raise_error(F.lit(f"rows of {name} are missing or doubled in a layer"))).alias("raw_rows"),
+            F.col("quarantined").alias("quarantined_rows"), (F.col("staged") - F.col("current")).alias("superseded_rows"), F.col("current").alias("current_rows"),
+        ))
+    return reduce(DataFrame.unionByName, frames)
+
+
 # Reference SQL (DuckDB dialect).
 EXPECT_METRICS_SQL = (
     f"SELECT 'customers' AS table_name, * FROM ({customers.CUSTOMERS_RULE_METRICS_SQL}) c "
     f"UNION ALL SELECT 'orders', * FROM ({orders.ORDERS_RULE_METRICS_SQL}) o"
 )
+
+
+def _outcomes_sql(name: str, source: str, quarantine: str, silver: str) -> str:
+    n = lambda layer: f"count(*) FILTER (WHERE layer = {layer})"
+    return f"""SELECT '{name}' AS table_name, CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE) AS load_month,
+       {n(1)} AS raw_rows, {n(2)} AS quarantined_rows, {n(1)} - {n(2)} - {n(3)} AS superseded_rows, {n(3)} AS current_rows
+FROM (SELECT loaded_at, 1 AS layer FROM {source} UNION ALL SELECT loaded_at, 2 FROM ({quarantine}) q UNION ALL SELECT loaded_at, 3 FROM ({silver}) s) l GROUP BY 2"""
+
+
+RAW_ROWS_BY_OUTCOME_SQL = " UNION ALL ".join([
+    _outcomes_sql("customers", "bronze_customers", customers.CUSTOMERS_QUARANTINE_SQL, customers.CUSTOMERS_TO_SILVER_SQL),
+    _outcomes_sql("orders", "bronze_orders", orders.ORDERS_QUARANTINE_SQL, orders.ORDERS_TO_SILVER_SQL),
+])

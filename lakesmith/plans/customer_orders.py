@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lakesmith.operators.dedup import top_one
 from lakesmith.operators.joins import as_of_join
+from lakesmith.operators.quality import kept_condition
 from lakesmith.plans import customers, orders
 from lakesmith.plans.common import raw, table_spec
-from lakesmith.plans.silver import curate, curated_order, stage
+from lakesmith.plans.silver import curate, curated_order, stage, transform
 
 
 def _current(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -39,6 +40,27 @@ def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.na.fill({"orders": 0, "amount": 0.0})
 
 
+def orders_without_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated orders whose customer isn't curated, with the reason and, if it is a spelling, the likely customer.
+
+    The reason is found once for each different customer of the orders, so a key that very
+    many orders name wrongly costs one lookup.
+    """
+    spec, current = table_spec("customers"), _current(spark, base_dir, "orders")
+    seen = transform(raw(spark, base_dir, spec.source_table), spec)
+    keys = seen.dropna(subset="customer_id").groupBy("customer_id").agg(F.bool_or(kept_condition(spec.rules)).alias("curated"))
+    spelling = F.upper(F.trim("customer_id"))
+    curated = keys.filter("curated").groupBy(spelling.alias("spelling")).agg(F.min("customer_id").alias("likely"))
+    named = current.select("customer_id").distinct().join(keys, "customer_id", "left").filter("curated IS NOT TRUE")
+    reason = F.when(F.col("curated").isNotNull(), "rejected").when(F.col("likely").isNotNull(), "misspelt").otherwise("unknown")
+    reasons = named.dropna(subset="customer_id").join(curated, spelling == F.col("spelling"), "left").select("customer_id", reason.alias("reason"), "likely")
+    found = current.join(reasons, "customer_id", "left").filter("customer_id IS NULL OR reason IS NOT NULL")
+    return found.select(
+        "order_id", "customer_id", "amount", "order_timestamp", F.coalesce("reason", F.lit("missing")).alias("reason"),
+        F.when(F.col("reason") == "misspelt", F.col("likely")).alias("likely_customer_id"),
+    )
+
+
 def monthly_orders_restated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and amounts of each month, as known when it closed and as known now.
 
@@ -77,6 +99,17 @@ SELECT c.customer_id, any_value(c.country) AS country, count(o.order_id) AS orde
 FROM ({customers.CUSTOMERS_TO_SILVER_SQL}) c LEFT JOIN ({orders.ORDERS_TO_SILVER_SQL}) o ON o.customer_id = c.customer_id
 GROUP BY c.customer_id"""
 
+ORDERS_WITHOUT_CUSTOMER_SQL = f"""
+WITH curated AS (SELECT customer_id FROM ({customers.CUSTOMERS_TO_SILVER_SQL}) c),
+spellings AS (SELECT upper(trim(customer_id)) AS spelling, min(customer_id) AS likely FROM curated GROUP BY 1),
+found AS (
+  SELECT o.order_id, o.customer_id, o.amount, o.order_timestamp, likely,
+         CASE WHEN o.customer_id IS NULL THEN 'missing' WHEN o.customer_id IN (SELECT cust_id FROM bronze_customers WHERE cust_id IS NOT NULL) THEN 'rejected'
+              WHEN likely IS NOT NULL THEN 'misspelt' ELSE 'unknown' END AS reason
+  FROM ({orders.ORDERS_TO_SILVER_SQL}) o LEFT JOIN spellings ON spelling = upper(trim(o.customer_id))
+  WHERE o.customer_id IS NULL OR o.customer_id NOT IN (SELECT customer_id FROM curated))
+SELECT order_id, customer_id, amount, order_timestamp, reason, CASE WHEN reason = 'misspelt' THEN likely END AS likely_customer_id FROM found"""
+
 
 def monthly_orders_sql(months: list[str]) -> str:
     """One full run of the order cleanup for each of ``months`` (first days), and one over all rows."""

@@ -77,6 +77,8 @@ CASES = {
     "profile_table": (PR.profile_table, PR.PROFILE_TABLE_SQL),
     "orders_with_customer_at_order_time": (CO.orders_with_customer_at_order_time, CO.ORDERS_WITH_CUSTOMER_AT_ORDER_TIME_SQL),
     "customer_order_summary": (CO.customer_order_summary, CO.CUSTOMER_ORDER_SUMMARY_SQL),
+    "orders_without_customer": (CO.orders_without_customer, CO.ORDERS_WITHOUT_CUSTOMER_SQL),
+    "raw_rows_by_outcome": (CF.raw_rows_by_outcome, CF.RAW_ROWS_BY_OUTCOME_SQL),
     "monthly_orders_restated": (CO.monthly_orders_restated, CO.monthly_orders_sql([f"{y}-{m:02}-01" for y in range(2022, 2026) for m in range(1, 13)])),
     "customers_current_with_deletes": (D.customers_current_with_deletes, D.CUSTOMERS_CURRENT_WITH_DELETES_SQL),
     "customers_erased_from_all_layers": (D.customers_erased_from_all_layers, D.CUSTOMERS_ERASED_FROM_ALL_LAYERS_SQL),
