@@ -1,4 +1,4 @@
-"""Joins in time: each row with the version that was valid at its own time."""
+"""Joins in time, where each row meets the version that was valid at its own time, and a filter before joins."""
 
 from __future__ import annotations
 
@@ -47,3 +47,19 @@ def as_of_join(
     found = together.withColumn("__found", F.last("__version", ignorenulls=True).over(so_far)).filter("__row is not null")
     found = found.join(starts, own, "left").withColumn("__found", F.when(F.col("__spread") == 0, F.coalesce("__found", "__start")))
     return found.select("__row.*", *[F.col(f"__found.{c}").alias(c) for c in values])
+
+
+def with_likely_key(df: DataFrame, keys: DataFrame, on: Sequence[str], bits: int = 1 << 27) -> DataFrame:
+    """The rows of ``df`` whose key may be in ``keys``: all that are, and few others.
+
+    The keys are hashed into a bitmap of at most ``bits`` bits (16 MB), which is sent to every
+    task, so a join that follows shuffles only likely rows of a large table. NULL is a key value.
+    """
+    place = F.pmod(F.xxhash64(*on), F.lit(bits))
+    marks = keys.select(place.alias("__place")).groupBy(F.bitmap_bucket_number("__place").alias("__part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("__place")).alias("__bits"))
+    rows = df.withColumn("__place", place)
+    bit = F.bitmap_bit_position(rows["__place"])
+    byte = F.conv(F.hex(F.substring(marks["__bits"], (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.join(F.broadcast(marks), (F.bitmap_bucket_number(rows["__place"]) == marks["__part"]) & marked, "left_semi").drop("__place")

@@ -16,12 +16,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.operators.changes import CHANGE_TYPE, INSERT, POSTIMAGE, PREIMAGE, history_ranges
 from lakesmith.operators.dedup import top_one
+from lakesmith.operators.joins import with_likely_key
 from lakesmith.session import list_children, path_exists
 from lakesmith.sources.tables import create_table, write_partitioned
 
@@ -300,25 +302,39 @@ class HistoryTable:
     A version is one row per (key, sequence). Each batch's versions are ranked with the stored
     versions of the same keys (``tie_orders`` pick one row per key and sequence) and their
     ranges rebuilt, so a late version splits the range it falls in.
+
+    A batch appends the versions that are new or got another range, with its number; the newest
+    row of a version counts. Stored rows are never rewritten, so what a batch writes grows with
+    the batch and not with the history. Batch numbers must ascend; a replay sees only earlier ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, version_schema: T.StructType, keys: Sequence[str], sequence_by: str, tie_orders: Callable[[], Sequence[Column]]):
         self.root, self.keys, self.sequence_by, self.tie_orders, self.version_schema = root.rstrip("/"), tuple(keys), sequence_by, tie_orders, version_schema
         time = version_schema[sequence_by].dataType
         ranges = [T.StructField("valid_from", time), T.StructField("valid_to", time), T.StructField("is_current", T.BooleanType())]
-        schema = T.StructType([f for f in version_schema.fields if f.name != sequence_by] + ranges)
+        schema = T.StructType([f for f in version_schema.fields if f.name != sequence_by] + ranges + [T.StructField(BATCH_COLUMN, T.LongType())])
         self.table = PartitionedTable(spark, f"{self.root}/table", schema, keys)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return top_one(rows, [*self.keys, "valid_from"], [F.col(BATCH_COLUMN).desc()]).drop(BATCH_COLUMN)
+
     def upsert(self, versions: DataFrame, batch_id: int) -> None:
         incoming = versions.select(*self.version_schema.names).filter(F.col(self.sequence_by).isNotNull()).dropna(subset=list(self.keys))
         keys = incoming.select(*self.keys).distinct()
         folders = self.table.folders_of(keys)
         if folders:
-            stored = self.table.read(folders)
-            same = null_safe(stored, keys, self.keys)
-            known = stored.join(keys, same, "left_semi").withColumnRenamed("valid_from", self.sequence_by).select(*self.version_schema.names)
-            rebuilt = history_ranges(known.unionByName(incoming), self.keys, self.sequence_by, self.tie_orders())
-            self.table.overwrite(stored.join(keys, same, "left_anti").unionByName(rebuilt.select(*self.table.schema.names)))
+            stored = with_likely_key(self.table.read(folders).filter(F.col(BATCH_COLUMN) < batch_id), keys, self.keys)
+            stored = stored.join(keys, list(self.keys), "left_semi")
+            known = self._newest(stored).withColumnsRenamed({"valid_from": self.sequence_by, "valid_to": "__valid_to", "is_current": "__known"})
+            known = known.withColumn("__known", F.lit(True))
+            rows = known.unionByName(incoming.withColumns({"__valid_to": F.lit(None).cast(known.schema["__valid_to"].dataType), "__known": F.lit(False)}))
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # read twice for the ranges
+            try:
+                rebuilt = history_ranges(rows, self.keys, self.sequence_by, [*self.tie_orders(), F.col("__known").desc()])
+                changed = rebuilt.filter(~F.col("__known") | ~F.col("valid_to").eqNullSafe(F.col("__valid_to")))
+                self.table.append(changed.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")))
+            finally:
+                rows.unpersist()
 
     def current(self) -> DataFrame:
-        return self.table.read()
+        return self._newest(self.table.read())

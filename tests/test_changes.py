@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.operators.changes import apply_deletes, change_rows, detect_changes, history_ranges, merge_latest, rows_in_changed_buckets, with_covered
-from lakesmith.operators.joins import as_of_join
+from lakesmith.operators.joins import as_of_join, with_likely_key
 from lakesmith.plans.deletions import CustomerLayers, CustomersWithDeletions
 from lakesmith.sources.tables import table_properties
-from lakesmith.streaming.store import KeyedTable, PartitionedTable
+from lakesmith.streaming.store import HistoryTable, KeyedTable, PartitionedTable
 from lakesmith.streaming.totals import RunningTotals
 
 UTC = dt.timezone.utc
@@ -243,3 +243,26 @@ def test_only_rows_of_changed_buckets_are_compared(spark):
     rows = rows_in_changed_buckets(new, old, ["k"], ["v", "w"], buckets=1 << 16)
     assert [{r.k for r in side.collect()} >= {7, 9} and side.count() < 10 for side in rows] == [True, True]
     assert [side.count() for side in rows_in_changed_buckets(old, old.repartition(3), ["k"], ["v", "w"])] == [0, 0]
+
+
+def test_history_batch_writes_only_versions_it_changes(spark, scratch):
+    schema = spark.createDataFrame([], "k string, v string, at timestamp").schema
+    history = HistoryTable(spark, scratch, schema, ["k"], "at", lambda: [F.col("v").asc()])
+    history.upsert(spark.createDataFrame([(str(i), "x", ts(1 + i % 2 * 8)) for i in range(200)], schema), 0)
+    late = spark.createDataFrame([("0", "y", ts(5)), ("0", "w", ts(1)), ("1", "y", ts(3)), ("2", "z", ts(1)), (None, "y", ts(5))], schema)
+    before = set(history.table.read().inputFiles())
+    for _ in range(2):  # the second time as a replay
+        history.upsert(late, 1)
+        got = {(r.k, r.v, r.valid_from.day, r.valid_to and r.valid_to.day, r.is_current) for r in history.current().filter("k < '3' and length(k) = 1").collect()}
+        assert got == {("0", "w", 1, 5, False), ("0", "y", 5, None, True), ("1", "y", 3, 9, False), ("1", "x", 9, None, True), ("2", "x", 1, None, True)}
+    assert history.current().count() == 202
+    assert before <= set(history.table.read().inputFiles())
+    assert history.table.read().filter("batch_id = 1").distinct().count() == 3
+
+
+def test_likely_keys_miss_none_and_add_few(spark):
+    df = spark.range(20000).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("k"), "id")
+    got = {r.id for r in with_likely_key(df, df.filter("id % 10 = 0").select("k"), ["k"]).collect()}
+    assert {i for i in range(20000) if i % 10 == 0} <= got and len(got) < 2020
+    got = {r.id for r in with_likely_key(df, df.filter("id % 10 = 0").select("k"), ["k"], 1 << 16).collect()}
+    assert {i for i in range(20000) if i % 10 == 0} <= got and len(got) < 4000
