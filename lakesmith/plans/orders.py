@@ -22,7 +22,7 @@ from lakesmith.operators.dedup import with_row_hash
 from lakesmith.operators.profile import max_over_earlier
 from lakesmith.plans.common import EARLIER_STATE_CUTOFF, loaded_before, raw, table_spec
 from lakesmith.plans.silver import SilverJob, curated_order, run_batch, stage
-from lakesmith.session import new_run_dir, run_clock
+from lakesmith.session import list_children, new_run_dir, run_clock
 from lakesmith.sources.tables import append_rows as append_into
 from lakesmith.sources.tables import create_schema, create_table
 from lakesmith.spec import Action, Rule
@@ -190,17 +190,14 @@ def cdc_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
     The table equals the one-batch answer because ranking is order-independent.
     """
     spec = table_spec("orders")
-    source = _orders(spark, base_dir)
-    clock = run_clock()
-    staged = stage(source, spec, clock)
-    month = F.date_trunc("month", "loaded_at")
-    months = sorted((r[0] for r in source.select(month).distinct().collect()), reverse=True)
-    current = KeyedTable(spark, new_run_dir(spark, "orders-out-of-order"), staged.schema, spec.primary_keys,
-                         lambda: curated_order(spec, staged.columns), spec.partition_by)
-    for batch_id, m in enumerate(months):
-        # a range of load times, which the scan can skip files by
-        loaded = (F.col("loaded_at") >= F.lit(m)) & (F.col("loaded_at") < F.lit(m) + F.expr("INTERVAL 1 MONTH"))
-        current.upsert(stage(source.filter(loaded), spec, clock), batch_id)
+    staged = stage(_orders(spark, base_dir), spec, run_clock())
+    root = new_run_dir(spark, "orders-out-of-order")
+    # staged once, in a folder for each month, so a batch reads only its own rows
+    staged.withColumn("load_month", F.to_date(F.date_trunc("month", "loaded_at"))).write.partitionBy("load_month").parquet(f"{root}/staged")
+    months = sorted((x for x in list_children(spark, f"{root}/staged") if x.startswith("load_month=")), reverse=True)
+    current = KeyedTable(spark, root, staged.schema, spec.primary_keys, lambda: curated_order(spec, staged.columns), spec.partition_by)
+    for batch_id, month in enumerate(months):
+        current.upsert(spark.read.schema(staged.schema).parquet(f"{root}/staged/{month}"), batch_id)
     return current.current()
 
 
