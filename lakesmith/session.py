@@ -90,6 +90,16 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def move_files(spark: SparkSession, source: str, target: str, prefix: str = "") -> None:
+    """Move the files that a job wrote directly inside ``source`` into ``target``, with ``prefix`` before their names."""
+    fs, jtarget = _fs(spark, target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(jtarget)
+    for name in list_children(spark, source):
+        if not name.startswith((".", "_")) and not fs.rename(path(f"{source}/{name}"), path(f"{target}/{prefix}{name}")):
+            raise OSError(f"could not move {source}/{name}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: to a temporary name, then rename."""
     fs, jpath = _fs(spark, path)

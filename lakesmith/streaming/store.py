@@ -3,9 +3,10 @@
 * Append-style outputs (raw copy, staging, metrics, change rows) live in
   ``<dataset>/batch_id=<n>/``; a replayed batch overwrites only its own
   folder, so nothing is written twice.
-* Keyed tables (current rows, version history) are partitioned Parquet tables
-  that Spark updates in place: a batch overwrites the partitions it touches
+* Tables of current rows are partitioned Parquet tables that Spark updates in
+  place: a batch overwrites the partitions it touches
   (``partitionOverwriteMode=dynamic``) and leaves the others alone.
+* A version history only grows: a batch appends the versions that it changes.
 
 Folders are listed through Hadoop's FileSystem API, so this works on any
 Hadoop-compatible store.
@@ -162,13 +163,15 @@ class PartitionedTable:
 
         Doing it again changes nothing, so a half-written replacement is mended by a rerun.
         """
-        stored, gone = self.read(folders), gone.select(*on).distinct()
-        self.overwrite(stored.join(gone, null_safe(stored, gone, on), "left_anti").unionByName(added.select(*self.schema.names)))
-        # a partition that lost all its rows had none to be overwritten with
-        if not (left := set(folders) - set(self.folders_of(added))):
-            return
-        stored = self.read(sorted(left))
-        self._empty(self.folders_of(stored.join(gone, null_safe(stored, gone, on), "left_semi")))
+        files = lambda folder: [x for x in list_children(self.spark, f"{self.path}/{folder}") if not x.startswith((".", "_"))]
+        before = {x: there for x in folders if (there := files(x))}
+        added = added.select(*self.schema.names)
+        if before:
+            stored, gone = self.read(list(before)), gone.select(*on)
+            added = stored.join(gone, null_safe(stored, gone, on), "left_anti").unionByName(added)
+        self.overwrite(added)
+        # a partition that lost all its rows had none to be overwritten with, and still has its old files
+        self._empty([x for x, there in before.items() if set(there) & set(files(x))])
 
     def _empty(self, folders: Sequence[str]) -> None:
         """Leave these partitions without rows."""
@@ -242,21 +245,24 @@ class KeyedTable:
     def _changed_by(self, incoming: DataFrame) -> DataFrame:
         """The stored row and the new row of each key for which ``incoming`` has a better one."""
         best = top_one(incoming.select(*self.schema.names), self.keys, self.orders())
-        rows = best.withColumn("__stored", F.lit(False))
-        if self.table.exists():
-            keys = incoming.select(*self.keys).distinct()
-            stored = self.table.read(self._folders_with(keys))
-            stored = stored.join(keys, null_safe(stored, keys, self.keys), "left_semi")
-            rows = rows.unionByName(stored.withColumn("__stored", F.lit(True)))
-        own = Window.partitionBy(*self.keys)
-        ranked = rows.withColumn("__rank", F.row_number().over(own.orderBy(*self.orders(), F.col("__stored").desc())))
-        kind = F.when(F.col("__stored"), PREIMAGE).when(F.max("__stored").over(own), POSTIMAGE).otherwise(INSERT)
-        ranked = ranked.withColumns({
-            "__new": F.max((F.col("__rank") == 1) & ~F.col("__stored")).over(own),
-            CHANGE_TYPE: kind,
-            DIFFERS: (kind == INSERT) | (F.size(F.collect_set(F.struct(*self.compare)).over(own)) > 1),
+        if not self.table.exists():
+            return best.withColumns({CHANGE_TYPE: F.lit(INSERT), DIFFERS: F.lit(True)})
+        keys = incoming.select(*self.keys).distinct()
+        stored = self.table.read(self._folders_with(keys))
+        stored = stored.join(keys, null_safe(stored, keys, self.keys), "left_semi")
+        rows = best.withColumn("__stored", F.lit(False)).unionByName(stored.withColumn("__stored", F.lit(True)))
+        # at most two rows a key, so the one before or after a row is the other image
+        own = Window.partitionBy(*self.keys).orderBy(*self.orders(), F.col("__stored").desc())
+        values = F.struct(*self.compare)
+        ranked = rows.withColumns({
+            "__new": ~F.first("__stored").over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "__other": F.coalesce(F.lag(values).over(own), F.lead(values).over(own)),
         })
-        return ranked.filter("__new").select(*self.change_schema.names)
+        alone = F.col("__other").isNull()
+        return ranked.filter("__new").withColumns({
+            CHANGE_TYPE: F.when(F.col("__stored"), PREIMAGE).when(alone, INSERT).otherwise(POSTIMAGE),
+            DIFFERS: alone | ~values.eqNullSafe(F.col("__other")),
+        }).select(*self.change_schema.names)
 
     def change_stream(self) -> DataFrame:
         """The change rows as a stream, each read once; for tables written with ``record_changes``."""
