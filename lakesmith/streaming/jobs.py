@@ -123,10 +123,14 @@ def upsert_stream(
 ) -> None:
     """Merge each micro-batch (after ``prepare``) into a table of current rows, version history or totals.
 
-    The prepared batch is persisted for the few actions of one merge and released afterwards.
+    The prepared batch is persisted for the few actions of one merge and released afterwards,
+    except for totals, which read it once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if isinstance(table, RunningTotals):
+            table.upsert(prepare(batch), batch_id)
+            return
         rows = prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             table.upsert(rows, batch_id)

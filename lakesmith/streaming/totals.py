@@ -32,7 +32,13 @@ class RunningTotals:
         sign = F.when(F.col(CHANGE_TYPE).isin(PREIMAGE, DELETE), -1).otherwise(1)
         added = changes.groupBy(*self.groups).agg(
             F.sum(sign).alias("more_rows"), F.sum((F.col(self.amount) * sign).cast(EXACT)).cast(EXACT).alias("more_total")
-        )
+        ).persist()  # read twice, and no larger than the totals
+        try:
+            self._add(added, batch_id)
+        finally:
+            added.unpersist()
+
+    def _add(self, added: DataFrame, batch_id: int) -> None:
         folders = self.table.folders_of(added)
         if folders:
             stored = self.table.read(folders)

@@ -221,6 +221,21 @@ def test_totals_are_exact_and_count_a_replay_once(spark, scratch):
     assert sorted((tuple(r) for r in totals.current().collect()), key=str) == [(1, "A", 1, 0.2), (1, None, 1, 5.0), (2, "A", 1, 0.3)]
 
 
+def test_totals_read_a_batch_of_changes_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    changes = spark.createDataFrame([("a", 1.5, "insert"), ("a", 2.0, "insert"), ("b", 4.0, "insert")], "g string, amount double, _change_type string")
+    totals = RunningTotals(spark, scratch, changes.schema, ["g"], "amount")
+    totals.upsert(changes.mapInArrow(counted, changes.schema), 0)
+    assert sorted(map(tuple, totals.current().collect())) == [("a", 2, 3.5), ("b", 1, 4.0)]
+    assert read.value == 3
+
+
 def test_as_of_join_matches_all_pairs(spark):
     pick = random.Random(3)
     time = lambda: pick.choice([None] + [dt.datetime(2024, 1, d, h) for d in range(1, 6) for h in (0, 5, 23)])
