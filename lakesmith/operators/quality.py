@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakesmith.sources.tables import literal_rows
 from lakesmith.spec import Action, Rule, validate_rules
 
 FAILED_RULES = "failed_rules"
@@ -148,7 +149,7 @@ def observe_rules(
 
 def observed_metrics(spark: SparkSession, rules: Sequence[Rule], obs: Observation) -> DataFrame:
     """The observed counts as a small metrics DataFrame (one row per rule)."""
-    return spark.createDataFrame(_metric_rows(rules, obs.get), METRICS_SCHEMA)
+    return literal_rows(spark, _metric_rows(rules, obs.get), METRICS_SCHEMA)
 
 
 def check_fail_rules(df: DataFrame, rules: Sequence[Rule]) -> None:

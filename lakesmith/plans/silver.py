@@ -42,6 +42,7 @@ from lakesmith.operators.quality import (
 )
 from lakesmith.operators.transforms import INGESTED_AT, SOURCE_LAYER, apply_steps
 from lakesmith.session import bytes_under, run_clock, write_text
+from lakesmith.sources.tables import literal_rows
 from lakesmith.spec import JobSpec, TableSpec
 from lakesmith.streaming.store import BATCH_COLUMN, KeyedTable, next_batch_id, read_batches, write_batch
 
@@ -186,7 +187,7 @@ class SilverJob:
 
         observed = obs.get
         report = BatchReport(int(batch_id), int(observed.get("__rows") or 0), int(observed.get("__kept") or 0), int(written))
-        log = self.spark.createDataFrame([(report.rows_in, report.rows_kept, report.bytes_written)], BATCH_LOG_SCHEMA)
+        log = literal_rows(self.spark, [(report.rows_in, report.rows_kept, report.bytes_written)], BATCH_LOG_SCHEMA)
         write_batch(log.coalesce(1), self.log_dir, batch_id)
         return report
 

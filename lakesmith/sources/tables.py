@@ -34,6 +34,14 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows of plain values as part of the query itself, so no Python worker has to start for them."""
+    if not rows:
+        return spark.createDataFrame([], schema)
+    values = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields, strict=True)]) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*values)))
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -4,7 +4,7 @@ import dataclasses
 
 import pytest
 
-from lakesmith.operators.quality import RuleViolation, check_fail_rules, expect, quarantine, rule_metrics
+from lakesmith.operators.quality import METRICS_SCHEMA, RuleViolation, check_fail_rules, expect, observe_rules, observed_metrics, quarantine, rule_metrics
 from lakesmith.plans.silver import SilverJob
 from lakesmith.session import list_children
 from lakesmith.spec import Action, Rule, TableSpec, load_job
@@ -75,3 +75,15 @@ def test_fail_rule_writes_nothing(spark, scratch):
 def test_duplicate_rule_names_rejected():
     with pytest.raises(ValueError):
         TableSpec("t", "s", ("k",), "seq", rules=(Rule("a", "k > 0"), Rule("a", "k < 9")))
+
+
+def test_observed_metrics_are_part_of_the_query(spark):
+    rule = Rule("positive", "x > 0", Action.WARN)
+    df, obs = observe_rules(spark.createDataFrame([(1,), (0,), (None,)], "x int"), [rule], "observed_as_literals")
+    df.collect()
+    metrics = observed_metrics(spark, [rule], obs)
+    assert [tuple(r) for r in metrics.collect()] == [("positive", "warn", 1, 2)]
+    assert metrics.schema.simpleString() == METRICS_SCHEMA.simpleString()
+    # rows handed over from Python would start a Python worker for each batch
+    assert "ExistingRDD" not in metrics._jdf.queryExecution().toString()
+    assert observed_metrics(spark, [], obs).count() == 0
